@@ -18,7 +18,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.functions.stamps import DEFAULT_ZONE, instant_for_run_id
+from linkforge.functions.stamps import DEFAULT_ZONE, instant_for_run_id, run_id_for
 from linkforge.operators import audience as aud
 from linkforge.operators import calendar as cal
 from linkforge.operators import delivery as dlv
@@ -72,8 +72,6 @@ def _run(spark, data_dir, run_id, run_date, instant, zone=DEFAULT_ZONE):
     """Resolve (run id, run date, instant) for jobs driven by a run id."""
     if run_id is None:
         if instant is not None:
-            from linkforge.functions.stamps import run_id_for
-
             run_id = run_id_for(instant, zone)
         else:
             run_id = default_run_id(tb.read_table(spark, data_dir, tb.JOB_RESULTS))
@@ -621,7 +619,7 @@ def run_metrics_append(spark: SparkSession, data_dir: str, started: datetime | N
         ended = ended or results.where(F.col("run_id") == F.lit(x)).agg(F.max("finished_at")).first()[0]
     record = ms.metrics_record(
         spark, "linkforge", "AUDIENCE", status, started, ended, "linkforge",
-        f"logs/AUDIENCE/{started:%Y%m%d_%H%M%S}.log",
+        f"logs/AUDIENCE/{run_id_for(started)}.log",
         ["due_calendar", "installment_audience", "link_ledger"], "AUTO", "AUTO",
     )
     ms.append(record, path)

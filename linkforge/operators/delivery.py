@@ -81,7 +81,7 @@ def deliver(
     """
     attempts = int(max_attempts)
 
-    def run_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         cid = int(key[0])
         status, log = deliver_one(handler, cid, pdf["account_id"], run_id, attempts)
         return pd.DataFrame({"campaign_id": [cid], "status": [status], "log": [log]})
