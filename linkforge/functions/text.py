@@ -17,6 +17,7 @@ WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 
 _EDGE_WS = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_PLAIN_DIGITS = r"^[0-9]{1,18}$"
 _YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 
 # Status text a delivery counts as a success, after normalization.
@@ -44,8 +45,12 @@ def campaign_id_value(c: Column | str) -> Column:
     ``'7'``, ``'007'``, ``'+7'`` and ``' 7 '`` all give 7; ``'7.0'``,
     ``'CMP7'``, ``'N/A'``, empty text and values beyond 64 bits give null.
     """
-    t = strip_ws(c)
-    return F.when(t.rlike(_SIGNED_DIGITS), t.try_cast("bigint"))
+    raw = _col(c)
+    t = strip_ws(raw)
+    # Plain digit text (the common case) skips the white-space regex.
+    return F.when(raw.rlike(_PLAIN_DIGITS), raw.cast("bigint")).when(
+        t.rlike(_SIGNED_DIGITS), t.try_cast("bigint")
+    )
 
 
 def ymd_date_strict(c: Column | str) -> Column:

@@ -191,7 +191,8 @@ def top_campaigns_per_run_date(spark: SparkSession, data_dir: str, k: int = 5) -
 
 
 def campaign_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aud.campaign_overlap_pairs(snapshot_all_run_dates_rows(spark, data_dir))
+    runs = cal.resolved_due_dates(_calendar(spark, data_dir))
+    return aud.campaign_overlap_pairs(snapshot_all_run_dates_rows(spark, data_dir), runs)
 
 
 def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:

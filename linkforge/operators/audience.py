@@ -218,7 +218,7 @@ def top_campaigns_per_run_date(sizes_all: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def campaign_overlap_pairs(snapshot_all: DataFrame) -> DataFrame:
+def campaign_overlap_pairs(snapshot_all: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Accounts shared by each pair of campaigns, per run date.
 
     Each account's campaign set is built once per due date; accounts with the
@@ -229,7 +229,10 @@ def campaign_overlap_pairs(snapshot_all: DataFrame) -> DataFrame:
     per_due = snapshot_all.select("due_date", "account_id", "campaign_id").where(
         F.col("account_id").isNotNull()
     )
-    runs = snapshot_all.select("run_date", "due_date").distinct()
+    if runs is None:
+        runs = snapshot_all.select("run_date", "due_date").distinct()
+    else:
+        runs = broadcast_if_small(runs.select("run_date", "due_date"))
     sets = (
         per_due.distinct()
         .groupBy("due_date", "account_id")
@@ -257,9 +260,7 @@ def campaign_overlap_pairs(snapshot_all: DataFrame) -> DataFrame:
     shared = pairs.groupBy("due_date", F.col("p.a").alias("campaign_a"), F.col("p.b").alias("campaign_b")).agg(
         F.sum("accounts").cast("bigint").alias("shared_accounts")
     )
-    return shared.join(broadcast_if_small(runs), "due_date").select(
-        "run_date", "campaign_a", "campaign_b", "shared_accounts"
-    )
+    return shared.join(runs, "due_date").select("run_date", "campaign_a", "campaign_b", "shared_accounts")
 
 
 def late_rows_audit(calendar: DataFrame, audience: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -378,7 +379,9 @@ def approx_distinct_accounts(audience: DataFrame, rsd: float = 0.01, exact_below
 
     Campaigns whose estimate is under ``exact_below`` are recounted exactly
     (their rows are few by definition), so small campaigns are exact and the
-    large ones carry the sketch's relative error.
+    large ones carry the sketch's relative error. The estimate pass is a
+    partial aggregate (one sketch per campaign and task); the recount only
+    shuffles the distinct (campaign, account) pairs of the small campaigns.
     """
     valid = audience.select(campaign_id_value("campaign_id_raw").alias("campaign_id"), "account_id").where(
         F.col("campaign_id").isNotNull() & F.col("account_id").isNotNull()
@@ -389,7 +392,7 @@ def approx_distinct_accounts(audience: DataFrame, rsd: float = 0.01, exact_below
     )
     small = est.where(F.col("approx") < exact_below).select("campaign_id")
     exact = (
-        valid.join(broadcast_if_small(small), "campaign_id", "left_semi")
+        valid.join(small, "campaign_id", "left_semi")
         .groupBy("campaign_id")
         .agg(F.count_distinct("account_id").alias("exact"))
     )

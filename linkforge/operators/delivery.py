@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkforge.functions.text import SUCCEEDED, is_success, normalize_status
-from linkforge.operators.sizing import broadcast_if_small
 
 RESULT_SCHEMA = "campaign_id bigint, status string, log string"
 FAILED = "FAILED"
@@ -258,14 +257,3 @@ def results_coverage(cleaned: DataFrame, job_results: DataFrame, run_id: str) ->
         F.coalesce("in_results", F.lit(False)).alias("in_results"),
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
     )
-
-
-def delivered_with_history(cleaned: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The delivery result implied by recorded outcomes of one run: campaigns
-    without a record fail with an empty log."""
-    campaigns = cleaned.select("campaign_id").distinct()
-    return campaigns.join(broadcast_if_small(outcomes.select("campaign_id", "status", "log")), "campaign_id", "left").select(
-        "campaign_id",
-        F.coalesce("status", F.lit(FAILED)).alias("status"),
-        F.coalesce("log", F.lit("")).alias("log"),
-    )

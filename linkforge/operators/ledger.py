@@ -216,7 +216,7 @@ def ledger_account_audit(ledger: DataFrame, requested: DataFrame) -> DataFrame:
     """
     req = requested.select("requested_id").distinct().withColumn("k", account_match_key("requested_id"))
     keyed = ledger.withColumn("k", account_match_key("account_id"))
-    return keyed.join(broadcast_if_small(req), "k").select("requested_id", *LEDGER_COLUMNS)
+    return keyed.join(req, "k").select("requested_id", *LEDGER_COLUMNS)
 
 
 def run_id_conflicts(ledger: DataFrame, job_results: DataFrame) -> DataFrame:

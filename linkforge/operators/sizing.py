@@ -1,5 +1,15 @@
-"""Size-checked broadcast: a side is broadcast only after its row count is
-known to be small; beyond the bound the planner's shuffle join is kept."""
+"""Size-checked broadcast.
+
+Two mechanisms, chosen by what the small side costs to measure:
+
+* ``broadcast_if_small`` counts the side (bounded by a limit) and hints a
+  broadcast only under the bound. Use it for sides that are cheap to count:
+  the due-date calendar and what is derived from it, stored delivery results.
+* Everything else is left unhinted: adaptive execution measures each shuffle
+  stage at runtime and turns a sort-merge join into a broadcast hash join
+  only when the measured side is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
+  larger sides keep the shuffle join.
+"""
 
 from __future__ import annotations
 

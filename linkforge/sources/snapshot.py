@@ -43,12 +43,20 @@ def write_snapshot(rows: DataFrame, root: str, run_date: date) -> str:
     return path
 
 
-def write_snapshots(rows: DataFrame, root: str) -> None:
+def write_snapshots(rows: DataFrame, root: str, tasks: int | None = None) -> None:
     """Write many run dates at once; each run date present in ``rows``
-    replaces only its own partition (dynamic partition overwrite)."""
+    replaces only its own partition (dynamic partition overwrite).
+
+    Rows are hash-partitioned by run date into a fixed number of write tasks
+    (the session's shuffle partitions by default), so every run date is
+    written by one task as one file and the writes run in parallel; a fixed
+    count also keeps adaptive execution from coalescing them into one task.
+    """
+    spark = rows.sparkSession
+    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         rows.select("run_date", "due_date", "account_id", "campaign_id")
-        .repartition("run_date")
+        .repartition(tasks, "run_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
