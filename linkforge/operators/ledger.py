@@ -31,10 +31,12 @@ def status_lookup(cleaned: DataFrame, results: DataFrame) -> DataFrame:
     repeated = results.groupBy("campaign_id").count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
         raise DuplicateResultError(f"campaign {repeated[0]['campaign_id']} has more than one result")
-    statuses = broadcast_if_small(results.select("campaign_id", F.col("status").alias("job_status")))
+    statuses = broadcast_if_small(
+        results.select("campaign_id", F.col("status").alias("job_status"), F.lit(True).alias("has_result"))
+    )
     return cleaned.join(statuses, "campaign_id", "left").select(
         "run_date", "due_date", "account_id", "campaign_id",
-        F.coalesce("job_status", F.lit(UNKNOWN)).alias("job_status"),
+        F.when(F.col("has_result").isNull(), F.lit(UNKNOWN)).otherwise(F.col("job_status")).alias("job_status"),
     )
 
 
