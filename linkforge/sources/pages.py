@@ -41,8 +41,10 @@ FALSE_TEXT = ("false", "f", "no", "n", "0")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed payload, null when it is not valid JSON)."""
-    return pages.withColumn("doc", F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}))
+    """Add ``doc``: the parsed payload, or null when the payload is not a
+    JSON object (``json_object_keys`` is null exactly then)."""
+    is_object = F.json_object_keys("payload").isNotNull()
+    return pages.withColumn("doc", F.when(is_object, F.from_json("payload", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})))
 
 
 def unparsable(pages: DataFrame) -> DataFrame:
