@@ -556,8 +556,7 @@ def ledger_append(spark: SparkSession, data_dir: str, run_id: str | None = None,
     snap = _snapshot(spark, data_dir, ctx, run_date)
     results = _deliver(spark, data_dir, ctx, snap)
     validated = led.ledger_validate(led.ledger_projection(snap, results, ctx.run_id, ctx.instant, ctx.job_name))
-    validated.write.parquet(ctx.validated_path())
-    rows = led.accepted(spark.read.parquet(ctx.validated_path()))
+    rows = led.accepted(pl._keep_by_run(spark, validated, f"{ctx.root}/validated", ctx.run_id))
     ls.append_run(spark, ctx.ledger, rows, ctx.run_id)
     ls.append_run(spark, ctx.ledger, rows, ctx.run_id)
     return ls.read(spark, ctx.ledger)

@@ -94,38 +94,66 @@ def deliver(
 
 
 class RecordedRunner:
-    """A handler that replays what the job runner reported for one run.
+    """A handler that replays what the job runner reported.
 
-    Its k-th call for campaign c returns the status and log of the recorded
-    rows of ``(run_id, c, attempt k)`` when they agree (normalized status and
-    log), and raises when there is no such row or the rows disagree. It lets a
-    run be re-simulated from history, and gives tests a deterministic runner.
+    Its k-th call for campaign c of run X returns the status and log of the
+    recorded rows of ``(X, c, attempt k)`` when they agree (normalized status
+    and log), and raises when there is no such row or the rows disagree. It
+    lets runs be re-simulated from history, and gives tests a deterministic
+    runner. The recorded answers of the given run ids travel with the handler.
     """
 
-    # One run reports at most a few attempts per campaign.
+    # A run reports at most a few attempts per campaign.
     MAX_ROWS = 1_000_000
 
-    def __init__(self, job_results: DataFrame, run_id: str):
-        rows = job_results.where(F.col("run_id") == F.lit(run_id)).select(
-            "campaign_id", "attempt", normalize_status("status").alias("status"), "log"
+    def __init__(self, job_results: DataFrame, run_ids: str | list[str]):
+        ids = [run_ids] if isinstance(run_ids, str) else list(run_ids)
+        rows = job_results.where(F.col("run_id").isin(ids)).select(
+            "run_id", "campaign_id", "attempt", normalize_status("status").alias("status"), "log"
         )
         if rows.limit(self.MAX_ROWS + 1).count() > self.MAX_ROWS:
-            raise ValueError(f"run {run_id} has more than {self.MAX_ROWS} recorded attempts")
-        answers: dict[tuple[int, int], set] = {}
+            raise ValueError(f"more than {self.MAX_ROWS} recorded attempts for {len(ids)} runs")
+        answers: dict[tuple[str, int, int], set] = {}
         for r in rows.toLocalIterator():
-            answers.setdefault((int(r["campaign_id"]), int(r["attempt"])), set()).add((r["status"], r["log"]))
+            key = (r["run_id"], int(r["campaign_id"]), int(r["attempt"]))
+            answers.setdefault(key, set()).add((r["status"], r["log"]))
         self.answers = answers
-        self.calls: dict[int, int] = {}
+        self.calls: dict[tuple[str, int], int] = {}
 
     def __call__(self, campaign_id, accounts, run_id):
-        k = self.calls.get(int(campaign_id), 0) + 1
-        self.calls[int(campaign_id)] = k
-        found = self.answers.get((int(campaign_id), k))
+        key = (run_id, int(campaign_id))
+        k = self.calls.get(key, 0) + 1
+        self.calls[key] = k
+        found = self.answers.get((run_id, int(campaign_id), k))
         if not found or len(found) != 1:
-            raise RuntimeError(f"no single recorded answer for campaign {campaign_id} attempt {k}")
+            raise RuntimeError(f"no single recorded answer for run {run_id} campaign {campaign_id} attempt {k}")
         return next(iter(found))
 
 
+def deliver_runs(
+    rows: DataFrame,
+    handler: Handler,
+    max_attempts: int = 3,
+    parallelism: int = 5,
+) -> DataFrame:
+    """``deliver`` for many runs at once: ``rows`` carries ``run_id``, and each
+    (run, campaign) list is passed whole to one handler call per attempt.
+    Returns ``run_id, campaign_id, status, log``."""
+    attempts = int(max_attempts)
+
+    def run_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        run_id, cid = str(key[0]), int(key[1])
+        status, log = deliver_one(handler, cid, pdf["account_id"], run_id, attempts)
+        return pd.DataFrame({"run_id": [run_id], "campaign_id": [cid], "status": [status], "log": [log]})
+
+    lists = rows.select("run_id", "campaign_id", "account_id").where(F.col("campaign_id").isNotNull())
+    return (
+        lists.repartition(max(1, int(parallelism)), "run_id", "campaign_id")
+        .groupBy("run_id", "campaign_id")
+        .applyInPandas(run_group, "run_id string, " + RESULT_SCHEMA)
+    )
+
+
 def outcome_tally(results: DataFrame) -> DataFrame:
     """Campaigns whose status equals SUCCEEDED, and all the others."""
     return results.agg(

@@ -141,6 +141,33 @@ def _record_metrics(spark: SparkSession, ctx: RunContext, status: str) -> None:
     metrics_store.append(record, ctx.metrics_path)
 
 
+VALIDATED_SCHEMA = (
+    "run_date date, due_date date, campaign_id bigint, account_id string, collected_at timestamp, "
+    "job_status string, job_name string, reject_reason string, run_id string"
+)
+
+
+def _keep_by_run(spark: SparkSession, rows: DataFrame, root: str, run_id: str) -> DataFrame:
+    """Write rows under ``root/run_id=<id>`` (replacing that run's folder only)
+    and return the run's rows read back."""
+    (
+        rows.where(F.col("run_id") == F.lit(run_id)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(root)
+    )
+    return read_by_run(spark, root, run_id)
+
+
+def read_by_run(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """Validated or rejected ledger rows of one run, in ledger column order."""
+    from linkforge.workspace import path_exists
+
+    if not path_exists(spark, f"{root}/run_id={run_id}"):
+        empty = spark.createDataFrame([], VALIDATED_SCHEMA)
+        return empty.select(*led.LEDGER_COLUMNS, "reject_reason")
+    rows = spark.read.schema(VALIDATED_SCHEMA).parquet(root).where(F.col("run_id") == F.lit(run_id))
+    return rows.select(*led.LEDGER_COLUMNS, "reject_reason")
+
+
 def deliver_and_record(
     spark: SparkSession,
     calendar: DataFrame | None,
@@ -157,9 +184,8 @@ def deliver_and_record(
     )
     exports.write_report(results, ctx.report_path())
     validated = led.ledger_validate(led.ledger_projection(snap, results, x, ctx.instant, ctx.job_name))
-    validated.write.mode("overwrite").parquet(ctx.validated_path())
-    stored = spark.read.parquet(ctx.validated_path())
-    led.rejected(stored).write.mode("overwrite").parquet(ctx.rejects_path())
+    stored = _keep_by_run(spark, validated, f"{ctx.root}/validated", x)
+    _keep_by_run(spark, led.rejected(stored), f"{ctx.root}/rejects", x)
     write_failed = False
     try:
         name = ledger_store.ensure(spark, *ctx.ledger.split(".", 1), ctx.ledger_path)

@@ -50,12 +50,6 @@ class RunContext:
     def results_root(self) -> str:
         return f"{self.root}/results"
 
-    def validated_path(self) -> str:
-        return f"{self.root}/validated/run_id={self.run_id}"
-
-    def rejects_path(self) -> str:
-        return f"{self.root}/rejects/run_id={self.run_id}"
-
     @property
     def metrics_path(self) -> str:
         return f"{self.root}/run_metrics"

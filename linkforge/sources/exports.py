@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-_LIST_OPTIONS = {
+LIST_OPTIONS = {
     "header": "false",
     "quote": '"',
     "escape": '"',
@@ -47,7 +47,7 @@ def export_campaigns(cleaned: DataFrame, path: str, max_records_per_file: int =
         cleaned.select("account_id", "campaign_id")
         .repartition("campaign_id")
         .write.mode("overwrite")
-        .options(**_LIST_OPTIONS)
+        .options(**LIST_OPTIONS)
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("campaign_id")
         .csv(path)
@@ -55,20 +55,25 @@ def export_campaigns(cleaned: DataFrame, path: str, max_records_per_file: int =
     return path
 
 
-def read_campaign_lists(spark: SparkSession, path: str) -> DataFrame:
+def read_campaign_lists(spark: SparkSession, path: str, with_run_id: bool = False) -> DataFrame:
     """Every exported record read back: ``campaign_id`` (from the folder) and
-    ``account_id`` as written; null and empty accounts both come back empty."""
+    ``account_id`` as written; null and empty accounts both come back empty.
+    ``with_run_id`` reads a multi-run export (``run_id=<id>/campaign_id=<id>``)."""
     from linkforge.workspace import path_exists
 
     if not path_exists(spark, path):
         return spark.createDataFrame([], "campaign_id bigint, account_id string")
+    schema = _LIST_SCHEMA
+    if with_run_id:
+        schema = T.StructType([_LIST_SCHEMA.fields[0], T.StructField("run_id", T.StringType()), _LIST_SCHEMA.fields[1]])
     df = (
-        spark.read.schema(_LIST_SCHEMA)
+        spark.read.schema(schema)
         .options(header="false", quote='"', escape='"', multiLine="true",
                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(path)
     )
-    return df.select("campaign_id", F.coalesce("account_id", F.lit("")).alias("account_id"))
+    extra = ["run_id"] if with_run_id else []
+    return df.select(*extra, "campaign_id", F.coalesce("account_id", F.lit("")).alias("account_id"))
 
 
 def reconcile(expected: DataFrame, exported: DataFrame) -> DataFrame:

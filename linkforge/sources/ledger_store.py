@@ -82,6 +82,40 @@ def append_run(spark: SparkSession, name: str, rows: DataFrame, run_id: str) ->
     spark.catalog.refreshTable(name)
 
 
+def replace_runs(spark: SparkSession, name: str, rows: DataFrame, run_ids: list[str], job_name: str) -> None:
+    """Replace the ledger rows of many run ids in one write.
+
+    One ``INSERT OVERWRITE ... PARTITION (run_id, job_name)`` in dynamic mode
+    replaces the written (run id, job name) partitions. Run ids that would
+    keep other rows that way (an earlier write under another job name, or no
+    accepted row now) are replaced one by one with :func:`append_run`.
+    """
+    if not run_ids:
+        return
+    ids = F.col("run_id").isin(run_ids)
+    existing = read(spark, name).where(ids).select("run_id", "job_name").distinct()
+    odd = {r.run_id for r in existing.where(F.col("job_name") != F.lit(job_name)).collect()}
+    written = {r.run_id for r in rows.where(ids).select("run_id").distinct().collect()}
+    odd |= set(run_ids) - written
+    bulk = rows.where(ids & ~F.col("run_id").isin(sorted(odd))) if odd else rows.where(ids)
+    view = f"ledger_rows_{uuid.uuid4().hex}"
+    bulk.select(*_DATA_COLUMNS, "run_id", "job_name").repartition("run_id").createOrReplaceTempView(view)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {name} PARTITION (run_id, job_name) "
+            f"SELECT {', '.join(_DATA_COLUMNS)}, run_id, job_name FROM {view}"
+        )
+    finally:
+        spark.conf.set(key, before)
+        spark.catalog.dropTempView(view)
+    spark.catalog.refreshTable(name)
+    for run_id in sorted(odd):
+        append_run(spark, name, rows, run_id)
+
+
 def read(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*LEDGER_COLUMNS)
 

@@ -17,7 +17,7 @@ from linkforge import jobs
 from linkforge.functions.stamps import instant_for_run_id
 from linkforge.operators.delivery import RecordedRunner
 from linkforge.plans import pipeline as pl
-from linkforge.plans.backfill import backfill
+from linkforge.plans.backfill import backfill, backfill_each
 from linkforge.plans.run import RunContext
 from linkforge.sources import ledger_store, metrics_store
 from linkforge.sources.tables import SCHEMAS
@@ -63,7 +63,7 @@ def test_link_campaigns_end_to_end(spark, tables, tmp_path):
         F.col("run_id") != tables["x"]).count()
     assert metrics_store.read(spark, ctx.metrics_path).first().status == "SUCCESS"
     assert glob.glob(ctx.report_path() + "/*.csv")
-    rejects = spark.read.parquet(ctx.rejects_path())
+    rejects = pl.read_by_run(spark, f"{ctx.root}/rejects", tables["x"])
     assert rejects.count() == snap.where(F.col("account_id").isNull()).count()
 
 
@@ -121,6 +121,12 @@ def test_backfill_and_resume(spark, tables, tmp_path):
     for r in rows.values():
         assert ledger.where(F.col("run_id") == r.run_id).count() == r.rows_persisted
     assert metrics_store.read(spark, ctx.metrics_path).count() == 3
+    serial_ctx = context(tmp_path, first, base, tables["history"], spark)
+    serial = backfill_each(spark, tables["calendar"], tables["audience"], tables["results"], first, last, base, serial_ctx)
+    assert sorted(tuple(r)[:-3] + tuple(r)[-2:] for r in serial.collect()) == sorted(
+        tuple(r)[:-3] + tuple(r)[-2:] for r in out.collect())
+    assert sorted(map(tuple, ledger_store.read(spark, serial_ctx.ledger).collect()), key=repr) == sorted(
+        map(tuple, ledger.collect()), key=repr)
     # a restart of the last run leaves the ledger as it is
     before = sorted(map(tuple, ledger.collect()), key=repr)
     run_ctx = replace(ctx, run_date=last, instant=tables["t"], run_id_override=None)
