@@ -18,6 +18,7 @@ from linkforge.operators import delivery as dlv
 from linkforge.sources import pages as pg
 from linkforge.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA, SCHEMAS, SOURCE_PAGES, JOB_RESULTS
 from linkforge.streaming.sinks import VersionedTable, append_epoch, read_epochs
+from linkforge.workspace import path_exists
 
 PAIR = ["account_id", "campaign_id_raw"]
 
@@ -128,26 +129,48 @@ OUTCOME_SCHEMA = T.StructType(
 
 def run_outcome_stream_upsert(stream: DataFrame, root: str, max_attempts: int = 3) -> DataFrame:
     """Keep the final outcome per (run, campaign) up to date as reports
-    stream in: each micro-batch is stored, the outcomes of the keys it touches
-    are recomputed from all their stored reports, and the outcome table is
-    upserted on those keys."""
+    stream in.
+
+    Each micro-batch's reports are stored partitioned by run id. The outcome
+    table is partitioned by run id too: for the run ids a batch touches, the
+    outcomes are recomputed from those runs' stored reports only (partition
+    pruning) and their partitions are replaced in place (dynamic partition
+    overwrite); other runs' partitions are not read or rewritten. Replaying
+    an epoch rewrites the same files with the same content.
+    """
     spark = stream.sparkSession
-    reports_path = f"{root}/reports"
-    table = VersionedTable(f"{root}/outcomes", ["run_id", "campaign_id"], OUTCOME_SCHEMA)
+    reports_path, table_path = f"{root}/reports", f"{root}/outcomes"
     schema = SCHEMAS[JOB_RESULTS]
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        append_epoch(batch, reports_path, epoch)
-        touched = batch.select("run_id", "campaign_id").distinct()
-        reports = read_epochs(spark, reports_path, schema).join(touched, ["run_id", "campaign_id"], "left_semi")
-        table.upsert(dlv.retry_outcomes(reports, max_attempts), epoch)
+        (
+            batch.write.mode("overwrite").partitionBy("run_id")
+            .parquet(f"{reports_path}/epoch={epoch}")
+        )
+        touched = [r.run_id for r in batch.select("run_id").distinct().collect()]
+        if not touched:
+            return
+        with_parts = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+        reports = (
+            spark.read.schema(with_parts).parquet(reports_path)
+            .where(F.col("run_id").isin(touched) & (F.col("epoch") <= epoch))
+            .select(*[f.name for f in schema.fields])
+        )
+        (
+            dlv.retry_outcomes(reports, max_attempts)
+            .select("campaign_id", "status", "log", "attempts_used", "run_id")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id").parquet(table_path)
+        )
 
     q = (
         stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
         .foreachBatch(merge).trigger(availableNow=True).start()
     )
     _await(q)
-    return table.read(spark)
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(table_path).select(*[f.name for f in OUTCOME_SCHEMA.fields])
 
 
 # ---------------------------------------------------------------- response decoding
