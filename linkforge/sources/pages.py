@@ -52,12 +52,24 @@ def unparsable(pages: DataFrame) -> DataFrame:
     return parse_pages(pages).where(F.col("doc").isNull()).select("page_id", "query_id", "page_no", "payload")
 
 
+def schema_captures(parsed: DataFrame) -> DataFrame:
+    """Every response carrying a schema: ``query_id, page_no, page_id, fields``."""
+    return parsed.where(F.col("doc.schema.fields").isNotNull()).select(
+        "query_id", "page_no", "page_id", F.col("doc.schema.fields").alias("fields")
+    )
+
+
+def first_fields(captures: DataFrame) -> DataFrame:
+    """Per query, the field list of its first schema capture (page order,
+    then capture id)."""
+    return captures.groupBy("query_id").agg(
+        F.min_by(F.col("fields"), F.struct("page_no", "page_id")).alias("fields")
+    )
+
+
 def query_fields(parsed: DataFrame) -> DataFrame:
     """Per query, the field list of its first response carrying a schema."""
-    with_schema = parsed.where(F.col("doc.schema.fields").isNotNull())
-    return with_schema.groupBy("query_id").agg(
-        F.min_by(F.col("doc.schema.fields"), F.struct("page_no", "page_id")).alias("fields")
-    )
+    return first_fields(schema_captures(parsed))
 
 
 def page_rows(parsed: DataFrame) -> DataFrame:
@@ -81,21 +93,29 @@ def page_union(pages: DataFrame) -> DataFrame:
     )
 
 
-def decode_result_pages(pages: DataFrame, names: tuple[str, ...] = ("account_id", "campaign_id"),
-                        output: tuple[str, ...] = ("account_id", "campaign_id_raw")) -> DataFrame:
-    """Named columns from the responses of queries whose field names are
-    exactly ``names``: short rows padded with null, extra cells ignored."""
-    parsed = parse_pages(pages)
-    fields = query_fields(parsed).where(
+def decode_with_fields(parsed: DataFrame, fields: DataFrame,
+                       names: tuple[str, ...] = ("account_id", "campaign_id"),
+                       output: tuple[str, ...] = ("account_id", "campaign_id_raw")) -> DataFrame:
+    """Decode parsed responses of the queries whose field names (from the
+    ``fields`` table) are exactly ``names``."""
+    wanted = fields.where(
         F.transform("fields", lambda f: f["name"]) == F.array(*[F.lit(n) for n in names])
     ).select("query_id")
-    rows = page_rows(parsed.join(fields, "query_id", "left_semi"))
+    rows = page_rows(parsed.join(wanted, "query_id", "left_semi"))
     return rows.select(
         "page_id", "query_id", "page_no", "row_in_page",
         *[F.get("cells", i).alias(out) for i, out in enumerate(output)],
     )
 
 
+def decode_result_pages(pages: DataFrame, names: tuple[str, ...] = ("account_id", "campaign_id"),
+                        output: tuple[str, ...] = ("account_id", "campaign_id_raw")) -> DataFrame:
+    """Named columns from the responses of queries whose field names are
+    exactly ``names``: short rows padded with null, extra cells ignored."""
+    parsed = parse_pages(pages)
+    return decode_with_fields(parsed, query_fields(parsed), names, output)
+
+
 def _numbered_rows(pages: DataFrame) -> DataFrame:
     """Rows of distinct responses (smallest page id per query and page number)
     of queries with a schema, numbered from 0 in page order, with the fields."""

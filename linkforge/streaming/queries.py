@@ -182,28 +182,35 @@ DECODED_SCHEMA = T.StructType(
 )
 
 
+CAPTURE_SCHEMA = T.StructType(
+    [T.StructField("query_id", T.StringType()), T.StructField("page_no", T.IntegerType()),
+     T.StructField("page_id", T.LongType()), T.StructField("fields", T.ArrayType(pg.FIELD))]
+)
+
+
 def run_pages_stream_decode(stream: DataFrame, root: str) -> DataFrame:
     """Decode two-field audience responses as they arrive.
 
-    Responses are stored as they come; a response whose query has no schema
-    yet is held (stored, not emitted) and decoded in the micro-batch where
-    its query's schema arrives. Emitted page ids are recorded, so each
-    response is decoded once.
+    State kept between micro-batches: the schema captures seen so far (one
+    row per schema-bearing response, so a per-query catalog of field lists)
+    and the responses still held because their query's schema has not
+    arrived. Each batch decodes its own responses plus the held ones whose
+    schema is now known, and keeps the rest held; no earlier decoded response
+    is read again.
     """
     spark = stream.sparkSession
-    pages_path, out_path, done_path = f"{root}/pages", f"{root}/decoded", f"{root}/emitted"
+    captures_path, held_path, out_path = f"{root}/captures", f"{root}/held", f"{root}/decoded"
     page_schema = SCHEMAS[SOURCE_PAGES]
-    done_schema = T.StructType([T.StructField("page_id", T.LongType())])
+    held = VersionedTable(held_path, ["page_id"], page_schema)
 
     def step(batch: DataFrame, epoch: int) -> None:
-        append_epoch(batch, pages_path, epoch)
-        stored = read_epochs(spark, pages_path, page_schema)
-        emitted = read_epochs(spark, done_path, done_schema, before=epoch)
-        known = pg.query_fields(pg.parse_pages(stored)).select("query_id")
-        ready = stored.join(known, "query_id", "left_semi").join(emitted, "page_id", "left_anti")
-        append_epoch(ready.select("page_id"), done_path, epoch)
-        now = spark.read.schema(done_schema).parquet(f"{done_path}/epoch={epoch}")
-        append_epoch(pg.decode_result_pages(stored.join(now, "page_id", "left_semi")), out_path, epoch)
+        append_epoch(pg.schema_captures(pg.parse_pages(batch)), captures_path, epoch)
+        known = pg.first_fields(read_epochs(spark, captures_path, CAPTURE_SCHEMA, before=epoch + 1))
+        earlier = held.latest(spark, before=epoch)
+        pending = batch if earlier is None else batch.unionByName(earlier)
+        parsed = pg.parse_pages(pending)
+        append_epoch(pg.decode_with_fields(parsed, known), out_path, epoch)
+        held.replace(pending.join(known.select("query_id"), "query_id", "left_anti"), epoch)
 
     q = (
         stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
