@@ -69,46 +69,75 @@ def run_duration_quantiles(run_log: DataFrame, zone: str = DEFAULT_ZONE, accurac
     )
 
 
-def failure_streaks(run_log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+def failure_streaks(run_log: DataFrame, zone: str = DEFAULT_ZONE, block_days: int = 32) -> DataFrame:
     """Longest run of consecutive unsuccessful records per job (ordered by
     start, ties by log path), where it started and ended, and the streak
     still open at the last record.
 
-    Gaps-and-islands: a running count of successes labels each failure
-    streak; streak lengths are then plain aggregates.
+    No task sees a job's whole history. Records are cut into time blocks of
+    ``block_days``; inside each (job, block) a running count of successes
+    labels the failure streaks (gaps and islands). Streaks strictly between
+    two successes of a block are final. A block's leading and trailing
+    streaks (or its only streak, when it has no success) may continue into
+    the neighbouring blocks, so each block contributes at most three edge
+    rows -- leading run, a success marker, trailing run -- and the same
+    labelling over those rows, one small sequence per job, merges them.
     """
-    base = run_log.distinct()
-    parsed = base.select(
-        "job_name", "log_path", F.upper(strip_ws("status")).alias("s"),
+    block_us = int(block_days) * 86_400 * 1_000_000
+    recs = run_log.distinct().select(
+        "job_name", "log_path",
+        F.coalesce(F.upper(strip_ws("status")) != F.lit("SUCCESS"), F.lit(True)).alias("fail"),
         _started_at(zone).alias("started_at"),
     ).where(F.col("started_at").isNotNull())
-    order = Window.partitionBy("job_name").orderBy("started_at", "log_path")
-    marked = parsed.select(
-        "job_name", "started_at",
-        (F.col("s") != "SUCCESS").alias("fail"),
-        F.sum(F.when(F.col("s") == "SUCCESS", 1).otherwise(0)).over(order).alias("island"),
-        F.row_number().over(order).alias("pos"),
+    recs = recs.withColumn("block", F.floor(F.unix_micros("started_at") / F.lit(block_us)).cast("long"))
+    in_block = Window.partitionBy("job_name", "block").orderBy("started_at", "log_path")
+    marked = recs.select(
+        "job_name", "block", "started_at", "fail",
+        F.sum(F.when(F.col("fail"), 0).otherwise(1)).over(in_block).alias("island"),
     )
-    jobs = marked.groupBy("job_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("runs"),
-        F.max_by(F.struct("fail", "island"), "pos").alias("last"),
+    blocks = marked.groupBy("job_name", "block").agg(
+        F.count(F.lit(1)).alias("n"), F.max("island").alias("successes")
+    )
+    pieces = (
+        marked.where("fail").groupBy("job_name", "block", "island")
+        .agg(F.count(F.lit(1)).alias("len"), F.min("started_at").alias("start"), F.max("started_at").alias("end"))
+        .join(blocks, ["job_name", "block"])
+    )
+    inner = pieces.where((F.col("island") > 0) & (F.col("island") < F.col("successes")))
+    edges = pieces.where((F.col("island") == 0) | (F.col("island") == F.col("successes"))).select(
+        "job_name", "block",
+        F.when(F.col("island") == 0, 0).otherwise(2).alias("sub"),
+        F.lit(False).alias("success"), "len", "start", "end",
+    )
+    markers = blocks.where(F.col("successes") > 0).select(
+        "job_name", "block", F.lit(1).alias("sub"), F.lit(True).alias("success"),
+        F.lit(0).cast("long").alias("len"),
+        F.lit(None).cast("timestamp").alias("start"), F.lit(None).cast("timestamp").alias("end"),
+    )
+    seq = Window.partitionBy("job_name").orderBy("block", "sub")
+    chain = edges.unionByName(markers).withColumn(
+        "g", F.sum(F.when(F.col("success"), 1).otherwise(0)).over(seq)
+    )
+    merged = chain.where(~F.col("success")).groupBy("job_name", "g").agg(
+        F.sum("len").alias("len"), F.min("start").alias("start"), F.max("end").alias("end")
     )
-    streaks = marked.where("fail").groupBy("job_name", "island").agg(
-        F.count(F.lit(1)).alias("len"),
-        F.min("started_at").alias("start"),
-        F.max("started_at").alias("end"),
+    streaks = merged.select("job_name", "len", "start", "end").unionByName(
+        inner.select("job_name", "len", "start", "end")
     )
     best = streaks.groupBy("job_name").agg(
-        F.max(F.struct(F.col("len"), (-F.unix_micros("start")).alias("neg"), "start", "end")).alias("b")
+        F.max(F.struct("len", (-F.unix_micros("start")).alias("neg"), "start", "end")).alias("b")
     )
+    last = chain.groupBy("job_name").agg(F.max_by(F.struct("success", "g"), F.struct("block", "sub")).alias("last"))
+    open_streak = last.where(~F.col("last.success")).join(
+        merged, (last["job_name"] == merged["job_name"]) & (F.col("last.g") == merged["g"])
+    ).select(last["job_name"], F.col("len").alias("open_len"))
+    runs = blocks.groupBy("job_name").agg(F.sum("n").alias("runs"))
     return (
-        jobs.join(best, "job_name", "left")
-        .join(streaks.select("job_name", "island", F.col("len").alias("open_len")),
-              (jobs["job_name"] == streaks["job_name"]) & (F.col("last.island") == streaks["island"]) & F.col("last.fail"),
-              "left")
+        runs.join(best, "job_name", "left")
+        .join(open_streak, "job_name", "left")
         .select(
-            jobs["job_name"],
-            "runs",
+            "job_name",
+            F.col("runs").cast("bigint"),
             F.coalesce(F.col("b.len"), F.lit(0)).cast("bigint").alias("longest"),
             F.col("b.start").alias("streak_start"),
             F.col("b.end").alias("streak_end"),

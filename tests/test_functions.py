@@ -105,3 +105,22 @@ def test_run_id_round_trip():
     instant = stamps.instant_for_run_id("20240229_233000")
     assert instant == datetime(2024, 3, 1, 2, 30, tzinfo=timezone.utc)
     assert stamps.run_id_for(instant) == "20240229_233000"
+
+
+def test_failure_streaks_across_blocks(spark):
+    from linkforge.operators.runlog import failure_streaks
+    from linkforge.sources.tables import SCHEMAS
+
+    # made up for the test: one job, a day per record, streaks crossing blocks
+    statuses = ["SUCCESS", "FAILURE", "NO_DATA", "FAILURE", "SUCCESS", "FAILURE", "SUCCESS",
+                "FAILURE", "FAILURE", "FAILURE", "FAILURE", "SUCCESS", "FAILURE", "failure "]
+    rows = [("a", "JOB", s, "00:01:00", f"2024-01-{i + 1:02d}", "05:00:00", "u", f"log{i}", "t", "AUTO", "AUTO")
+            for i, s in enumerate(statuses)]
+    rows.append(("a", "OTHER", "SUCCESS", "00:01:00", "2024-01-01", "05:00:00", "u", "x", "t", "AUTO", "AUTO"))
+    log = spark.createDataFrame(rows, SCHEMAS["run_log"])
+    results = [sorted(tuple(r) for r in failure_streaks(log, block_days=b).collect()) for b in (1, 2, 3, 5, 10_000)]
+    assert all(r == results[0] for r in results)
+    job = [r for r in results[0] if r[0] == "JOB"][0]
+    assert (job[1], job[2], job[5]) == (14, 4, 2)
+    assert job[3].day == 8 and job[4].day == 11
+    assert [r for r in results[0] if r[0] == "OTHER"][0][1:3] == (1, 0)
