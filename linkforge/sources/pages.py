@@ -181,6 +181,27 @@ TYPED_EXTRACT_FIELDS = [
 ]
 
 
+def cast_by_declared_type(value, declared: str | None) -> F.Column:
+    """One text value as its declared warehouse type: INT64/INTEGER to bigint,
+    FLOAT64/FLOAT/NUMERIC/BIGNUMERIC to double (decimals lose precision),
+    BOOL/BOOLEAN to boolean; bad values become null. DATE and every other or
+    missing type stay text."""
+    ty = (declared or "STRING").upper()
+    if ty in INT_TYPES:
+        return to_long(value)
+    if ty in FLOAT_TYPES:
+        return to_double(value)
+    if ty in BOOL_TYPES:
+        return to_bool(value)
+    return value if isinstance(value, F.Column) else F.col(value)
+
+
+def cast_fields(df: DataFrame, fields) -> DataFrame:
+    """Cast the text columns of ``df`` named in ``fields`` (``(name, type)``
+    pairs) by their declared types, in one projection."""
+    return df.select(*[cast_by_declared_type(name, ty).alias(name) for name, ty in fields])
+
+
 def schema_cast(pages: DataFrame, fields=TYPED_EXTRACT_FIELDS) -> DataFrame:
     """Typed columns for queries whose field list is exactly ``fields``
     (name and declared type, ``None`` for a field without a type)."""
@@ -188,15 +209,7 @@ def schema_cast(pages: DataFrame, fields=TYPED_EXTRACT_FIELDS) -> DataFrame:
     want = F.array(*[F.struct(F.lit(n).alias("n"), F.lit(t).cast("string").alias("t")) for n, t in fields])
     got = F.transform("fields", lambda f: F.struct(f["name"].alias("n"), f["type"].alias("t")))
     matching = rows.where(got == want)
-    cols = []
-    for i, (name, ty) in enumerate(fields):
-        cell = F.get("cells", i)
-        if ty in INT_TYPES:
-            cols.append(to_long(cell).alias(name))
-        elif ty in FLOAT_TYPES:
-            cols.append(to_double(cell).alias(name))
-        elif ty in BOOL_TYPES:
-            cols.append(to_bool(cell).alias(name))
-        else:
-            cols.append(cell.alias(name))
-    return matching.select("query_id", "row_no", *cols)
+    return matching.select(
+        "query_id", "row_no",
+        *[cast_by_declared_type(F.get("cells", i), ty).alias(name) for i, (name, ty) in enumerate(fields)],
+    )

@@ -28,10 +28,20 @@ def parse_due_date_text(text: str | None) -> date | None:
         return None
 
 
+def run_query(spark: SparkSession, sql: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
+    """Run SQL over source tables with values bound as named parameters.
+
+    ``{name}`` in the text refers to a DataFrame passed by keyword; ``:name``
+    refers to a value in ``args``, which Spark binds as a typed literal, so
+    values are never pasted into the text.
+    """
+    return spark.sql(sql, args=args or None, **tables)
+
+
 def audience_query(spark: SparkSession, audience: DataFrame, due_date_text: str | None) -> DataFrame:
     """Rows of one due date. The text is validated and bound as a DATE
     parameter; invalid text (quotes, query syntax) matches no row."""
     due = parse_due_date_text(due_date_text)
     if due is None:
-        return spark.sql(AUDIENCE_SQL.replace(":due_date", "NULL AND FALSE"), audience=audience)
-    return spark.sql(AUDIENCE_SQL, args={"due_date": due}, audience=audience)
+        return run_query(spark, AUDIENCE_SQL.replace(":due_date", "NULL AND FALSE"), audience=audience)
+    return run_query(spark, AUDIENCE_SQL, {"due_date": due}, audience=audience)

@@ -77,3 +77,12 @@ def test_source_query_binds_the_value(spark):
     assert [r.account_id for r in audience_query(spark, audience, "\t2024-5-17 ").collect()] == ["1"]
     for text in ["2024-05-17' OR '1'='1", "2024-02-30", "", None, "x; DROP TABLE t"]:
         assert audience_query(spark, audience, text).count() == 0
+
+
+def test_cast_fields_by_declared_type(spark):
+    # made up for the test: text columns with good and bad values
+    df = spark.createDataFrame([("12", "1.5", "yes", "2024-02-30", "x"), ("abc", "1,234.50", "maybe", "2024-01-05", None)],
+                               "a string, b string, c string, d string, e string")
+    fields = [("a", "INT64"), ("b", "NUMERIC"), ("c", "BOOL"), ("d", "DATE"), ("e", None)]
+    got = [tuple(r) for r in pg.cast_fields(df, fields).collect()]
+    assert got == [(12, 1.5, True, "2024-02-30", "x"), (None, None, None, "2024-01-05", None)]
