@@ -16,7 +16,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.functions.text import SUCCEEDED
 from linkforge.operators import audience as aud
 from linkforge.operators import calendar as cal
 from linkforge.operators import delivery as dlv
@@ -262,5 +261,5 @@ def replay_run(spark: SparkSession, calendar: DataFrame | None, run_date, handle
 
 __all__ = [
     "AudienceBuild", "build_audience", "run_summary", "link_campaigns", "replay_run",
-    "deliver_and_record", "SUCCEEDED",
+    "deliver_and_record", "read_by_run",
 ]

@@ -1,7 +1,7 @@
 """Micro-batch sinks written so that replaying an epoch changes nothing.
 
-``VersionedTable`` keeps one full copy of a keyed table per committed epoch
-(``v=<epoch>``); readers take the newest committed version. Rewriting a
+``VersionedTable`` keeps one full copy of a small keyed table per committed
+epoch (``v=<epoch>``); readers take the newest committed version. Rewriting a
 version for a replayed epoch is an overwrite, so ``foreachBatch`` retries are
 harmless.
 """
@@ -45,14 +45,6 @@ class VersionedTable:
     def replace(self, df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/v={epoch}")
 
-    def upsert(self, updates: DataFrame, epoch: int) -> None:
-        """New version = previous version without the updated keys, plus the
-        updates."""
-        spark = updates.sparkSession
-        prev = self.latest(spark, before=epoch)
-        merged = updates if prev is None else prev.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        self.replace(merged, epoch)
-
     def read(self, spark: SparkSession) -> DataFrame:
         df = self.latest(spark)
         return df if df is not None else spark.createDataFrame([], self.schema)

@@ -98,3 +98,30 @@ def test_retry_outcomes_other_limits(spark):
     con = duck(d)
     n = con.execute("SELECT count(DISTINCT (run_id, campaign_id)) FROM job_results").fetchone()[0]
     assert len(one) == n
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_run_duration_quantiles_rank_bound(spark, folder):
+    import math
+    from datetime import timezone as tz
+    from zoneinfo import ZoneInfo
+
+    d = data_dir(folder)
+    got = {(r.code, r.month): r for r in jobs.run_duration_quantiles(spark, d).collect()}
+    parsed = jobs.rl.run_log_parse(jobs._run_log(spark, d).distinct()).where(
+        "elapsed_seconds IS NOT NULL AND code IS NOT NULL AND started_at IS NOT NULL").collect()
+    groups = {}
+    for r in parsed:
+        local = r.started_at.astimezone(tz.utc).astimezone(ZoneInfo("America/Sao_Paulo"))
+        groups.setdefault((r.code, local.date().replace(day=1)), []).append(r.elapsed_seconds)
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = got[key]
+        assert (row.runs, row.max_seconds) == (n, values[-1])
+        slack = max(1, math.floor(0.01 * n))
+        for q, v in ((0.5, row.p50), (0.95, row.p95)):
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - exact) for k in ranks) <= slack

@@ -5,8 +5,6 @@ from __future__ import annotations
 import json
 from datetime import date, datetime, timezone
 
-from pyspark.sql import functions as F
-
 from linkforge.sources import pages as pg
 from linkforge.sources.query import audience_query
 from linkforge.sources.tables import SCHEMAS
