@@ -31,3 +31,18 @@ def test_no_python_outside_delivery(spark):
                  "load_source_extract", "run_log_parse", "campaign_overlap_pairs"]:
         text = plan_text(getattr(jobs, name)(spark, folder))
         assert "Python" not in text and "ArrowEval" not in text, name
+
+
+def test_partitioned_audience_is_pruned(spark, tmp_path):
+    """With the audience stored partitioned by due date, a single run date
+    reads only its due date's folder."""
+    from linkforge.sources import tables as tb
+
+    folder = tmp_path / "data"
+    src = data_dir("sf0.001")
+    tb.read_table(spark, src, tb.CALENDAR).write.parquet(str(folder / "due_calendar.parquet"))
+    tb.read_table(spark, src, tb.AUDIENCE).write.partitionBy("due_date").parquet(str(folder / "installment_audience.parquet"))
+    df = jobs.campaign_sizes(spark, str(folder))
+    text = plan_text(df)
+    assert "PartitionFilters: [isnotnull(due_date" in text and "(due_date" in text.split("PartitionFilters")[1][:200]
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, jobs.campaign_sizes(spark, src).collect()))
