@@ -7,7 +7,7 @@ partition per run date, one export write with a folder per run and campaign,
 one delivery stage grouped by (run id, campaign), one ledger write replacing
 exactly the partitions of the range's run ids, and one metrics append.
 ``backfill_each`` runs ``link_campaigns`` date by date and gives the same
-result; it is the reference the one-pass plan is tested against.
+result, and the one-pass plan is tested against it.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables.
+"""Each query against its expected-result SQL, run by DuckDB over the same tables.
 
 The SQL files sit beside the code they describe; both engines must return
 the same multiset of rows, column by column, on the regular and the odd
@@ -25,8 +25,8 @@ def folder(request):
 
 
 @pytest.mark.parametrize("name", sorted(SQL_FILES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_expected_sql(spark, folder, name):
     got = rows_of(getattr(jobs, name)(spark, folder))
     want = sql_rows(duck(folder), SQL_FILES[name].read_text())
-    assert len(got) == len(want), f"{name}: {len(got)} rows, reference {len(want)}"
+    assert len(got) == len(want), f"{name}: {len(got)} rows, expected {len(want)}"
     assert got == want

@@ -30,7 +30,7 @@ def stream_of(spark, folder, name):
     return spark.readStream.schema(tb.SCHEMAS[name]).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def reference(name):
+def expected_sql(name):
     return open(f"{SQL_DIR}/{name}.sql").read()
 
 
@@ -48,7 +48,7 @@ def test_audience_sizes_with_restart(spark, small, tmp_path):
     split_into_files(spark, rest, src, 2, seed=9)
     split_into_files(spark, first.limit(50), src, 1, seed=11)
     got = rows_of(sq.run_audience_stream_sizes(stream_of(spark, src, tb.AUDIENCE), root))
-    assert got == sql_rows(duck(small), reference("audience_stream_sizes"))
+    assert got == sql_rows(duck(small), expected_sql("audience_stream_sizes"))
 
 
 def test_ledger_dedup_stream(spark, small, tmp_path):
@@ -56,7 +56,7 @@ def test_ledger_dedup_stream(spark, small, tmp_path):
     src = str(tmp_path / "src")
     split_into_files(spark, ledger.union(ledger.limit(100)), src, 4)
     got = rows_of(sq.run_ledger_stream_dedup(stream_of(spark, src, tb.LEDGER_HISTORY), str(tmp_path / "s")))
-    assert got == sql_rows(duck(small), reference("ledger_stream_dedup"))
+    assert got == sql_rows(duck(small), expected_sql("ledger_stream_dedup"))
 
 
 def test_outcome_upsert_any_order(spark, tmp_path):
@@ -65,7 +65,7 @@ def test_outcome_upsert_any_order(spark, tmp_path):
     src = str(tmp_path / "src")
     split_into_files(spark, results, src, 4, seed=5)
     got = rows_of(sq.run_outcome_stream_upsert(stream_of(spark, src, tb.JOB_RESULTS), str(tmp_path / "s")))
-    assert got == sql_rows(duck(folder), reference("outcome_stream_upsert"))
+    assert got == sql_rows(duck(folder), expected_sql("outcome_stream_upsert"))
 
 
 def test_pages_before_their_schema(spark, tmp_path):
@@ -76,7 +76,7 @@ def test_pages_before_their_schema(spark, tmp_path):
     pages.where(~has_schema).coalesce(1).write.parquet(src)
     pages.where(has_schema).coalesce(1).write.mode("append").parquet(src)
     got = rows_of(sq.run_pages_stream_decode(stream_of(spark, src, tb.SOURCE_PAGES), str(tmp_path / "s")))
-    assert got == sql_rows(duck(folder), reference("pages_stream_decode"))
+    assert got == sql_rows(duck(folder), expected_sql("pages_stream_decode"))
 
 
 def test_ontime_stream_and_late_output(spark, small, tmp_path):
@@ -84,6 +84,6 @@ def test_ontime_stream_and_late_output(spark, small, tmp_path):
     src, root = str(tmp_path / "src"), str(tmp_path / "s")
     split_into_files(spark, audience, src, 3)
     got = rows_of(sq.run_ontime_audience_stream(stream_of(spark, src, tb.AUDIENCE), root))
-    assert got == sql_rows(duck(small), reference("ontime_audience_stream"))
+    assert got == sql_rows(duck(small), expected_sql("ontime_audience_stream"))
     late = spark.read.parquet(f"{root}/late")
     assert late.count() == sum(r[2] for r in got) + audience.where(F.col("due_date").isNull()).count()
