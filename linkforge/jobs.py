@@ -195,6 +195,10 @@ def campaign_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.campaign_overlap_pairs(snapshot_all_run_dates_rows(spark, data_dir), runs)
 
 
+def campaign_audience_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aud.campaign_audience_churn(_calendar(spark, data_dir), _audience(spark, data_dir))
+
+
 def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return aud.late_rows_audit(_calendar(spark, data_dir), _audience(spark, data_dir))
 

@@ -291,6 +291,45 @@ def late_rows_audit(calendar: DataFrame, audience: DataFrame, zone: str = DEFAUL
     )
 
 
+def campaign_audience_churn(calendar: DataFrame, audience: DataFrame) -> DataFrame:
+    """Per campaign and resolved due date: distinct accounts, and how many
+    entered or left since the previous resolved due date.
+
+    Membership is the distinct (due date, campaign, account) of valid,
+    non-null rows. The previous membership is re-keyed to its successor due
+    date through the calendar's small due-date sequence, then one full outer
+    join on (due date, campaign, account) flags entries and exits; the hot
+    campaign is spread by account across the join's partitions.
+    """
+    dues = resolved_due_dates(calendar).select("due_date").distinct()
+    seq = dues.withColumn("previous_due_date", F.lag("due_date").over(Window.orderBy("due_date")))
+    seq = broadcast_if_small(seq)
+    members = (
+        audience.join(broadcast_if_small(dues), "due_date", "left_semi")
+        .select("due_date", campaign_id_value("campaign_id_raw").alias("campaign_id"), "account_id")
+        .where(F.col("campaign_id").isNotNull() & F.col("account_id").isNotNull())
+        .distinct()
+    )
+    now = members.withColumn("is_now", F.lit(True))
+    successor = seq.where(F.col("previous_due_date").isNotNull()).select(
+        F.col("previous_due_date").alias("due_date"), F.col("due_date").alias("next_due_date")
+    )
+    before = members.join(successor, "due_date").select(
+        F.col("next_due_date").alias("due_date"), "campaign_id", "account_id", F.lit(True).alias("was")
+    )
+    flags = now.join(before, ["due_date", "campaign_id", "account_id"], "full_outer")
+    return (
+        flags.groupBy("due_date", "campaign_id")
+        .agg(
+            F.count_if(F.col("is_now").isNotNull()).cast("bigint").alias("accounts"),
+            F.count_if(F.col("is_now").isNotNull() & F.col("was").isNull()).cast("bigint").alias("entered"),
+            F.count_if(F.col("is_now").isNull()).cast("bigint").alias("left"),
+        )
+        .join(seq, "due_date")
+        .select("due_date", "campaign_id", "previous_due_date", "accounts", "entered", "left")
+    )
+
+
 # ---------------------------------------------------------------- quality audits
 
 
