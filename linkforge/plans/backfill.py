@@ -25,7 +25,7 @@ from linkforge.operators import audience as aud
 from linkforge.operators import calendar as cal
 from linkforge.operators import ledger as led
 from linkforge.operators.delivery import RecordedRunner, deliver_runs
-from linkforge.operators.sizing import broadcast_if_small
+from linkforge.operators.sizing import broadcast_if_small, spread
 from linkforge.plans import pipeline as pl
 from linkforge.plans.run import RunContext, utc_now
 from linkforge.sources import exports, ledger_store, metrics_store, results_store, snapshot
@@ -104,7 +104,7 @@ def backfill(
     # Exports and their reconciliation, per run and campaign.
     export_root = f"{ctx.root}/exports"
     (
-        snap.select("account_id", "run_id", "campaign_id").repartition("run_id", "campaign_id")
+        spread(snap.select("account_id", "run_id", "campaign_id"), ["run_id", "campaign_id"], ["account_id"])
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .options(**exports.LIST_OPTIONS).partitionBy("run_id", "campaign_id").csv(export_root)
     )

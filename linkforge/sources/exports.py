@@ -40,12 +40,14 @@ _REPORT_SCHEMA = T.StructType(
 def export_campaigns(cleaned: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> str:
     """Write one account list per campaign under ``path``.
 
-    Rows are hash-partitioned by campaign so each task writes whole file sets;
-    a large campaign rolls over to more files at ``max_records_per_file``.
+    Rows are range-partitioned by campaign and account: a small campaign's
+    list is one file, the large campaign is written by several tasks, and
+    files also roll over at ``max_records_per_file``.
     """
+    from linkforge.operators.sizing import spread
+
     (
-        cleaned.select("account_id", "campaign_id")
-        .repartition("campaign_id")
+        spread(cleaned.select("account_id", "campaign_id"), ["campaign_id"], ["account_id"])
         .write.mode("overwrite")
         .options(**LIST_OPTIONS)
         .option("maxRecordsPerFile", max_records_per_file)

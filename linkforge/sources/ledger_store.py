@@ -55,7 +55,9 @@ def describe(spark: SparkSession, name: str) -> DataFrame:
 def import_rows(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Append existing ledger rows (for instance a legacy extract) as they are,
     repeats included."""
-    rows.select(*LEDGER_COLUMNS).repartition("run_id").write.insertInto(name)
+    from linkforge.operators.sizing import spread
+
+    spread(rows.select(*LEDGER_COLUMNS), ["run_id"], ["account_id", "campaign_id"]).write.insertInto(name)
 
 
 def append_run(spark: SparkSession, name: str, rows: DataFrame, run_id: str) -> None:
@@ -99,7 +101,10 @@ def replace_runs(spark: SparkSession, name: str, rows: DataFrame, run_ids: list[
     odd |= set(run_ids) - written
     bulk = rows.where(ids & ~F.col("run_id").isin(sorted(odd))) if odd else rows.where(ids)
     view = f"ledger_rows_{uuid.uuid4().hex}"
-    bulk.select(*_DATA_COLUMNS, "run_id", "job_name").repartition("run_id").createOrReplaceTempView(view)
+    from linkforge.operators.sizing import spread
+
+    spread(bulk.select(*_DATA_COLUMNS, "run_id", "job_name"), ["run_id"], ["account_id", "campaign_id"]) \
+        .createOrReplaceTempView(view)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")

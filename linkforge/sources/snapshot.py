@@ -47,16 +47,19 @@ def write_snapshots(rows: DataFrame, root: str, tasks: int | None = None) -> Non
     """Write many run dates at once; each run date present in ``rows``
     replaces only its own partition (dynamic partition overwrite).
 
-    Rows are hash-partitioned by run date into a fixed number of write tasks
-    (the session's shuffle partitions by default), so every run date is
-    written by one task as one file and the writes run in parallel; a fixed
-    count also keeps adaptive execution from coalescing them into one task.
+    Rows are range-partitioned by run date and account into a fixed number of
+    write tasks (the session's shuffle partitions by default): most run dates
+    are one file, a date holding much of the audience is split over several
+    tasks, and a fixed count keeps adaptive execution from coalescing the
+    writes into one task.
     """
+    from linkforge.operators.sizing import spread
+
     spark = rows.sparkSession
     tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.select("run_date", "due_date", "account_id", "campaign_id")
-        .repartition(tasks, "run_date")
+        spread(rows.select("run_date", "due_date", "account_id", "campaign_id"), ["run_date"],
+               ["account_id", "campaign_id"], tasks=tasks)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
