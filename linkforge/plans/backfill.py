@@ -73,12 +73,41 @@ def backfill(
     base_instant: datetime,
     ctx: RunContext,
     handler=None,
+    chunk_days: int = 92,
 ) -> DataFrame:
     """One summary row per run date of the range, with the run id first.
 
     ``handler(campaign_id, accounts, run_id)`` delivers every run; by default
-    the recorded job-runner answers of the range's run ids are replayed.
+    the recorded job-runner answers of each chunk's run ids are replayed.
+    The range is processed in chunks of ``chunk_days`` dates, each in one
+    pass, so what a chunk keeps on the driver (its run list and, for the
+    recorded handler, its answers) stays bounded however long the range is.
     """
+    dates = run_dates(first, last)
+    if not dates:
+        return spark.createDataFrame([], "run_id string, " + pl.SUMMARY_SCHEMA)
+    out = []
+    for start in range(0, len(dates), max(1, int(chunk_days))):
+        chunk = dates[start:start + max(1, int(chunk_days))]
+        out.append(_backfill_chunk(
+            spark, calendar, audience, job_results, chunk[0], chunk[-1],
+            base_instant + timedelta(days=start), ctx, handler,
+        ))
+    return reduce(DataFrame.unionByName, out)
+
+
+def _backfill_chunk(
+    spark: SparkSession,
+    calendar: DataFrame,
+    audience: DataFrame,
+    job_results: DataFrame | None,
+    first: date,
+    last: date,
+    base_instant: datetime,
+    ctx: RunContext,
+    handler=None,
+) -> DataFrame:
+    """One pass over a chunk of consecutive run dates."""
     runs = _run_map(spark, calendar, first, last, base_instant, ctx.zone).cache()
     plan = runs.collect()
     run_ids = [r.run_id for r in plan]

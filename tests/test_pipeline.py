@@ -112,7 +112,8 @@ def test_backfill_and_resume(spark, tables, tmp_path):
     first = last - timedelta(days=2)
     base = tables["t"] - timedelta(days=2)
     ctx = context(tmp_path, first, base, tables["history"], spark)
-    out = backfill(spark, tables["calendar"], tables["audience"], tables["results"], first, last, base, ctx)
+    out = backfill(spark, tables["calendar"], tables["audience"], tables["results"], first, last, base, ctx,
+                   chunk_days=2)
     rows = {r.run_date: r for r in out.collect()}
     assert set(rows) == {first, first + timedelta(days=1), last}
     assert rows[last].run_id == tables["x"]
