@@ -7,11 +7,12 @@ through the ``TOKENIZER_DIR`` environment variable.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.llm import bpe, decontamination, simhash, token_files
+from linkforge.llm import bpe, decontamination, languages, simhash, token_files, web_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +47,24 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language and language spans of every document.
+
+    The model learns from two thirds of the labelled documents; the rest,
+    marked ``held_out``, measures it.
+    """
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = languages.train(docs.where(~held_out))
+    return languages.language_spans(docs, model).withColumn("held_out", held_out)
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back, one row for each record."""
+    pages = table(spark, data_dir, "pages").select(F.col("page_id").alias("record_id"), "url", F.col("html").cast("binary").alias("payload"))
+    archives = web_archive.write_archives(pages, date=datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return web_archive.read_archives(spark, archives, with_payload=False).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
