@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
@@ -163,13 +164,14 @@ def train(docs: DataFrame, docs_per_language: int = 3000, used_in: float = 0.001
     return LanguageModel(languages, np.log(sequences / sequences.sum(0)), scripts > used_in * np.maximum(scripts.sum(0), 1))
 
 
-def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score, spans`` for every row of ``docs(doc_id, text)``.
+def with_languages(docs: DataFrame, model: LanguageModel, column: str = "language") -> DataFrame:
+    """``docs`` with a struct ``column`` of ``lang_pred, score, spans``.
 
     ``spans`` lists first word, number of words and language along the text;
     words are runs of letters. ``lang_pred`` is the language of most words, ties
     going to the first in the alphabet, and ``score`` its share of the words. A
     text that is null or has no letters gets ``und``, score 0 and no spans.
+    ``column`` must be a new name; all rows and other columns are kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -177,24 +179,30 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
         labeller, languages = Labeller(shared.value), shared.value.languages
         for b in batches:
             for at in range(0, b.num_rows, 2000):
-                ids, texts = (c.to_pylist() for c in b.slice(at, 2000).columns)
+                part = b.slice(at, 2000)
                 rows = []
-                for doc_id, spans in zip(ids, labeller.spans(texts)):
+                for spans in labeller.spans(part.column("text").to_pylist()):
                     words = np.zeros(len(languages), np.int64)
                     for _, n, lang in spans:
                         words[lang] += n
                     top = int(words.argmax())
                     rows.append({
-                        "doc_id": doc_id, "lang_pred": languages[top] if spans else UNKNOWN,
+                        "lang_pred": languages[top] if spans else UNKNOWN,
                         "score": float(words[top] / words.sum()) if spans else 0.0,
                         "spans": [{"start": s, "words": n, "lang": languages[lang]} for s, n, lang in spans],
                     })
-                yield pa.RecordBatch.from_pylist(rows, LABELLED)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(rows, LABELLED)], [*part.schema.names, column])
+
+    found = "struct<lang_pred: string, score: double, spans: array<struct<start: int, words: int, lang: string>>>"
+    return docs.mapInArrow(work, T.StructType([*docs.schema.fields, T.StructField(column, T.DataType.fromDDL(found))]))
 
-    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, lang_pred string, score double, spans array<struct<start: int, words: int, lang: string>>")
+
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, lang_pred, score, spans`` of every document, see :func:`with_languages`."""
+    return with_languages(docs.select("doc_id", "text"), model).select("doc_id", "language.*")
 
 
-LABELLED = pa.schema([
-    ("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()),
+LABELLED = pa.struct([
+    ("lang_pred", pa.string()), ("score", pa.float64()),
     ("spans", pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32()), ("lang", pa.string())]))),
 ])

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.llm import bpe, decontamination, languages, simhash, token_files, web_archive
+from linkforge.llm import bpe, decontamination, languages, lines, simhash, token_files, web_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_archive.read_archives(spark, archives, with_payload=False).select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every document with the first line of its class."""
+    return lines.duplicate_lines(table(spark, data_dir, "documents"))
