@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.llm import bpe, decontamination, languages, lines, simhash, token_files, web_archive
+from linkforge.llm import bpe, decontamination, languages, lines, personal_data, quality, simhash, token_files, vectors, web_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,29 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every document with the first line of its class."""
     return lines.duplicate_lines(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth row of ``embeddings``."""
+    return vectors.nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts, and digests and places of the spans."""
+    found = personal_data.personal_data(table(spark, data_dir, "documents"))
+    counts = [personal_data.count_of("base", i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.spans_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.spans_text(F.array_sort(F.concat("base", "added"))).alias("spans"), F.size("added").cast("long").alias("n_by_context"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality and toxicity of every document.
+
+    Two thirds of the hand labels take part; the rest, marked ``held_out``,
+    measures the scores.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    return quality.document_quality(table(spark, data_dir, "documents"), labels).withColumn("held_out", held_out)
