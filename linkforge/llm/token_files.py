@@ -18,6 +18,7 @@ All numbers are little-endian. Any block can be decoded from its checkpoint.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
@@ -180,20 +181,25 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each whole text."""
         split = [WORD_START.split(t) if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = list({w for words in split for w in words if w not in self.known})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
+            self.known, self.known_before = {}, self.known
+        unseen = {w for words in split for w in words if w not in self.known}
+        again = unseen & self.known_before.keys()
+        self.known.update((w, self.known_before[w]) for w in again)
+        new = list(unseen - again)
+        for at in range(0, len(new), 2000):
+            part = new[at : at + 2000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
@@ -222,8 +228,8 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None) -> DataF
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pack = WordEncoder(definition.value), zstandard.ZstdCompressor(level=1).compress
         for b in batches:
-            for at in range(0, b.num_rows, 500):
-                rows = b.slice(at, 500)
+            for at in range(0, b.num_rows, 200):
+                rows = b.slice(at, 200)
                 ids = [pack(_planes(i + end)) for i in encoder.encode(rows.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
