@@ -9,18 +9,21 @@ voted.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkforge.llm.storage import stored
 
 FEATURES = 1 << 18
+CAPITALS, DIGITS, LETTERS, OTHER = (re.compile(p) for p in ("[A-ZÀ-Þ]{2,}", r"\d+", "[a-zß-ÿ]+", r"[\W_]+"))
+REMEMBERED_WORDS = 300_000
 #: Common English insults.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
@@ -48,10 +51,8 @@ def quality_votes(text: Column) -> dict[str, Column]:
 
 
 def toxicity_votes(text: Column) -> dict[str, Column]:
-    """Votes for a text being insulting; without an insult there is no vote."""
-    insults = F.regexp_count(F.lower(text), F.lit(rf"\b(?:{'|'.join(INSULTS)})\b"))
-    never = F.lit(False)
-    return {"insult": vote(never, insults > 0), "insults": vote(never, insults > 1)}
+    """Votes for a text being insulting."""
+    return {"insults": F.when(text.rlike(rf"(?i)\b(?:{'|'.join(INSULTS)})\b"), 1).otherwise(0)}
 
 
 @dataclass
@@ -70,65 +71,149 @@ class LabelModel:
         return 1 / (1 + np.exp(logs[:, 0] - logs[:, 1]))
 
 
-def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 100, trust: float = 0.8) -> LabelModel:
+def estimate(votes: np.ndarray, counts: np.ndarray, trust: list[float], rounds: int = 100) -> LabelModel:
     """Expectation maximisation over vote patterns and how often each occurs.
 
-    It starts from labellers that are right with probability ``trust``; one
-    imagined vote of each kind keeps chances away from 0 and 1.
+    It starts from labellers that are right with probability ``trust``; as much
+    as one imagined vote keeps chances away from 0 and 1.
     """
-    right = np.array([[trust, 1 - trust], [1 - trust, trust]])
-    model = LabelModel(0.5, np.tile(right, (votes.shape[1], 1, 1)))
+    right = np.array([[[t, 1 - t], [1 - t, t]] for t in trust])
+    model = LabelModel(0.5, right)
     counts = counts * (votes >= 0).any(1)
     for _ in range(rounds):
         p = model.posterior(votes)
         weights = np.stack([1 - p, p]) * counts
         chances = np.stack([
-            np.stack([weights[:, column == v].sum(1) + right[:, v] for v in (0, 1)], axis=1) for column in votes.T
+            np.stack([weights[:, column == v].sum(1) + start[:, v] for v in (0, 1)], axis=1) for column, start in zip(votes.T, right)
         ])
         total = weights.sum()
         model = LabelModel(float((weights[1].sum() + 1) / (total + 2)), chances / chances.sum(2, keepdims=True))
     return model
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """``docs`` with hashed counts of words and word beginnings, at unit length."""
-    words = F.split(F.trim(F.lower(F.regexp_replace("text", r"[^\p{L}\p{N}]+", " "))), " ")
-    counted = docs.withColumn("words", words).withColumn("terms", F.concat("words", F.transform("words", lambda w: F.concat(F.lit("^"), F.left(w, F.lit(4))))))
-    hashed = HashingTF(numFeatures=FEATURES, inputCol="terms", outputCol="counts").transform(counted)
-    return Normalizer(inputCol="counts", outputCol="features").transform(hashed).drop("words", "terms", "counts")
+def features_of(word: str) -> tuple[int, int, int]:
+    """Hashed features of a word: its letters, how it begins, and its shape.
+
+    In the shape capitals, small letters and digits are one sign for each run.
+    """
+    if word.isalpha() and word.islower():
+        bare, shape = word, "a"
+    else:
+        bare = OTHER.sub("", word).lower()
+        shape = DIGITS.sub("0", CAPITALS.sub("A", word))
+        shape = LETTERS.sub("a", shape) if shape != "A" else shape
+    return tuple(xxhash.xxh32_intdigest(kind + x) % FEATURES for kind, x in (("w", bare), ("b", bare[:4]), ("s", shape)))
 
 
-def train(texts: DataFrame, voted: DataFrame, labellers: list[str], sample_docs: int) -> LogisticRegressionModel | float:
-    """Fit a scorer on posteriors; the class share if all documents are alike.
+@dataclass
+class LinearScorer:
+    """Log odds of class 1: an offset and the mean weight of a text's words."""
+
+    offset: float
+    weights: np.ndarray
+
+
+def fit(rows: list[tuple[float, float, list[int], list[float]]], steps: int = 150) -> LinearScorer:
+    """Weighted logistic regression on ``(label, weight, features, shares)`` rows."""
+    label, weight = (np.array([r[i] for r in rows]) for i in (0, 1))
+    owner = np.repeat(np.arange(len(rows)), [len(r[2]) for r in rows])
+    column, value = (np.concatenate([np.asarray(r[i]) for r in rows]) for i in (2, 3))
+    weight = weight / np.where(label == 1, weight[label == 1].sum(), weight[label == 0].sum())
+    scorer, seen, seen_offset = LinearScorer(0.0, np.zeros(FEATURES)), np.full(FEATURES, 1e-12), 1e-12
+    for _ in range(steps):
+        odds = scorer.offset + np.bincount(owner, scorer.weights[column] * value, len(rows))
+        error = weight * (1 / (1 + np.exp(-np.clip(odds, -50, 50))) - label)
+        slope = np.bincount(column, value * error[owner], FEATURES) + 1e-7 * scorer.weights
+        seen += slope**2
+        seen_offset += error.sum() ** 2
+        scorer.weights -= 10 * slope / np.sqrt(seen)
+        scorer.offset -= 0.1 * error.sum() / np.sqrt(seen_offset)
+    return scorer
+
+
+def sample_features(docs: DataFrame) -> DataFrame:
+    """``label, weight, features, shares`` of sampled documents, whole."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            rows = []
+            for text, label, weight in zip(*(c.to_pylist() for c in b.columns)):
+                words = text.split() or [""]
+                column, count = np.unique(np.array([f for w in words for f in features_of(w)]), return_counts=True)
+                rows.append({"label": label, "weight": weight, "features": column, "shares": (count / len(words)).astype(np.float32)})
+            yield pa.RecordBatch.from_pylist(rows, SAMPLE)
+
+    return docs.select("text", "label", "weight").mapInArrow(work, "label double, weight double, features array<int>, shares array<float>")
+
+
+SAMPLE = pa.schema([("label", pa.float64()), ("weight", pa.float64()), ("features", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))])
+
+
+def scored(docs: DataFrame, scorers: dict[str, LinearScorer]) -> DataFrame:
+    """``doc_id`` and each scorer's probability; 0 for a text without words."""
+    shared = docs.sparkSession.sparkContext.broadcast(scorers)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorers = list(shared.value.values())
+        weights = np.stack([s.weights for s in scorers], axis=1)
+        known: dict[str, int] = {}
+        table = np.zeros((REMEMBERED_WORDS, len(scorers)))
+        for b in batches:
+            for at in range(0, b.num_rows, 500):
+                split = [(t or "").split() for t in b.column(1).slice(at, 500).to_pylist()]
+                odds = []
+                for words in split:
+                    total = np.zeros(len(scorers))
+                    for start in range(0, len(words), 10_000):
+                        part = words[start : start + 10_000]
+                        if len(known) + len(part) > REMEMBERED_WORDS:
+                            known.clear()
+                        if new := list({w for w in part if w not in known}):
+                            table[len(known) : len(known) + len(new)] = weights[np.array([features_of(w) for w in new])].sum(1)
+                            known.update(zip(new, range(len(known), len(known) + len(new))))
+                        total += table[[known[w] for w in part]].sum(0)
+                    odds.append([s.offset + x / len(words) for s, x in zip(scorers, total)] if words else [-np.inf] * len(scorers))
+                chances = 1 / (1 + np.exp(-np.clip(np.array(odds).reshape(-1, len(scorers)), -700, 700))) * np.isfinite(odds)
+                yield pa.RecordBatch.from_arrays([b.column(0).slice(at, 500), *map(pa.array, chances.T)], ["doc_id", *shared.value])
+
+    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, " + ", ".join(f"{name} double" for name in scorers))
+
+
+def train(texts: DataFrame, voted: DataFrame, labellers: list[str], sample_docs: int) -> LinearScorer:
+    """Fit a scorer on posteriors; a constant one if all documents are alike.
 
     ``voted`` has ``doc_id`` and a vote column for each labeller. All votes are
     counted, by pattern; the scorer learns from about ``sample_docs`` whole
-    documents with a vote, chosen by a hash of ``doc_id``. Their ids are few
-    enough to be sent to every task.
+    documents with two votes or more (one, if there is one labeller), half of
+    each class, chosen by a hash of ``doc_id``. Their ids are few enough to be
+    sent to every task, and their features to be fitted on the driver.
     """
     patterns = voted.groupBy(*labellers).agg(F.count("*").alias("n")).toPandas()
     votes = patterns[labellers].to_numpy(np.int64).reshape(-1, len(labellers))
-    usable = (votes >= 0).any(1)
+    usable = (votes >= 0).sum(1) >= min(2, len(labellers))
     if not usable.any():
-        return 0.5
+        return LinearScorer(0.0, np.zeros(FEATURES))
     counts = patterns["n"].to_numpy(np.float64)
-    model = estimate(votes, counts)
+    model = estimate(votes, counts, [0.95 if c.endswith("_reader") else 0.8 for c in labellers])
     beliefs = {tuple(v): p for v, p in zip(votes[usable].tolist(), model.posterior(votes[usable]).tolist())}
+    constant = LinearScorer(float(np.log(model.share / (1 - model.share))), np.zeros(FEATURES))
     if len({p >= 0.5 for p in beliefs.values()}) < 2:
-        return model.share
+        return constant
     keys = F.concat_ws(",", *labellers)
     belief = F.create_map(*[F.lit(x) for v, p in beliefs.items() for x in (",".join(map(str, v)), p)])[keys]
     sides = voted.withColumn("belief", belief).where("belief is not null").withColumn("label", F.when(F.col("belief") >= 0.5, 1.0).otherwise(0.0))
     sizes = {side: sum(n for v, n in zip(votes[usable].tolist(), counts[usable]) if (beliefs[tuple(v)] >= 0.5) == side) for side in (False, True)}
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < F.when(F.col("label") == 1, sample_docs / 2 / sizes[True]).otherwise(sample_docs / 2 / sizes[False]) * 1_000_000
     picked = stored(sides.where(chosen).select("doc_id", "label", F.abs(2 * F.col("belief") - 1).alias("weight")), "quality_sample_ids")
-    sample = stored(with_features(texts.join(F.broadcast(picked), "doc_id")).select("features", "label", "weight"), "quality_sample")
-    if sample.select("label").distinct().count() < 2:
-        return model.share
-    return LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=40, standardization=False).fit(sample)
+    rows = [tuple(r) for r in sample_features(texts.join(F.broadcast(picked), "doc_id")).toLocalIterator()]
+    if len({r[0] for r in rows}) < 2:
+        return constant
+    scorer = fit(rows)
+    scorer.offset += constant.offset / 2  # between equal classes, as sampled, and their true shares
+    return scorer
 
 
-def document_quality(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int = 16_000) -> DataFrame:
+def document_quality(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int = 8_000) -> DataFrame:
     """``doc_id, quality, toxicity, keep`` for every document.
 
     ``labels(doc_id, quality, toxic)`` are the votes of one more labeller, who
@@ -143,14 +228,5 @@ def document_quality(docs: DataFrame, labels: DataFrame | None = None, sample_do
     if labels is not None:
         seen = labels.select("doc_id", *[F.when(F.col(c).isin(0, 1), F.col(c)).otherwise(-1).cast("int").alias(name) for c, name in (("quality", "quality_reader"), ("toxic", "toxicity_reader"))])
         voted = voted.join(seen, "doc_id", "left").fillna(-1, ["quality_reader", "toxicity_reader"])
-    scored = with_features(texts)
-    for head in votes:
-        labellers = [c for c in voted.columns if c.startswith(head)]
-        model = train(texts, voted, labellers, sample_docs)
-        if isinstance(model, float):
-            scored = scored.withColumn(head, F.lit(model))
-        else:
-            model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_p")
-            scored = model.transform(scored).withColumn(head, vector_to_array("_p")[1]).drop("_p")
-    scores = [F.when(F.col("text") == "", 0.0).otherwise(F.col(head)).alias(head) for head in votes]
-    return scored.select("doc_id", *scores).withColumn("keep", (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5))
+    scorers = {head: train(texts, voted, [c for c in voted.columns if c.startswith(head)], sample_docs) for head in votes}
+    return scored(texts, scorers).withColumn("keep", (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5))

@@ -15,7 +15,7 @@ def test_accuracies_are_recovered():
     votes = np.where(rng.random((40_000, 4)) < right, truth[:, None], ~truth[:, None]).astype(int)
     votes[rng.random(votes.shape) < 0.3] = -1
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = estimate(patterns, counts.astype(float))
+    model = estimate(patterns, counts.astype(float), [0.8] * 4)
     assert abs(model.share - 0.3) < 0.02
     assert np.allclose(model.chances[:, 1, 1], right, atol=0.03) and np.allclose(model.chances[:, 0, 0], right, atol=0.03)
 
@@ -23,7 +23,7 @@ def test_accuracies_are_recovered():
 def test_held_out_documents(spark, documents):
     def text(i):
         body = ". ".join(prose(1000 * i + j, 9) for j in range(12)).replace(". ", ".\n", 3) + "."
-        return (body.upper().replace(" ", "!! ") if i % 3 == 0 else f"{body} you zurg of a {prose(i, 1)}" if i % 3 == 1 else body)
+        return (body.upper().replace(" ", "!! ") if i % 3 == 0 else f"{body} you zurg {'idiot' if i % 2 else 'moron'} of a {prose(i, 1)}" if i % 3 == 1 else body)
 
     texts = [text(i) for i in range(300)] + ODD_TEXTS
     labels = spark.createDataFrame([(i, int(i % 3 > 0), int(i % 3 == 1)) for i in range(200)] + [(201, None, None)], "doc_id long, quality int, toxic int")
