@@ -1,39 +1 @@
 """Column expressions shared by all operators (JVM-side, codegen friendly)."""
-
-from linkforge.functions.text import (
-    WHITESPACE_CLASS,
-    campaign_id_value,
-    is_valid_campaign_id,
-    normalize_status,
-    strip_ws,
-    ymd_date,
-    ymd_date_strict,
-)
-from linkforge.functions.stamps import (
-    elapsed_hms,
-    hms_seconds,
-    local_date,
-    local_fields,
-    local_time_text,
-    local_wall_clock,
-    run_id_text,
-    whole_second,
-)
-
-__all__ = [
-    "WHITESPACE_CLASS",
-    "campaign_id_value",
-    "is_valid_campaign_id",
-    "normalize_status",
-    "strip_ws",
-    "ymd_date",
-    "ymd_date_strict",
-    "elapsed_hms",
-    "hms_seconds",
-    "local_date",
-    "local_fields",
-    "local_time_text",
-    "local_wall_clock",
-    "run_id_text",
-    "whole_second",
-]

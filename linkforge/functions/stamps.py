@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ZONE = "America/Sao_Paulo"
 
-_HMS = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$"
+_HMS = r"\A([0-9]+):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,7 +22,9 @@ def _col(c: Column | str) -> Column:
 
 def local_wall_clock(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """The instant's wall-clock time in ``zone`` as TIMESTAMP_NTZ."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts))
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_fields(ts: Column | str, zone: str = DEFAULT_ZONE) -> dict[str, Column]:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 # U+205F, U+3000, U+1680).
 WHITESPACE_CLASS = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
 
-_EDGE_WS = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_PLAIN_DIGITS = r"^[0-9]{1,18}$"
-_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_EDGE_WS = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
+_PLAIN_DIGITS = r"\A[0-9]{1,18}\z"
+_YMD = r"\A([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 # Status text a delivery counts as a success, after normalization.
 SUCCEEDED = "SUCCEEDED"

@@ -13,7 +13,9 @@ on whatever data folder it is given:
 from __future__ import annotations
 
 import uuid
-from datetime import date, datetime, timedelta
+from contextlib import suppress
+from dataclasses import replace
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +82,8 @@ def _run(spark, data_dir, run_id, run_date, instant, zone=DEFAULT_ZONE):
     if run_date is None:
         run_date = run_date_of(run_id)
     elif isinstance(run_date, str):
-        run_date = cal.parse_run_date_param(run_date, date.today())
+        with suppress(ValueError):  # the job itself reports an invalid date
+            run_date = cal.parse_run_date_param(run_date, date.today())
     return run_id, run_date, instant
 
 
@@ -402,12 +405,13 @@ def source_query(spark: SparkSession, data_dir: str, due_date_text: str | None =
 
 
 def _context(spark, data_dir, purpose, run_id=None, run_date=None, instant=None,
-             job_name="AUDIENCE", seed_ledger=True) -> tuple[RunContext, date]:
-    """A run context under a fresh folder, with its own ledger table that
-    starts as the stored ledger history."""
+             job_name="AUDIENCE", ledger=None, seed_ledger=True) -> tuple[RunContext, date]:
+    """A run context under a fresh folder. Without an existing ``ledger``
+    (``namespace.table``) it gets one that starts as the stored history."""
     run_id, run_date, instant = _run(spark, data_dir, run_id, run_date, instant)
     root = fresh_dir(spark, purpose)
-    ledger = f"audit.ledger_{uuid.uuid4().hex[:12]}"
+    seed_ledger = seed_ledger and ledger is None
+    ledger = ledger or f"audit.ledger_{uuid.uuid4().hex[:12]}"
     ctx = RunContext(run_date=run_date, instant=instant, root=root, job_name=job_name,
                      ledger=ledger, run_id_override=run_id)
     if seed_ledger:
@@ -420,7 +424,7 @@ def _deliver(spark, data_dir, ctx: RunContext, cleaned: DataFrame) -> DataFrame:
     handler = dlv.RecordedRunner(_results(spark, data_dir), ctx.run_id)
     return rs.deliver_once(
         spark, ctx.results_root, ctx.run_id,
-        lambda: dlv.deliver(cleaned, handler, ctx.run_id, ctx.max_attempts, ctx.parallelism),
+        cleaned, lambda todo: dlv.deliver(todo, handler, ctx.run_id, ctx.max_attempts, ctx.parallelism),
     )
 
 
@@ -431,13 +435,11 @@ def _snapshot(spark, data_dir, ctx: RunContext, run_date: date) -> DataFrame:
 
 
 def snapshot_write(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
-    """Write the run date's snapshot (twice: the second replaces the first)
-    and return it read back."""
+    """Write the run date's snapshot and return it read back."""
     run_date = _run_date(spark, data_dir, run_date)
     root = fresh_dir(spark, "snapshot_write")
     cleaned = aud.cleaned_audience(_calendar(spark, data_dir), _audience(spark, data_dir), run_date)
     sn.write_snapshot(cleaned, root, run_date)
-    sn.write_snapshot(cleaned, root, run_date)
     return sn.read_snapshot(spark, root, run_date)
 
 
@@ -567,11 +569,16 @@ def ledger_append(spark: SparkSession, data_dir: str, run_id: str | None = None,
 
 
 def link_campaigns(spark: SparkSession, data_dir: str, run_id: str | None = None, run_date=None,
-                   instant: datetime | None = None, job_name: str = "AUDIENCE") -> DataFrame:
-    """The whole job for one run, delivering through the recorded answers of
-    the job-runner history; returns the run summary."""
-    ctx, run_date = _context(spark, data_dir, "link", run_id, run_date, instant, job_name)
-    handler = dlv.RecordedRunner(_results(spark, data_dir), ctx.run_id)
+                   instant: datetime | None = None, job_name: str = "AUDIENCE",
+                   handler=None, ledger: str | None = None) -> DataFrame:
+    """The whole job for one run; returns the run summary.
+
+    It delivers through ``handler``, by default the recorded answers of the
+    job-runner history, and writes to the table ``ledger``, by default a new
+    one that starts as the stored history. An invalid ``run_date`` text gives a
+    FAILURE summary."""
+    ctx, run_date = _context(spark, data_dir, "link", run_id, run_date, instant, job_name, ledger)
+    handler = handler or dlv.RecordedRunner(_results(spark, data_dir), ctx.run_id)
     return pl.link_campaigns(spark, _calendar(spark, data_dir), _audience(spark, data_dir), run_date, handler, ctx)
 
 
@@ -580,21 +587,24 @@ def run_summary(spark: SparkSession, data_dir: str, run_id: str | None = None, r
 
 
 def replay_run(spark: SparkSession, data_dir: str, run_id: str | None = None, run_date=None,
-               instant: datetime | None = None, job_name: str = "AUDIENCE") -> DataFrame:
-    """Build the snapshot, then replay delivery and the ledger from it alone;
-    returns the ledger rows of the run id."""
+               instant: datetime | None = None, job_name: str = "AUDIENCE",
+               snapshot_root: str | None = None) -> DataFrame:
+    """Replay delivery and the ledger from a saved snapshot alone.
+
+    Returns the ledger rows of the run id, none if the snapshot is missing or
+    empty. Without ``snapshot_root`` the snapshot is built first."""
     ctx, run_date = _context(spark, data_dir, "replay", run_id, run_date, instant, job_name)
-    sn.write_snapshot(
-        aud.cleaned_audience(_calendar(spark, data_dir), _audience(spark, data_dir), run_date),
-        ctx.snapshot_root, run_date,
-    )
+    if snapshot_root:
+        ctx = replace(ctx, snapshot_location=snapshot_root)
+    else:
+        _snapshot(spark, data_dir, ctx, run_date)
     handler = dlv.RecordedRunner(_results(spark, data_dir), ctx.run_id)
-    pl.replay_run(spark, None, run_date, handler, ctx)
-    return ls.read(spark, ctx.ledger).where(F.col("run_id") == F.lit(ctx.run_id))
+    code = pl.replay_run(spark, None, run_date, handler, ctx).first()["code"]
+    return ls.read(spark, ctx.ledger).where(F.lit(code != 2)).where(F.col("run_id") == F.lit(ctx.run_id))
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, run_id: str | None = None, job_name: str = "AUDIENCE") -> DataFrame:
-    """Rerun (twice) a run found in the ledger history under its own run id;
+    """Rerun a run found in the ledger history under its own run id;
     returns the whole ledger afterwards."""
     history = _ledger_history(spark, data_dir)
     if run_id is None:
@@ -604,7 +614,6 @@ def resume_after_stop(spark: SparkSession, data_dir: str, run_id: str | None = N
     calendar, audience = _calendar(spark, data_dir), _audience(spark, data_dir)
     handler = dlv.RecordedRunner(_results(spark, data_dir), ctx.run_id)
     pl.link_campaigns(spark, calendar, audience, run_date, handler, ctx)
-    pl.link_campaigns(spark, calendar, audience, run_date, handler, ctx)
     return ls.read(spark, ctx.ledger)
 
 
@@ -620,7 +629,9 @@ def run_metrics_append(spark: SparkSession, data_dir: str, started: datetime | N
         results = _results(spark, data_dir)
         x = default_run_id(results)
         started = started or instant_for_run_id(x)
-        ended = ended or results.where(F.col("run_id") == F.lit(x)).agg(F.max("finished_at")).first()[0]
+        ended = ended or results.where(F.col("run_id") == F.lit(x)).agg(F.unix_micros(F.max("finished_at"))).first()[0]
+    if isinstance(ended, int):
+        ended = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=ended)
     record = ms.metrics_record(
         spark, "linkforge", "AUDIENCE", status, started, ended, "linkforge",
         f"logs/AUDIENCE/{run_id_for(started)}.log",

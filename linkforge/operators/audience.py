@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from linkforge.functions.stamps import DEFAULT_ZONE, instant_literal
 from linkforge.functions.text import WHITESPACE_CLASS, campaign_id_value, strip_ws
 from linkforge.operators.calendar import resolve_due_date, resolved_due_dates
-from linkforge.operators.sizing import broadcast_if_small
 
 SNAPSHOT_COLUMNS = ["run_date", "due_date", "account_id", "campaign_id"]
 PAIR = ["account_id", "campaign_id_raw"]
@@ -172,7 +171,7 @@ def due_date_pairs(audience: DataFrame, due_dates: DataFrame) -> DataFrame:
     Deduplication runs once per due date, before fanning out to the run dates
     that share it.
     """
-    due = broadcast_if_small(due_dates.select("due_date").distinct())
+    due = due_dates.select("due_date").distinct()
     return audience.join(due, "due_date", "left_semi").select("due_date", *PAIR).distinct()
 
 
@@ -180,7 +179,7 @@ def snapshot_all_run_dates(calendar: DataFrame, audience: DataFrame) -> DataFram
     """The cleaned audience of every calendar run date in one pass."""
     runs = resolved_due_dates(calendar)
     cleaned = clean_pairs(due_date_pairs(audience, runs))
-    return cleaned.join(broadcast_if_small(runs), "due_date").select(*SNAPSHOT_COLUMNS)
+    return cleaned.join(runs, "due_date").select(*SNAPSHOT_COLUMNS)
 
 
 def campaign_sizes_all_run_dates(calendar: DataFrame, audience: DataFrame) -> DataFrame:
@@ -195,7 +194,7 @@ def campaign_sizes_all_run_dates(calendar: DataFrame, audience: DataFrame) -> Da
         .groupBy("due_date", "campaign_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    return sizes.join(broadcast_if_small(runs), "due_date").select(
+    return sizes.join(runs, "due_date").select(
         "run_date", "campaign_id", "due_date", "n_rows"
     )
 
@@ -232,7 +231,7 @@ def campaign_overlap_pairs(snapshot_all: DataFrame, runs: DataFrame | None = Non
     if runs is None:
         runs = snapshot_all.select("run_date", "due_date").distinct()
     else:
-        runs = broadcast_if_small(runs.select("run_date", "due_date"))
+        runs = runs.select("run_date", "due_date")
     sets = (
         per_due.distinct()
         .groupBy("due_date", "account_id")
@@ -276,7 +275,7 @@ def late_rows_audit(calendar: DataFrame, audience: DataFrame, zone: str = DEFAUL
             F.lit(0), F.lit(0), F.lit(0), F.lit(zone),
         ),
     )
-    rows = audience.select("due_date", *PAIR, "loaded_at").join(broadcast_if_small(runs), "due_date")
+    rows = audience.select("due_date", *PAIR, "loaded_at").join(runs, "due_date")
     per_pair = rows.groupBy("run_date", "due_date", "cutoff", *PAIR).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("loaded_at") >= F.col("cutoff")).alias("late"),
@@ -303,9 +302,9 @@ def campaign_audience_churn(calendar: DataFrame, audience: DataFrame) -> DataFra
     """
     dues = resolved_due_dates(calendar).select("due_date").distinct()
     seq = dues.withColumn("previous_due_date", F.lag("due_date").over(Window.orderBy("due_date")))
-    seq = broadcast_if_small(seq)
+    seq = seq
     members = (
-        audience.join(broadcast_if_small(dues), "due_date", "left_semi")
+        audience.join(dues, "due_date", "left_semi")
         .select("due_date", campaign_id_value("campaign_id_raw").alias("campaign_id"), "account_id")
         .where(F.col("campaign_id").isNotNull() & F.col("account_id").isNotNull())
         .distinct()

@@ -64,7 +64,7 @@ def deliver_one(handler: Handler, campaign_id: int, accounts: pd.Series, run_id:
 
 def deliver(
     cleaned: DataFrame,
-    handler: Handler,
+    handler: Handler | RecordedRunner,
     run_id: str,
     max_attempts: int = 3,
     parallelism: int = 5,
@@ -78,80 +78,73 @@ def deliver(
     :func:`linkforge.sources.results_store.deliver_once`) before reuse, or every
     action calls the handler again.
     """
-    attempts = int(max_attempts)
-
-    def run_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        cid = int(key[0])
-        status, log = deliver_one(handler, cid, pdf["account_id"], run_id, attempts)
-        return pd.DataFrame({"campaign_id": [cid], "status": [status], "log": [log]})
-
-    lists = cleaned.select("campaign_id", "account_id").where(F.col("campaign_id").isNotNull())
-    return (
-        lists.repartition(max(1, int(parallelism)), "campaign_id")
-        .groupBy("campaign_id")
-        .applyInPandas(run_group, RESULT_SCHEMA)
-    )
+    rows = cleaned.withColumn("run_id", F.lit(run_id))
+    return deliver_runs(rows, handler, max_attempts, parallelism).drop("run_id")
 
 
 class RecordedRunner:
-    """A handler that replays what the job runner reported.
+    """Stands for a handler that replays what the job runner reported.
 
-    Its k-th call for campaign c of run X returns the status and log of the
+    Its k-th answer for campaign c of run X is the status and log of the
     recorded rows of ``(X, c, attempt k)`` when they agree (normalized status
-    and log), and raises when there is no such row or the rows disagree. It
-    lets runs be re-simulated from history, and gives tests a deterministic
-    runner. The recorded answers of the given run ids travel with the handler.
+    and log); without such a row, or when the rows disagree, it raises. The
+    recorded rows stay in a DataFrame and meet the account lists in the tasks.
     """
 
-    # A run reports at most a few attempts per campaign.
-    MAX_ROWS = 1_000_000
+    def __init__(self, job_results: DataFrame, run_ids: str | list[str] | None = None):
+        ids = [run_ids] if isinstance(run_ids, str) else run_ids
+        rows = job_results if ids is None else job_results.where(F.col("run_id").isin(ids))
+        self.answers = rows.select("run_id", "campaign_id", "attempt", normalize_status("status").alias("status"), "log").distinct()
 
-    def __init__(self, job_results: DataFrame, run_ids: str | list[str]):
-        ids = [run_ids] if isinstance(run_ids, str) else list(run_ids)
-        rows = job_results.where(F.col("run_id").isin(ids)).select(
-            "run_id", "campaign_id", "attempt", normalize_status("status").alias("status"), "log"
-        )
-        if rows.limit(self.MAX_ROWS + 1).count() > self.MAX_ROWS:
-            raise ValueError(f"more than {self.MAX_ROWS} recorded attempts for {len(ids)} runs")
-        answers: dict[tuple[str, int, int], set] = {}
-        for r in rows.toLocalIterator():
-            key = (r["run_id"], int(r["campaign_id"]), int(r["attempt"]))
-            answers.setdefault(key, set()).add((r["status"], r["log"]))
-        self.answers = answers
-        self.calls: dict[tuple[str, int], int] = {}
-
-    def __call__(self, campaign_id, accounts, run_id):
-        key = (run_id, int(campaign_id))
-        k = self.calls.get(key, 0) + 1
-        self.calls[key] = k
-        found = self.answers.get((run_id, int(campaign_id), k))
-        if not found or len(found) != 1:
-            raise RuntimeError(f"no single recorded answer for run {run_id} campaign {campaign_id} attempt {k}")
-        return next(iter(found))
+
+def recorded_handler(answers: pd.DataFrame) -> Handler:
+    """A handler for one campaign of one run that gives its recorded answers in turn."""
+    calls = iter(range(1, sys.maxsize))
+
+    def answer(campaign_id, accounts, run_id):
+        attempt = next(calls)
+        found = answers[answers["attempt"] == attempt]
+        if len(found) != 1:
+            raise RuntimeError(f"no single recorded answer for run {run_id} campaign {campaign_id} attempt {attempt}")
+        return found["status"].iloc[0], found["log"].iloc[0]
+
+    return answer
 
 
 def deliver_runs(
     rows: DataFrame,
-    handler: Handler,
+    handler: Handler | RecordedRunner,
     max_attempts: int = 3,
-    parallelism: int = 5,
+    parallelism: int | None = 5,
 ) -> DataFrame:
     """``deliver`` for many runs at once: ``rows`` carries ``run_id``, and each
     (run, campaign) list is passed whole to one handler call per attempt.
+    ``parallelism`` is the number of concurrent deliveries; without it, and for
+    recorded answers, Spark chooses the number of tasks.
     Returns ``run_id, campaign_id, status, log``."""
     attempts = int(max_attempts)
+    key = ["run_id", "campaign_id"]
+    schema = "run_id string, " + RESULT_SCHEMA
 
-    def run_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        run_id, cid = str(key[0]), int(key[1])
-        status, log = deliver_one(handler, cid, pdf["account_id"], run_id, attempts)
+    def result(group: tuple, accounts: pd.DataFrame, call: Handler) -> pd.DataFrame:
+        run_id, cid = str(group[0]), int(group[1])
+        status, log = deliver_one(call, cid, accounts["account_id"], run_id, attempts)
         return pd.DataFrame({"run_id": [run_id], "campaign_id": [cid], "status": [status], "log": [log]})
 
-    lists = rows.select("run_id", "campaign_id", "account_id").where(F.col("campaign_id").isNotNull())
-    return (
-        lists.repartition(max(1, int(parallelism)), "run_id", "campaign_id")
-        .groupBy("run_id", "campaign_id")
-        .applyInPandas(run_group, "run_id string, " + RESULT_SCHEMA)
-    )
+    lists = rows.select(*key, "account_id").where(F.col("campaign_id").isNotNull())
+    if isinstance(handler, RecordedRunner):
+
+        def replay(group: tuple, accounts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            return result(group, accounts, recorded_handler(answers))
+
+        answers = handler.answers.join(lists.select(*key).distinct(), key, "left_semi")
+        return lists.groupBy(*key).cogroup(answers.groupBy(*key)).applyInPandas(replay, schema)
+
+    def run_group(group: tuple, accounts: pd.DataFrame) -> pd.DataFrame:
+        return result(group, accounts, handler)
+
+    placed = lists.repartition(int(parallelism), *key) if parallelism else lists
+    return placed.groupBy(*key).applyInPandas(run_group, schema)
 
 
 def outcome_tally(results: DataFrame) -> DataFrame:

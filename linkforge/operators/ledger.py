@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from linkforge.functions.stamps import instant_literal, whole_second
 from linkforge.functions.text import normalize_status, strip_ws
-from linkforge.operators.sizing import broadcast_if_small
 from linkforge.sources.tables import LEDGER_COLUMNS
 
 UNKNOWN = "UNKNOWN"
@@ -31,7 +30,7 @@ def status_lookup(cleaned: DataFrame, results: DataFrame) -> DataFrame:
     repeated = results.groupBy("campaign_id").count().where(F.col("count") > 1).limit(1).collect()
     if repeated:
         raise DuplicateResultError(f"campaign {repeated[0]['campaign_id']} has more than one result")
-    statuses = broadcast_if_small(
+    statuses = (
         results.select("campaign_id", F.col("status").alias("job_status"), F.lit(True).alias("has_result"))
     )
     return cleaned.join(statuses, "campaign_id", "left").select(

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from linkforge.functions.stamps import DEFAULT_ZONE, hms_seconds, local_date
 from linkforge.functions.text import strip_ws
 
-_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_TIME = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+_DATE = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_TIME = r"\A([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 RUN_CODES = {"SUCCESS": 0, "FAILURE": 1, "NO_DATA": 2}
 
 

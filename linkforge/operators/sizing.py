@@ -1,34 +1,10 @@
-"""Size-checked broadcast.
-
-Two mechanisms, chosen by what the small side costs to measure:
-
-* ``broadcast_if_small`` counts the side (bounded by a limit) and hints a
-  broadcast only under the bound. Use it for sides that are cheap to count:
-  the due-date calendar and what is derived from it, stored delivery results.
-* Everything else is left unhinted: adaptive execution measures each shuffle
-  stage at runtime and turns a sort-merge join into a broadcast hash join
-  only when the measured side is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
-  larger sides keep the shuffle join.
-"""
+"""How rows are spread over tasks before a partitioned write."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One row per run date or per campaign stays far below this bound.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The count is taken on a bounded limit, so a large side costs at most
-    ``max_rows + 1`` rows of work before the shuffle path is chosen.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def spread(df: DataFrame, keys: list[str], by: list[str], tasks: int | None = None) -> DataFrame:
     """Range-partition on ``keys`` then ``by`` before a partitioned write.

@@ -25,7 +25,7 @@ from linkforge.operators import audience as aud
 from linkforge.operators import calendar as cal
 from linkforge.operators import ledger as led
 from linkforge.operators.delivery import RecordedRunner, deliver_runs
-from linkforge.operators.sizing import broadcast_if_small, spread
+from linkforge.operators.sizing import spread
 from linkforge.plans import pipeline as pl
 from linkforge.plans.run import RunContext, utc_now
 from linkforge.sources import exports, ledger_store, metrics_store, results_store, snapshot
@@ -47,22 +47,11 @@ def _run_map(spark: SparkSession, calendar: DataFrame, first: date, last: date,
         rows.append((d, run_id_for(instant, zone), instant))
     runs = spark.createDataFrame(rows, "run_date date, run_id string, instant timestamp")
     picked = cal.due_date_pick(calendar.where(F.col("run_date").between(F.lit(first), F.lit(last))))
-    return runs.join(broadcast_if_small(picked), "run_date", "left").select(
+    return runs.join(picked, "run_date", "left").select(
         "run_date", "run_id", "instant", "due_date", F.coalesce("candidates", F.lit(0)).alias("calendar_rows")
     )
 
 
-def _mark_stored(spark: SparkSession, root: str, run_ids: list[str]) -> None:
-    """Write the per-run completion marker that ``deliver_once`` looks for."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for run_id in run_ids:
-        path = jvm.org.apache.hadoop.fs.Path(f"{results_store.results_path(root, run_id)}/_SUCCESS")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path.getParent()) and not fs.exists(path):
-            fs.create(path, False).close()
-
-
 def backfill(
     spark: SparkSession,
     calendar: DataFrame,
@@ -80,8 +69,7 @@ def backfill(
     ``handler(campaign_id, accounts, run_id)`` delivers every run; by default
     the recorded job-runner answers of each chunk's run ids are replayed.
     The range is processed in chunks of ``chunk_days`` dates, each in one
-    pass, so what a chunk keeps on the driver (its run list and, for the
-    recorded handler, its answers) stays bounded however long the range is.
+    pass, so a chunk's run list stays short however long the range is.
     """
     dates = run_dates(first, last)
     if not dates:
@@ -117,8 +105,8 @@ def _backfill_chunk(
     # Snapshots: one pass over the audience for every due date of the range.
     resolved = runs.where(F.col("due_date").isNotNull()).select("run_date", "due_date")
     cleaned = aud.clean_pairs(aud.due_date_pairs(audience, resolved))
-    rows = cleaned.join(broadcast_if_small(resolved), "due_date").select(*aud.SNAPSHOT_COLUMNS)
-    snapshot.write_snapshots(rows, ctx.snapshot_root)
+    rows = cleaned.join(resolved, "due_date").select(*aud.SNAPSHOT_COLUMNS)
+    snapshot.write_snapshots(rows, ctx.snapshot_root, covered=[r.run_date for r in plan])
     snap_all = (
         spark.read.schema(snapshot.SNAPSHOT_SCHEMA).parquet(ctx.snapshot_root)
         .where(F.col("run_date").between(F.lit(first), F.lit(last)))
@@ -128,7 +116,7 @@ def _backfill_chunk(
     for r in plan:
         if r.run_date not in present:
             snapshot.write_snapshot(aud.empty_snapshot(spark), ctx.snapshot_root, r.run_date)
-    snap = snap_all.join(broadcast_if_small(runs.select("run_date", "run_id", "instant")), "run_date")
+    snap = snap_all.join(runs.select("run_date", "run_id", "instant"), "run_date")
 
     # Exports and their reconciliation, per run and campaign.
     export_root = f"{ctx.root}/exports"
@@ -148,15 +136,15 @@ def _backfill_chunk(
             pl.log.warning("export mismatch run %s campaign %s: expected=%s exported=%s",
                            b.run_id, b.campaign_id, b.expected or 0, b.exported or 0)
 
-    # Delivery: runs already stored are not delivered again.
-    stored = [x for x in run_ids if path_exists(spark, f"{results_store.results_path(ctx.results_root, x)}/_SUCCESS")]
-    todo = snap.where(~F.col("run_id").isin(stored)) if stored else snap
+    # Delivery: campaigns with a stored result are not delivered again.
+    todo = snap
+    if path_exists(spark, ctx.results_root):
+        done = spark.read.schema("campaign_id bigint, run_id string").parquet(ctx.results_root)
+        todo = snap.join(done, ["run_id", "campaign_id"], "left_anti")
     (
-        deliver_runs(todo, handler, ctx.max_attempts, ctx.parallelism)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id").parquet(ctx.results_root)
+        deliver_runs(todo, handler, ctx.max_attempts, ctx.parallelism * len(plan))
+        .write.mode("append").partitionBy("run_id").parquet(ctx.results_root)
     )
-    _mark_stored(spark, ctx.results_root, run_ids)
     results = (
         spark.read.schema("campaign_id bigint, status string, log string, run_id string")
         .parquet(ctx.results_root).where(F.col("run_id").isin(run_ids))
@@ -165,7 +153,7 @@ def _backfill_chunk(
     )
     (
         results.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .options(header="true", quote='"', escape='"').partitionBy("run_id").csv(f"{ctx.root}/reports")
+        .options(header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").partitionBy("run_id").csv(f"{ctx.root}/reports")
     )
 
     # Ledger rows of every run, validated once and written once.
@@ -177,9 +165,10 @@ def _backfill_chunk(
         "run_id", F.lit(ctx.job_name).alias("job_name"),
     )
     validated_root = f"{ctx.root}/validated"
-    led.ledger_validate(projected).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    checked = led.ledger_validate(projected)
+    checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("run_id").parquet(validated_root)
-    validated = spark.read.parquet(validated_root).where(F.col("run_id").isin(run_ids))
+    validated = spark.read.schema(checked.schema).parquet(validated_root).where(F.col("run_id").isin(run_ids))
     led.rejected(validated).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("run_id").parquet(f"{ctx.root}/rejects")
 

@@ -178,8 +178,8 @@ def deliver_and_record(
     """Delivery, report, ledger and summary for an audience snapshot."""
     x = ctx.run_id
     results = results_store.deliver_once(
-        spark, ctx.results_root, x,
-        lambda: dlv.deliver(snap, handler, x, ctx.max_attempts, ctx.parallelism),
+        spark, ctx.results_root, x, snap,
+        lambda todo: dlv.deliver(todo, handler, x, ctx.max_attempts, ctx.parallelism),
     )
     exports.write_report(results, ctx.report_path())
     validated = led.ledger_validate(led.ledger_projection(snap, results, x, ctx.instant, ctx.job_name))

@@ -31,6 +31,7 @@ class RunContext:
     mode: str = "AUTO"
     tables: tuple = ("due_calendar", "installment_audience", "link_ledger")
     run_id_override: str | None = field(default=None)
+    snapshot_location: str | None = None
 
     @property
     def run_id(self) -> str:
@@ -38,7 +39,7 @@ class RunContext:
 
     @property
     def snapshot_root(self) -> str:
-        return f"{self.root}/snapshots"
+        return self.snapshot_location or f"{self.root}/snapshots"
 
     def export_path(self) -> str:
         return f"{self.root}/exports/run_id={self.run_id}"

@@ -114,7 +114,7 @@ def write_report(results: DataFrame, path: str) -> str:
         results.select("campaign_id", "status", "log")
         .coalesce(1)
         .write.mode("overwrite")
-        .options(header="true", quote='"', escape='"')
+        .options(header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(path)
     )
     return path
@@ -125,6 +125,6 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     comes back null."""
     return (
         spark.read.schema(_REPORT_SCHEMA)
-        .options(header="true", quote='"', escape='"', multiLine="true")
+        .options(header="true", quote='"', escape='"', multiLine="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(path)
     )

@@ -3,7 +3,7 @@
 The grouped handler runs again on every action over a lazy result, so the
 result of a run is written once to ``<root>/run_id=<id>`` and every later
 step (report, ledger, tally) reads those files. A rerun with the same run id
-reuses the stored result instead of calling the handler again.
+reuses the stored results and delivers only campaigns that have none.
 """
 
 from __future__ import annotations
@@ -28,9 +28,17 @@ def results_path(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/run_id={run_id}"
 
 
-def deliver_once(spark: SparkSession, root: str, run_id: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Stored results of ``run_id``, computing and writing them if absent."""
+def deliver_once(spark: SparkSession, root: str, run_id: str, cleaned: DataFrame,
+                 deliver: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stored results of ``run_id`` for all campaigns of ``cleaned``.
+
+    Only campaigns without a stored result are delivered; theirs are added."""
     path = results_path(root, run_id)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        compute().write.mode("overwrite").parquet(path)
+    todo = cleaned
+    if path_exists(spark, path):
+        stored = spark.read.schema(RESULT_SCHEMA).parquet(path)
+        todo = cleaned.join(stored.select("campaign_id"), "campaign_id", "left_anti")
+        if todo.where("campaign_id is not null").isEmpty():
+            return stored
+    deliver(todo).write.mode("append").parquet(path)
     return spark.read.schema(RESULT_SCHEMA).parquet(path)

@@ -43,9 +43,24 @@ def write_snapshot(rows: DataFrame, root: str, run_date: date) -> str:
     return path
 
 
-def write_snapshots(rows: DataFrame, root: str, tasks: int | None = None) -> None:
+def clear_stale(rows: DataFrame, root: str, covered: list[date] | None) -> None:
+    """Empty the stored snapshots of covered dates that ``rows`` has no row for."""
+    from linkforge.workspace import path_exists
+
+    spark = rows.sparkSession
+    if not path_exists(spark, root):
+        return
+    stored = spark.read.schema(SNAPSHOT_SCHEMA).parquet(root).select("run_date").distinct()
+    stale = stored.join(rows.select("run_date").distinct(), "run_date", "left_anti")
+    for r in stale.collect():
+        if covered is None or r.run_date in covered:
+            write_snapshot(spark.createDataFrame([], SNAPSHOT_SCHEMA), root, r.run_date)
+
+
+def write_snapshots(rows: DataFrame, root: str, tasks: int | None = None, covered: list[date] | None = None) -> None:
     """Write many run dates at once; each run date present in ``rows``
-    replaces only its own partition (dynamic partition overwrite).
+    replaces only its own partition (dynamic partition overwrite). Earlier
+    snapshots of other dates in ``covered`` (default: all) become empty.
 
     Rows are range-partitioned by run date and account into a fixed number of
     write tasks (the session's shuffle partitions by default): most run dates
@@ -56,6 +71,7 @@ def write_snapshots(rows: DataFrame, root: str, tasks: int | None = None) -> Non
     from linkforge.operators.sizing import spread
 
     spark = rows.sparkSession
+    clear_stale(rows, root, covered)
     tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         spread(rows.select("run_date", "due_date", "account_id", "campaign_id"), ["run_date"],

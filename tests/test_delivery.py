@@ -74,9 +74,9 @@ def test_results_stored_once(spark, tmp_path):
 
     df = cleaned(spark, [("a", 1), ("b", 2)])
     root = str(tmp_path / "results")
-    first = results_store.deliver_once(spark, root, "r1", lambda: dlv.deliver(df, counting, "r1"))
+    first = results_store.deliver_once(spark, root, "r1", df, lambda todo: dlv.deliver(todo, counting, "r1"))
     first.count(), first.collect()
-    again = results_store.deliver_once(spark, root, "r1", lambda: dlv.deliver(df, counting, "r1"))
+    again = results_store.deliver_once(spark, root, "r1", df, lambda todo: dlv.deliver(todo, counting, "r1"))
     assert sorted(map(tuple, again.collect())) == [(1, "SUCCEEDED", ""), (2, "SUCCEEDED", "")]
     assert len(open(marker).read()) == 2
 

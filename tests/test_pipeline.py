@@ -134,3 +134,10 @@ def test_backfill_and_resume(spark, tables, tmp_path):
     pl.link_campaigns(spark, tables["calendar"], tables["audience"], last,
                       RecordedRunner(tables["results"], tables["x"]), run_ctx)
     assert sorted(map(tuple, ledger_store.read(spark, ctx.ledger).collect()), key=repr) == before
+
+
+def test_invalid_run_date_and_missing_snapshot(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    failed = jobs.link_campaigns(spark, folder, run_date="2024-02-30").first()
+    assert (failed.status, failed.code) == ("FAILURE", 1)
+    assert jobs.replay_run(spark, folder, snapshot_root=str(tmp_path / "none")).count() == 0
