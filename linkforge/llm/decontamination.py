@@ -103,11 +103,10 @@ class ItemBlock:
         whole = np.flatnonzero(known[self.least :] - known[: -self.least] == self.least)
         if not len(whole):
             return []
-        windows = RunningHash(tokens).windows(self.least)[whole]
-        hits = whole[np.isin(windows, self.sorted_seeds)]
+        windows = RunningHash(tokens).windows(self.least)
         places = defaultdict(list)
-        for at, h in zip(hits.tolist(), RunningHash(tokens).windows(self.least)[hits].tolist() if len(hits) else []):
-            for item_id in self.seeds[h]:
+        for at in whole[np.isin(windows[whole], self.sorted_seeds)].tolist():
+            for item_id in self.seeds[int(windows[at])]:
                 places[item_id].append(at)
         out = []
         for item_id, starts in places.items():
