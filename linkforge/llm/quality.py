@@ -9,21 +9,20 @@ voted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkforge.llm.storage import stored
 
-FEATURES = 1 << 18
-CAPITALS, DIGITS, LETTERS, OTHER = (re.compile(p) for p in ("[A-ZÀ-Þ]{2,}", r"\d+", "[a-zß-ÿ]+", r"[\W_]+"))
-REMEMBERED_WORDS = 300_000
+BUCKETS = 1 << 22
+ECHO = BUCKETS  # a word that repeats the one before it
 #: Common English insults.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 
@@ -39,14 +38,16 @@ def vote(no: Column, yes: Column) -> Column:
 
 
 def quality_votes(text: Column) -> dict[str, Column]:
-    """Votes for (1) and against (0) a text being clean prose."""
+    """Votes for (1) and against (0) a text being clean prose.
+
+    Against it speak words in capitals, runs of symbols and column bars, a word
+    repeated at once, and repeated lines.
+    """
+    signs = {"capitals": r"\p{Lu}{2,}", "symbols": r"[^\p{L}\p{N}\s]{2,}|\|", "echoes": r"(?<!\S)(\S++)\s+(?=\1(?!\S))"}
     lines = F.split(text, "\n")
-    capitals, symbols = share(text, r"\p{Lu}+"), share(text, r"[^\p{L}\p{N}\s]+")
     new_lines = F.size(F.array_distinct(lines)) / F.size(lines)
-    sentences = F.length(F.regexp_replace(text, r"[^.!?]+", "")) / F.greatest(F.length(text), F.lit(1))
-    return {
-        "capitals": vote(capitals > 0.3, capitals < 0.1), "symbols": vote(symbols > 0.1, symbols < 0.05),
-        "repeats": vote(new_lines < 0.6, (new_lines == 1) & (F.size(lines) > 2)), "sentences": vote((sentences < 0.002) | (sentences > 0.08), sentences.between(0.004, 0.05)),
+    return {name: vote(share(text, sign) > 0.05, share(text, sign) < 0.03) for name, sign in signs.items()} | {
+        "lines": vote(new_lines < 0.6, (new_lines == 1) & (F.size(lines) > 2)),
     }
 
 
@@ -91,62 +92,100 @@ def estimate(votes: np.ndarray, counts: np.ndarray, trust: list[float], rounds:
     return model
 
 
-def features_of(word: str) -> tuple[int, int, int]:
-    """Hashed features of a word: its letters, how it begins, and its shape.
+def buckets(words: pa.StringArray, kind: str) -> np.ndarray:
+    return (hash_array(words.to_numpy(zero_copy_only=False), hash_key=f"{kind:16}", categorize=False) % BUCKETS).astype(np.int64)
+
+
+def features_of(texts: pa.StringArray, by_share: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``row, bucket, value`` of each text's words and word beginnings.
 
-    In the shape capitals, small letters and digits are one sign for each run.
+    Words are taken in small letters without symbols. ``by_share`` adds the
+    shapes of words, in which a run of capitals, small letters or digits is one
+    sign, and values a bucket by its share of the text's words, which tells how a
+    text is written. Otherwise a bucket counts once however long the text is,
+    which finds single words.
     """
-    if word.isalpha() and word.islower():
-        bare, shape = word, "a"
-    else:
-        bare = OTHER.sub("", word).lower()
-        shape = DIGITS.sub("0", CAPITALS.sub("A", word))
-        shape = LETTERS.sub("a", shape) if shape != "A" else shape
-    return tuple(xxhash.xxh32_intdigest(kind + x) % FEATURES for kind, x in (("w", bare), ("b", bare[:4]), ("s", shape)))
+
+    def split(changed: pa.StringArray) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+        lists = pc.utf8_split_whitespace(changed)
+        size = np.diff(lists.offsets.to_numpy())
+        row = np.repeat(np.arange(len(lists)), size)
+        return row, 1 / size[row], lists.flatten().dictionary_encode()
+
+    row, value, words = split(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{N}\s]+", ""))
+    place = words.indices.to_numpy()
+    found = [(row, buckets(words.dictionary, "word")[place], value), (row, buckets(pc.utf8_slice_codeunits(words.dictionary, 0, 4), "start")[place], value)]
+    if by_share:
+        echo = np.flatnonzero((place[1:] == place[:-1]) & (row[1:] == row[:-1])) + 1
+        found.append((row[echo], np.full(len(echo), ECHO), value[echo]))
+        for run, sign in ((r"\p{Lu}{2,}", "A"), (r"\p{Ll}+", "a"), (r"\p{N}+", "0")):
+            texts = pc.replace_substring_regex(texts, run, sign)
+        row, value, shapes = split(texts)
+        found.append((row, buckets(shapes.dictionary, "shape")[shapes.indices.to_numpy()], value))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def merged(row: np.ndarray, column: np.ndarray, value: np.ndarray, by_share: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One entry for each row and bucket."""
+    key, place = np.unique(row * (BUCKETS + 1) + column, return_inverse=True)
+    return key // (BUCKETS + 1), key % (BUCKETS + 1), np.bincount(place, value, len(key)) if by_share else np.ones(len(key))
 
 
 @dataclass
 class LinearScorer:
-    """Log odds of class 1: an offset and the mean weight of a text's words."""
+    """Log odds of class 1: an offset and a weight for each bucket, most of them 0."""
 
     offset: float
     weights: np.ndarray
+    by_share: bool
 
+    def chances(self, texts: pa.StringArray) -> np.ndarray:
+        row, column, value = features_of(texts, self.by_share)
+        known = np.flatnonzero(self.weights[column])
+        row, column, value = merged(row[known], column[known], value[known], self.by_share)
+        odds = self.offset + np.bincount(row, self.weights[column] * value, len(texts))
+        return 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
 
-def fit(rows: list[tuple[float, float, list[int], list[float]]], steps: int = 150) -> LinearScorer:
-    """Weighted logistic regression on ``(label, weight, features, shares)`` rows."""
-    label, weight = (np.array([r[i] for r in rows]) for i in (0, 1))
-    owner = np.repeat(np.arange(len(rows)), [len(r[2]) for r in rows])
-    column, value = (np.concatenate([np.asarray(r[i]) for r in rows]) for i in (2, 3))
+
+def fit(label: np.ndarray, weight: np.ndarray, row: np.ndarray, column: np.ndarray, value: np.ndarray, by_share: bool, steps: int = 200) -> LinearScorer:
+    """Logistic regression that gives both classes the same total weight.
+
+    A penalty on the size of weights leaves only buckets that many documents of
+    a class have in common.
+    """
+    documents = np.bincount(column, minlength=BUCKETS + 1)
+    common = documents[column] >= max(3, len(label) / 1000)
+    row, value = row[common], value[common]
+    buckets, column = np.unique(column[common], return_inverse=True)
     weight = weight / np.where(label == 1, weight[label == 1].sum(), weight[label == 0].sum())
-    scorer, seen, seen_offset = LinearScorer(0.0, np.zeros(FEATURES)), np.full(FEATURES, 1e-12), 1e-12
+    penalty, rate = (1e-4, 5.0) if by_share else (3e-3, 0.3)
+    weights, seen, offset, seen_offset = np.zeros(len(buckets)), np.full(len(buckets), 1e-12), 0.0, 1e-12
     for _ in range(steps):
-        odds = scorer.offset + np.bincount(owner, scorer.weights[column] * value, len(rows))
+        odds = offset + np.bincount(row, weights[column] * value, len(label))
         error = weight * (1 / (1 + np.exp(-np.clip(odds, -50, 50))) - label)
-        slope = np.bincount(column, value * error[owner], FEATURES) + 1e-7 * scorer.weights
+        slope = np.bincount(column, value * error[row], len(buckets))
         seen += slope**2
         seen_offset += error.sum() ** 2
-        scorer.weights -= 10 * slope / np.sqrt(seen)
-        scorer.offset -= 0.1 * error.sum() / np.sqrt(seen_offset)
-    return scorer
+        step = rate / np.sqrt(seen)
+        weights -= step * slope
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * penalty, 0)
+        offset -= 0.3 * error.sum() / np.sqrt(seen_offset)
+    whole = np.zeros(BUCKETS + 1, np.float32)
+    whole[buckets] = weights
+    return LinearScorer(offset, whole, by_share)
 
 
-def sample_features(docs: DataFrame) -> DataFrame:
-    """``label, weight, features, shares`` of sampled documents, whole."""
+def sample_features(docs: DataFrame, by_share: bool) -> list[tuple]:
+    """``label, weight`` and the packed buckets and values of sampled documents."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = []
-            for text, label, weight in zip(*(c.to_pylist() for c in b.columns)):
-                words = text.split() or [""]
-                column, count = np.unique(np.array([f for w in words for f in features_of(w)]), return_counts=True)
-                rows.append({"label": label, "weight": weight, "features": column, "shares": (count / len(words)).astype(np.float32)})
-            yield pa.RecordBatch.from_pylist(rows, SAMPLE)
+            row, column, value = merged(*features_of(b.column("text"), by_share), by_share)
+            ends = np.searchsorted(row, np.arange(1, b.num_rows))
+            packed = [pa.array([x.tobytes() for x in np.split(a, ends)], pa.binary()) for a in (column.astype(np.int32), value.astype(np.float32))]
+            yield pa.RecordBatch.from_arrays([b.column("label"), b.column("weight"), *packed], ["label", "weight", "buckets", "shares"])
 
-    return docs.select("text", "label", "weight").mapInArrow(work, "label double, weight double, features array<int>, shares array<float>")
-
-
-SAMPLE = pa.schema([("label", pa.float64()), ("weight", pa.float64()), ("features", pa.list_(pa.int32())), ("shares", pa.list_(pa.float32()))])
+    return [tuple(r) for r in docs.select("text", "label", "weight").mapInArrow(work, "label double, weight double, buckets binary, shares binary").toLocalIterator()]
 
 
 def scored(docs: DataFrame, scorers: dict[str, LinearScorer]) -> DataFrame:
@@ -154,32 +193,16 @@ def scored(docs: DataFrame, scorers: dict[str, LinearScorer]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(scorers)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorers = list(shared.value.values())
-        weights = np.stack([s.weights for s in scorers], axis=1)
-        known: dict[str, int] = {}
-        table = np.zeros((REMEMBERED_WORDS, len(scorers)))
         for b in batches:
-            for at in range(0, b.num_rows, 500):
-                split = [(t or "").split() for t in b.column(1).slice(at, 500).to_pylist()]
-                odds = []
-                for words in split:
-                    total = np.zeros(len(scorers))
-                    for start in range(0, len(words), 10_000):
-                        part = words[start : start + 10_000]
-                        if len(known) + len(part) > REMEMBERED_WORDS:
-                            known.clear()
-                        if new := list({w for w in part if w not in known}):
-                            table[len(known) : len(known) + len(new)] = weights[np.array([features_of(w) for w in new])].sum(1)
-                            known.update(zip(new, range(len(known), len(known) + len(new))))
-                        total += table[[known[w] for w in part]].sum(0)
-                    odds.append([s.offset + x / len(words) for s, x in zip(scorers, total)] if words else [-np.inf] * len(scorers))
-                chances = 1 / (1 + np.exp(-np.clip(np.array(odds).reshape(-1, len(scorers)), -700, 700))) * np.isfinite(odds)
-                yield pa.RecordBatch.from_arrays([b.column(0).slice(at, 500), *map(pa.array, chances.T)], ["doc_id", *shared.value])
+            for part in (b.slice(at, 500) for at in range(0, b.num_rows, 500)):
+                texts = part.column("text")
+                filled = pc.match_substring_regex(texts, r"\S").to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *[pa.array(s.chances(texts) * filled) for s in shared.value.values()]], ["doc_id", *shared.value])
 
     return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, " + ", ".join(f"{name} double" for name in scorers))
 
 
-def train(texts: DataFrame, voted: DataFrame, labellers: list[str], sample_docs: int) -> LinearScorer:
+def train(texts: DataFrame, voted: DataFrame, labellers: list[str], sample_docs: int, by_share: bool) -> LinearScorer:
     """Fit a scorer on posteriors; a constant one if all documents are alike.
 
     ``voted`` has ``doc_id`` and a vote column for each labeller. All votes are
@@ -192,11 +215,11 @@ def train(texts: DataFrame, voted: DataFrame, labellers: list[str], sample_docs:
     votes = patterns[labellers].to_numpy(np.int64).reshape(-1, len(labellers))
     usable = (votes >= 0).sum(1) >= min(2, len(labellers))
     if not usable.any():
-        return LinearScorer(0.0, np.zeros(FEATURES))
+        return LinearScorer(0.0, np.zeros(BUCKETS + 1), by_share)
     counts = patterns["n"].to_numpy(np.float64)
     model = estimate(votes, counts, [0.95 if c.endswith("_reader") else 0.8 for c in labellers])
     beliefs = {tuple(v): p for v, p in zip(votes[usable].tolist(), model.posterior(votes[usable]).tolist())}
-    constant = LinearScorer(float(np.log(model.share / (1 - model.share))), np.zeros(FEATURES))
+    constant = LinearScorer(float(np.log(model.share / (1 - model.share))), np.zeros(BUCKETS + 1), by_share)
     if len({p >= 0.5 for p in beliefs.values()}) < 2:
         return constant
     keys = F.concat_ws(",", *labellers)
@@ -205,12 +228,12 @@ def train(texts: DataFrame, voted: DataFrame, labellers: list[str], sample_docs:
     sizes = {side: sum(n for v, n in zip(votes[usable].tolist(), counts[usable]) if (beliefs[tuple(v)] >= 0.5) == side) for side in (False, True)}
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < F.when(F.col("label") == 1, sample_docs / 2 / sizes[True]).otherwise(sample_docs / 2 / sizes[False]) * 1_000_000
     picked = stored(sides.where(chosen).select("doc_id", "label", F.abs(2 * F.col("belief") - 1).alias("weight")), "quality_sample_ids")
-    rows = [tuple(r) for r in sample_features(texts.join(F.broadcast(picked), "doc_id")).toLocalIterator()]
-    if len({r[0] for r in rows}) < 2:
+    rows = sample_features(texts.join(F.broadcast(picked), "doc_id"), by_share)
+    label, weight = (np.array([r[i] for r in rows]) for i in (0, 1))
+    if len(set(label)) < 2:
         return constant
-    scorer = fit(rows)
-    scorer.offset += constant.offset / 2  # between equal classes, as sampled, and their true shares
-    return scorer
+    column, value = (np.frombuffer(b"".join(r[i] for r in rows), kind) for i, kind in ((2, np.int32), (3, np.float32)))
+    return fit(label, weight, np.repeat(np.arange(len(rows)), [len(r[2]) // 4 for r in rows]), column, value, by_share)
 
 
 def document_quality(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int = 8_000) -> DataFrame:
@@ -228,5 +251,5 @@ def document_quality(docs: DataFrame, labels: DataFrame | None = None, sample_do
     if labels is not None:
         seen = labels.select("doc_id", *[F.when(F.col(c).isin(0, 1), F.col(c)).otherwise(-1).cast("int").alias(name) for c, name in (("quality", "quality_reader"), ("toxic", "toxicity_reader"))])
         voted = voted.join(seen, "doc_id", "left").fillna(-1, ["quality_reader", "toxicity_reader"])
-    scorers = {head: train(texts, voted, [c for c in voted.columns if c.startswith(head)], sample_docs) for head in votes}
+    scorers = {head: train(texts, voted, [c for c in voted.columns if c.startswith(head)], sample_docs, head == "quality") for head in votes}
     return scored(texts, scorers).withColumn("keep", (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5))
