@@ -20,11 +20,12 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.functions.stamps import DEFAULT_ZONE, instant_for_run_id, run_id_for
+from linkforge.functions.stamps import DEFAULT_ZONE, instant_for_run_id, instant_literal, run_id_for, whole_second
 from linkforge.operators import audience as aud
 from linkforge.operators import calendar as cal
 from linkforge.operators import delivery as dlv
 from linkforge.operators import ledger as led
+from linkforge.operators import repairs as rep
 from linkforge.operators import runlog as rl
 from linkforge.plans import pipeline as pl
 from linkforge.plans.run import RunContext
@@ -651,6 +652,73 @@ def load_source_extract(spark: SparkSession, data_dir: str, root: str | None = N
     return spark.read.parquet(f"{root}/cells")
 
 
+def audience_from_responses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Cleaned audience of every completely saved audience query. Beside it
+    are written the incomplete queries, with the rows they declare and hold,
+    and the responses that can't be parsed."""
+    root = root or fresh_dir(spark, "responses")
+    pages = _pages(spark, data_dir)
+    pg.unparsable(pages).write.mode("overwrite").parquet(f"{root}/quarantine")
+    pg.response_totals(pages).write.mode("overwrite").parquet(f"{root}/totals")
+    totals = spark.read.parquet(f"{root}/totals")
+    totals.where("not complete").write.mode("overwrite").parquet(f"{root}/incomplete")
+    return pg.audience_from_responses(pages, totals)
+
+
+def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.reconcile_runs(_run_log(spark, data_dir), _results(spark, data_dir), _ledger_history(spark, data_dir))
+
+
+def _ledger_copy(spark, data_dir, root) -> str:
+    name = ls.ensure(spark, "audit", f"ledger_{uuid.uuid4().hex[:12]}", f"{root}/ledger")
+    ls.import_rows(spark, name, _ledger_history(spark, data_dir))
+    return name
+
+
+def resolve_unknown_statuses(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Write the job runner's outcomes into ledger rows of status UNKNOWN and
+    return the whole ledger. Only runs with such an outcome are rewritten.
+    ``ledger`` defaults to a new table that starts as the stored history."""
+    root = fresh_dir(spark, "resolve")
+    ledger = ledger or _ledger_copy(spark, data_dir, root)
+    rows = rep.resolved_statuses(ls.read(spark, ledger), _results(spark, data_dir))
+    runs = rows.where("resolved is not null").select("run_id").distinct()
+    mended = rows.join(runs, "run_id", "left_semi").withColumn("job_status", F.coalesce("resolved", "job_status"))
+    mended.select(*tb.LEDGER_COLUMNS).write.parquet(f"{root}/mended")
+    ls.overwrite_partitions(spark, ledger, spark.read.schema(tb.LEDGER_SCHEMA).parquet(f"{root}/mended"))
+    return ls.read(spark, ledger)
+
+
+def deliver_missing_links(spark: SparkSession, data_dir: str, instant: datetime | None = None, handler=None,
+                          ledger: str | None = None, job_name: str = "AUDIENCE") -> DataFrame:
+    """Deliver the audience links of all run dates that never succeeded, one
+    list per run date and campaign, and return the ledger rows added for them.
+
+    The handler gets ``<run id>_<run date>`` as run id, since one campaign may
+    have lists of several run dates. Without a handler this is a rehearsal. The
+    instant defaults to one second after the ledger's latest run."""
+    root = fresh_dir(spark, "missing_links")
+    ledger = ledger or _ledger_copy(spark, data_dir, root)
+    before = ls.read(spark, ledger)
+    if instant is None:
+        latest = before.agg(F.max("run_id")).first()[0]
+        instant = instant_for_run_id(latest) + timedelta(seconds=1) if latest else datetime.now(timezone.utc)
+    run_id = run_id_for(instant)
+    if ls.rows_of_run(spark, ledger, run_id):
+        raise ValueError(f"the ledger already has rows of run {run_id}")
+    rep.missing_links(_calendar(spark, data_dir), _audience(spark, data_dir), before).withColumn(
+        "run_id", F.concat(F.lit(f"{run_id}_"), F.date_format("run_date", "yyyyMMdd"))
+    ).write.parquet(f"{root}/links")
+    links = spark.read.parquet(f"{root}/links")
+    dlv.deliver_runs(links, handler or dlv.rehearsal_handler, parallelism=None).write.parquet(f"{root}/results")
+    results = spark.read.parquet(f"{root}/results").select("run_id", "campaign_id", F.col("status").alias("job_status"))
+    rows = links.join(results, ["run_id", "campaign_id"]).withColumns({
+        "collected_at": whole_second(instant_literal(instant)), "run_id": F.lit(run_id), "job_name": F.lit(job_name),
+    })
+    ls.append_run(spark, ledger, rows, run_id)
+    return ls.read(spark, ledger).where(F.col("run_id") == F.lit(run_id))
+
+
 def backfill_run_dates(spark: SparkSession, data_dir: str, first=None, last=None,
                        base_instant: datetime | None = None, job_name: str = "AUDIENCE") -> DataFrame:
     """``link_campaigns`` for every run date of a range, into one ledger that

@@ -97,6 +97,11 @@ class RecordedRunner:
         self.answers = rows.select("run_id", "campaign_id", "attempt", normalize_status("status").alias("status"), "log").distinct()
 
 
+def rehearsal_handler(campaign_id: int, accounts: pd.Series, run_id: str) -> tuple[str, str]:
+    """Uploads nothing: even campaign ids succeed and odd ones fail."""
+    return (FAILED if campaign_id % 2 else SUCCEEDED), ""
+
+
 def recorded_handler(answers: pd.DataFrame) -> Handler:
     """A handler for one campaign of one run that gives its recorded answers in turn."""
     calls = iter(range(1, sys.maxsize))

@@ -30,6 +30,14 @@ def _started_at(zone: str) -> F.Column:
     )
 
 
+def log_run_id() -> F.Column:
+    """The run id that a record's local start stands for, or null if its date
+    or time isn't real."""
+    d, t = F.col("exec_date"), F.col("exec_time")
+    real = d.rlike(_DATE) & t.rlike(_TIME) & F.try_to_date(d, "yyyy-MM-dd").isNotNull()
+    return F.when(real, F.concat_ws("_", F.replace(d, F.lit("-"), F.lit("")), F.replace(t, F.lit(":"), F.lit(""))))
+
+
 def run_code(status) -> F.Column:
     s = F.upper(strip_ws(status))
     expr = None

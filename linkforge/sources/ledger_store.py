@@ -100,10 +100,17 @@ def replace_runs(spark: SparkSession, name: str, rows: DataFrame, run_ids: list[
     written = {r.run_id for r in rows.where(ids).select("run_id").distinct().collect()}
     odd |= set(run_ids) - written
     bulk = rows.where(ids & ~F.col("run_id").isin(sorted(odd))) if odd else rows.where(ids)
+    overwrite_partitions(spark, name, bulk)
+    for run_id in sorted(odd):
+        append_run(spark, name, rows, run_id)
+
+
+def overwrite_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Replace the ledger's (run id, job name) partitions that ``rows`` has."""
     view = f"ledger_rows_{uuid.uuid4().hex}"
     from linkforge.operators.sizing import spread
 
-    spread(bulk.select(*_DATA_COLUMNS, "run_id", "job_name"), ["run_id"], ["account_id", "campaign_id"]) \
+    spread(rows.select(*_DATA_COLUMNS, "run_id", "job_name"), ["run_id"], ["account_id", "campaign_id"]) \
         .createOrReplaceTempView(view)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, "static")
@@ -117,8 +124,6 @@ def replace_runs(spark: SparkSession, name: str, rows: DataFrame, run_ids: list[
         spark.conf.set(key, before)
         spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(name)
-    for run_id in sorted(odd):
-        append_run(spark, name, rows, run_id)
 
 
 def read(spark: SparkSession, name: str) -> DataFrame:

@@ -116,14 +116,39 @@ def decode_result_pages(pages: DataFrame, names: tuple[str, ...] = ("account_id"
     return decode_with_fields(parsed, query_fields(parsed), names, output)
 
 
+def distinct_responses(pages: DataFrame) -> DataFrame:
+    """One capture of each response: the smallest page id per query and page number."""
+    first = Window.partitionBy("query_id", "page_no").orderBy("page_id")
+    return pages.withColumn("_k", F.row_number().over(first)).where(F.col("_k") == 1).drop("_k")
+
+
+def response_totals(pages: DataFrame, names: tuple[str, ...] = ("account_id", "campaign_id")) -> DataFrame:
+    """Rows declared and received for each query whose first schema names
+    exactly the fields ``names``; ``complete`` when both agree."""
+    parsed = parse_pages(distinct_responses(pages))
+    header = F.when(F.col("doc.schema.fields").isNotNull(), F.struct("page_no", "doc.schema.fields", "doc.totalRows"))
+    totals = parsed.select("query_id", "page_no", header.alias("h"), F.greatest(F.size("doc.rows"), F.lit(0)).alias("n")).groupBy("query_id").agg(
+        F.min_by("h", F.when(F.col("h").isNotNull(), F.col("page_no"))).alias("h"), F.sum("n").alias("received_rows")
+    )
+    declared = F.col("h.totalRows").try_cast("bigint")
+    return totals.where(F.transform("h.fields", lambda f: f["name"]) == F.array(*[F.lit(n) for n in names])).select(
+        "query_id", declared.alias("declared_rows"), "received_rows", F.coalesce(declared == F.col("received_rows"), F.lit(False)).alias("complete")
+    )
+
+
+def audience_from_responses(pages: DataFrame, totals: DataFrame) -> DataFrame:
+    """The cleaned audience of each complete query in ``totals`` (see
+    :func:`response_totals`): distinct pairs with a valid campaign id."""
+    complete = totals.where("complete").select("query_id")
+    rows = page_rows(parse_pages(distinct_responses(pages.join(complete, "query_id", "left_semi"))))
+    pairs = rows.select("query_id", F.get("cells", 0).alias("account_id"), F.get("cells", 1).alias("campaign_id_raw")).distinct()
+    return pairs.select("query_id", "account_id", campaign_id_value("campaign_id_raw").alias("campaign_id")).where("campaign_id is not null")
+
+
 def _numbered_rows(pages: DataFrame) -> DataFrame:
     """Rows of distinct responses (smallest page id per query and page number)
     of queries with a schema, numbered from 0 in page order, with the fields."""
-    first = Window.partitionBy("query_id", "page_no").orderBy("page_id")
-    distinct_pages = (
-        pages.withColumn("_k", F.row_number().over(first)).where(F.col("_k") == 1).drop("_k")
-    )
-    parsed = parse_pages(distinct_pages)
+    parsed = parse_pages(distinct_responses(pages))
     fields = query_fields(parsed)
     counted = parsed.join(fields, "query_id").select(
         "query_id", "page_no", "page_id", "fields", F.coalesce(F.size("doc.rows"), F.lit(0)).alias("n"), "doc",
