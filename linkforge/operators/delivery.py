@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterator
 from typing import Callable
 
 import pandas as pd
@@ -73,7 +74,7 @@ def deliver(
 
     Rows are hash-partitioned by campaign into ``parallelism`` partitions (the
     number of concurrent deliveries) and each campaign's accounts are passed
-    whole to the handler through ``applyInPandas``. A failure stays inside its
+    whole to the handler. A failure stays inside its
     campaign. The result is lazy: persist it (see
     :func:`linkforge.sources.results_store.deliver_once`) before reuse, or every
     action calls the handler again.
@@ -145,11 +146,27 @@ def deliver_runs(
         answers = handler.answers.join(lists.select(*key).distinct(), key, "left_semi")
         return lists.groupBy(*key).cogroup(answers.groupBy(*key)).applyInPandas(replay, schema)
 
-    def run_group(group: tuple, accounts: pd.DataFrame) -> pd.DataFrame:
-        return result(group, accounts, handler)
-
-    placed = lists.repartition(int(parallelism), *key) if parallelism else lists
-    return placed.groupBy(*key).applyInPandas(run_group, schema)
+    def run_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [*key, "status", "log"]
+        current, parts = None, []  # a list may go on in the next batch
+
+        def row() -> tuple:
+            return *current, *deliver_one(handler, int(current[1]), pd.concat(parts, ignore_index=True), str(current[0]), attempts)
+
+        for batch in batches:
+            done = []
+            for group, accounts in batch.groupby(key, sort=False)["account_id"]:
+                if parts and group != current:
+                    done.append(row())
+                    parts = []
+                current = group
+                parts.append(accounts)
+            yield pd.DataFrame(done, columns=columns)
+        if parts:
+            yield pd.DataFrame([row()], columns=columns)
+
+    placed = lists.repartition(int(parallelism), *key) if parallelism else lists.repartition(*key)
+    return placed.sortWithinPartitions(*key).mapInPandas(run_lists, schema)
 
 
 def outcome_tally(results: DataFrame) -> DataFrame:
