@@ -16,8 +16,12 @@ from linkforge.llm.storage import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language; fill in a missing ``lang``."""
-    found = languages.with_languages(docs, languages.train(docs), "_language").where(F.col("_language.lang_pred") != languages.UNKNOWN)
+    """Drop documents without letters; fill in a missing ``lang``.
+
+    Without any labelled document there is nothing to learn from, and ``lang``
+    becomes ``und``.
+    """
+    found = languages.with_languages(docs, languages.train(docs), "_language").where(F.size("_language.spans") > 0)
     return found.withColumn("lang", F.coalesce("lang", "_language.lang_pred")).select(docs.columns)
 
 

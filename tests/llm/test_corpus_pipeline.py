@@ -30,3 +30,9 @@ def test_each_stage_takes_effect(spark, documents, tmp_path):
     assert set(kept["drop_near_duplicates"]) - set(kept["drop_benchmark_leaks"]) == {n + 3}
     run = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert run == {i: r.n_tokens for i, r in kept["encode_tokens"].items()} and run[n] > 0
+
+
+def test_documents_without_any_language_label_are_kept(spark, documents):
+    docs = documents([prose(1, 20), "123", None, prose(2, 20)]).selectExpr("doc_id", "text", "cast(null as string) lang")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(0, "und"), (3, "und")]
