@@ -5,7 +5,9 @@ segment-partition join: a line is split into one segment more than the edits
 allowed, so at least one segment of it survives in any line that near. Each
 line is indexed by its segments and length, and probes the segments that a line
 of its own length, or a little less, could have at nearly the same place.
-Candidates are then measured with a banded bit-parallel edit distance.
+Segments of short lines would be common to many; these lines may differ by one
+edit, and meet by what is left of them without one character. Candidates are
+then measured with a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -24,19 +26,22 @@ from linkforge.llm.storage import stored
 
 CELLS_AT_ONCE = 1 << 21
 LINES_REMEMBERED = 1 << 20
+#: Below this many characters, one edit often makes another word.
+LEAST_NEAR_CHARS = 10
 
 
 @lru_cache(1 << 16)
-def substrings(length: int, edits: int) -> tuple[tuple[int, int, int, int], ...]:
+def substrings(length: int, edits: int, least_chars: int) -> tuple[tuple[int, int, int, int], ...]:
     """``(start, end, seed, probe)`` of a line's substrings that serve as keys.
 
     The seed names a line length and a segment number. With ``probe`` 0 the
     substring is the line's own segment, with 1 it is where that segment of a
     line of the named length may have moved to. A segment moves no further
-    than the edits before it allow, nor than the edits after it.
+    than the edits before it allow, nor than the edits after it. Lines under
+    ``least_chars`` characters have no segments.
     """
     out = []
-    for other in range(max(edits + 1, length - edits), length + 1):
+    for other in range(max(edits + 1, least_chars, length - edits), length + 1):
         small, longer = divmod(other, edits + 1)
         start = 0
         for i in range(edits + 1):
@@ -93,8 +98,13 @@ def _banded(pairs: list[tuple[str, str]], limit: int) -> np.ndarray:
     return distance
 
 
-def line_keys(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """``key, probe, line, letters`` for every line of enough characters.
+def shortened(line: str) -> set[str]:
+    """The line and all it can become by losing one character."""
+    return {line, *(line[:i] + line[i + 1 :] for i in range(len(line)))}
+
+
+def line_keys(docs: DataFrame, edits: int, long_chars: int) -> DataFrame:
+    """``key, probe, line, letters`` for every line that may have near ones.
 
     ``line`` is the hash of the line and ``letters`` has a bit for each of 64
     groups of characters that occur an odd number of times; an edit changes at
@@ -108,7 +118,7 @@ def line_keys(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
                 new = {}
                 for text in b.column(0).slice(start, 500).to_pylist():
                     for line in (text or "").split("\n"):
-                        if len(line) >= least_chars and (h := xxhash.xxh64_intdigest(line.encode(), 42)) not in seen:
+                        if len(line) >= min(LEAST_NEAR_CHARS, long_chars) and (h := xxhash.xxh64_intdigest(line.encode(), 42)) not in seen:
                             new[h] = line
                             seen.add(h)
                 if len(seen) > LINES_REMEMBERED:
@@ -119,19 +129,27 @@ def line_keys(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
                 sizes = np.array([len(w) // 4 for w in wide])
                 letters = np.uint64(1) << (np.frombuffer(b"".join(wide), "<u4") & 63).astype(np.uint64)
                 letters = np.bitwise_xor.reduceat(letters, np.cumsum(sizes) - sizes)
-                parts = [substrings(n, edits) for n in sizes.tolist()]
-                keys = np.array([xxhash.xxh64_intdigest(w[4 * a : 4 * z], seed) for w, p in zip(wide, parts) for a, z, seed, _ in p], np.uint64)
-                probe = np.array([x[3] for p in parts for x in p], np.int8)
-                copies = np.array([len(p) for p in parts])
+                parts = [substrings(n, edits, long_chars) for n in sizes.tolist()]
+                found = [[(xxhash.xxh64_intdigest(w[4 * a : 4 * z], seed), probe) for a, z, seed, probe in p] for w, p in zip(wide, parts)]
+                for line, own in zip(new.values(), found):
+                    if edits and len(line) <= long_chars:
+                        own += [(xxhash.xxh64_intdigest(rest.encode(), 0), 0) for rest in shortened(line)]
+                keys = np.array([key for own in found for key, _ in own], np.uint64)
+                probe = np.array([x for own in found for _, x in own], np.int8)
+                copies = np.array([len(own) for own in found])
                 columns = [keys.view(np.int64), probe, np.repeat(np.fromiter(new, np.uint64, len(new)), copies).view(np.int64), np.repeat(letters, copies).view(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "probe", "line", "letters"])
 
     return docs.select("text").mapInArrow(work, "key long, probe tinyint, line long, letters long")
 
 
-def near_lines(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
-    """``a, b`` for each pair of different lines within ``edits`` edits, by hash."""
-    keys = line_keys(docs, edits, least_chars)
+def near_lines(docs: DataFrame, edits: int, long_chars: int) -> DataFrame:
+    """``a, b`` for each pair of different lines that are near, by hash.
+
+    Lines are near within ``edits`` edits, or one if the shorter has fewer than
+    ``long_chars`` characters.
+    """
+    keys = line_keys(docs, edits, long_chars)
     a, b = keys.alias("a"), keys.alias("b")
     alike = (
         (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line"))
@@ -140,7 +158,7 @@ def near_lines(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
     )
     pairs = stored(a.join(b, alike).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), "line_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).where(F.length("text") >= least_chars)
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).where(F.length("text") >= min(LEAST_NEAR_CHARS, long_chars))
     texts = stored(lines.select(F.xxhash64("text").alias("line"), "text").join(wanted, "line", "left_semi").dropDuplicates(["line"]), "line_texts")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +167,8 @@ def near_lines(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
                 rows = batch.slice(start, 2000)
                 both = list(zip(rows.column(2).to_pylist(), rows.column(3).to_pylist()))
                 near = [i for i, (x, y) in enumerate(both) if abs(len(x) - len(y)) <= edits]
-                near = np.array(near, np.int64)[edit_distances([both[i] for i in near], edits) <= edits]
+                allowed = np.array([edits if min(map(len, both[i])) >= long_chars else min(edits, 1) for i in near], np.int64)
+                near = np.array(near, np.int64)[edit_distances([both[i] for i in near], edits) <= allowed]
                 yield rows.select([0, 1]).take(pa.array(near, pa.int64()))
 
     first, second = (texts.select(F.col("line").alias(side), F.col("text").alias(f"text_{side}")) for side in ("a", "b"))
@@ -157,22 +176,23 @@ def near_lines(docs: DataFrame, edits: int, least_chars: int) -> DataFrame:
     return stored(compared.mapInArrow(measure, "a long, b long"), "near_lines")
 
 
-def duplicate_lines(docs: DataFrame, edits: int = 2, least_chars: int = 10, least_near_chars: int = 40) -> DataFrame:
+def duplicate_lines(docs: DataFrame, edits: int = 2, long_chars: int = 40) -> DataFrame:
     """``doc_id, line_no, class_doc_id, class_line_no, links`` for every line.
 
     Lines are split at line feeds and numbered from 0. Lines of a class are
     equal or joined by steps of at most ``edits`` edits; the class is named
     after its first line, by ``doc_id`` and line number. ``links`` counts the
-    different texts within that distance of the line. Lines under
-    ``least_chars`` characters are each a class of their own; those under
-    ``least_near_chars`` only match equal lines. A null text has no lines, an
-    empty one has one. ``doc_id`` must be unique and not null.
+    different texts within one such step of the line. A step to or from a line
+    under ``long_chars`` characters is one edit, and lines under
+    :data:`LEAST_NEAR_CHARS` only match equal ones. Empty lines are each a class
+    of their own. A null text has no lines, an empty one has one. ``doc_id``
+    must be unique and not null.
     """
-    links = near_lines(docs, edits, max(least_near_chars, least_chars, edits + 1))
+    links = near_lines(docs, edits, max(long_chars, edits + 1))
     degrees = links.select(F.explode(F.array("a", "b")).alias("line")).groupBy("line").agg(F.count("*").alias("links"))
     groups = connected_components(links).toDF("line", "group")
     occurrences = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text")).select(
-        "doc_id", "line_no", F.when(F.length("text") >= least_chars, F.xxhash64("text")).alias("line")
+        "doc_id", "line_no", F.when(F.col("text") != "", F.xxhash64("text")).alias("line")
     )
     place = F.struct("doc_id", "line_no")
     firsts = occurrences.where("line is not null").groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"))
