@@ -26,8 +26,12 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-#: Words with a digit or an at sign, which may be identifiers.
-CANDIDATE = r"(?<!\S)\S*[0-9@]\S*"
+#: A word of digits that may be part of a number: up to 8 digits, not an IP address.
+GROUP = r"(?!(?:[().-]{0,4}+[0-9]){9}|[0-9]++(?:\.[0-9]++){3})[(]*+[0-9][().0-9-]*+(?=[^\s\p{L}0-9@]*+(?:\s|\z))"
+#: What may be an identifier: groups of digits with single spaces between them,
+#: together no longer than the longest card number, or else a word with a digit
+#: or an at sign.
+CANDIDATE = rf"(?<!\S)(?:(?!\+?(?:[ ().-]{{0,4}}+[0-9]){{20}})\+?{GROUP}(?: (?:- )?{GROUP})++|\S*[0-9@]\S*)"
 #: Forms that a value found by context must have.
 FORMS = {
     "email": r"\A[^@\s]+@[^@\s]+\z",
@@ -56,22 +60,23 @@ def mentions(text: Column, pattern: str) -> Column:
     """All matches of a pattern with their place and the text around them.
 
     Places are counted in code points, from the lengths of the matches and of
-    the gaps between them.
+    the gaps between them. The text around a match may hold other matches.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    before = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    parts = F.zip_with(before, F.slice(gaps, 2, F.size(found)), lambda x, gap: F.struct(x["value"].alias("value"), x["gap"].alias("gap"), gap.alias("next")))
+    later = F.slice(found, 2, F.size(found))
+    after = F.zip_with(F.slice(gaps, 2, F.size(found)), later, lambda gap, value: F.left(F.concat(F.left(gap, F.lit(40)), F.when((F.length(gap) < 40) & value.isNotNull(), F.left(value, F.lit(40))).otherwise("")), F.lit(40)))
+    parts = F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"), after.alias("after"))
 
     def add(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        mention = F.struct(
-            start.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(60)).alias("before"), F.left(x["next"], F.lit(40)).alias("after")
-        )
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(mention)).alias("out"))
+        before = F.right(F.concat(done["last"], F.right(x["gap"], F.lit(60))), F.lit(60))
+        mention = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), before.alias("before"), x["after"].alias("after"))
+        last = F.right(F.concat(before, F.right(x["value"], F.lit(60))), F.lit(60))
+        return F.struct(end.alias("at"), last.alias("last"), F.concat(done["out"], F.array(mention)).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{MENTION}>").alias("out"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.array().cast(f"array<{MENTION}>").alias("out"))
     return F.aggregate(parts, start, add, lambda done: done["out"])
 
 

@@ -50,5 +50,23 @@ def test_contexts_reveal_unseen_identifiers(documents):
     assert not any(got[i].added for i in [*range(12), 13])
 
 
+def test_contexts_reveal_numbers_in_groups(documents):
+    texts = [f"{prose(i, 20)} please call me on +1 (555) 010-{1000 + i} after {prose(i + 99, 3)}" for i in range(12)]
+    texts += [f"{prose(i, 20)} charge my card 4111 1111 1111 1111{i:03} now" for i in range(1000) if luhn(f"4111111111111111{i:03}")][:12]
+    unseen = ["(555) 010-7788", "555 010 7788", "06 12 34 56 78", "555 - 010 - 7788", "555-010-7788"]
+    hidden = [f"room 12 please call me on {x} after lunch, 3 times" for x in unseen] + ["charge my card 4111 1111 1111 1112 now"]
+    got = {r.doc_id: r for r in personal_data(documents([*texts, *hidden])).collect()}
+    for i, (text, value) in enumerate(zip(hidden, [*unseen, "4111 1111 1111 1112"]), len(texts)):
+        start = text.index(value)
+        assert [tuple(s) for s in got[i].added] == [(2 if i == len(texts) + 5 else 3, start, start + len(value))], text
+
+
+def test_context_reaches_past_other_numbers(documents):
+    texts = [f"{prose(i, 20)} call room 12 +1 (555) 010-{1000 + i} after {prose(i + 99, 3)}" for i in range(12)]
+    unseen = "call room 12 555-010-7788 24 hours a day"
+    got = {r.doc_id: r for r in personal_data(documents([*texts, unseen])).collect()}
+    assert [tuple(s) for s in got[12].added] == [(3, 13, 25)]
+
+
 def test_empty_table(documents):
     assert personal_data(documents(["a"]).where("doc_id < 0")).count() == 0
