@@ -3,7 +3,7 @@
 The graph is built by NN-descent: neighbours of neighbours are likely to be
 neighbours, so the vectors around each node are compared with each other and
 every node keeps the nearest it has met. It starts from vectors that lie close
-together in a few random orderings. Queries walk the graph greedily: the
+together in a few random orderings of directions. Queries walk the graph greedily: the
 neighbours of the best nodes found so far are scored until none of the best is
 new. Nearness is the inner product; a further coordinate gives all vectors the
 same length in the graph, so long vectors are near to all.
@@ -37,19 +37,27 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
 
 
-def graph_points(nodes: DataFrame) -> DataFrame:
-    """``node, point``: vectors scaled to unit length by one more coordinate, in half precision."""
+def graph_points(nodes: DataFrame, orderings: int) -> DataFrame:
+    """``node, point, codes``: vectors scaled to unit length by one more coordinate, in half precision.
+
+    ``codes`` has the place in each ordering. It depends on a vector's direction
+    alone, so that one long vector does not bring all others together.
+    """
     longest = nodes.agg(F.max(F.sqrt(inner_product("embedding", "embedding")))).first()[0] or 1.0
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            points = []
-            for vector in b.column(1).to_pylist():
-                x = np.array(vector, np.float64) / longest
+            points, codes = [], []
+            vectors = np.array(b.column(1).to_pylist(), np.float64).reshape(b.num_rows, -1) if b.num_rows else np.zeros((0, 1))
+            for x in vectors / longest:
                 points.append(np.append(x, np.sqrt(max(0.0, 1 - x @ x))).astype("<f2").tobytes())
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(points, pa.binary())], ["node", "point"])
+            for seed in range(orderings):
+                sides = vectors @ np.random.default_rng(seed).normal(size=(vectors.shape[1], ORDER_BITS)) > 0
+                codes.append(np.bitwise_xor.accumulate(sides, axis=1) @ (1 << np.arange(ORDER_BITS)[::-1]))
+            places = pa.array(list(np.array(codes, np.int64).reshape(orderings, -1).T), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(points, pa.binary()), places], ["node", "point", "codes"])
 
-    return nodes.select("node", "embedding").mapInArrow(work, "node long, point binary")
+    return nodes.select("node", "embedding").mapInArrow(work, "node long, point binary, codes array<long>")
 
 
 def compare_groups(groups: DataFrame, most: int) -> DataFrame:
@@ -108,17 +116,12 @@ def neighbour_graph(nodes: DataFrame, degree: int = 32, orderings: int = 8, roun
     ``nodes(node, embedding)`` has different vectors only. Work and shuffled
     data per round are in proportion to the number of nodes.
     """
-    points = stored(graph_points(nodes), "graph_points")
+    placed = stored(graph_points(nodes, orderings), "graph_points")
+    points = placed.select("node", "point")
     edges = None
     for seed in range(orderings):
-        def place(batches: Iterator[pa.RecordBatch], seed=seed) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                x = np.frombuffer(b"".join(b.column(1).to_pylist()), "<f2").reshape(b.num_rows, -1).astype(np.float32)
-                sides = x @ np.random.default_rng(seed).normal(size=(x.shape[1] if b.num_rows else 1, ORDER_BITS)).astype(np.float32) > 0
-                code = np.bitwise_xor.accumulate(sides, axis=1) @ (1 << np.arange(ORDER_BITS)[::-1])
-                yield pa.RecordBatch.from_arrays([*b.columns, pa.array(code, pa.int64())], ["node", "point", "code"])
-
-        ordered = points.mapInArrow(place, "node long, point binary, code long").repartitionByRange("code", "node").sortWithinPartitions("code", "node")
+        order = placed.select("node", "point", F.col("codes")[seed].alias("code"), F.xxhash64("node", F.lit(seed)).alias("tie"))
+        ordered = order.repartitionByRange("code", "tie").sortWithinPartitions("code", "tie")
         blocks = ordered.withColumn("place", F.floor(F.monotonically_increasing_id() / BLOCK)).withColumn("floor", F.lit(-2.0).cast("float"))
         found = compare_groups(blocks, degree)
         edges = found if edges is None else edges.union(found)

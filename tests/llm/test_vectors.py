@@ -46,6 +46,17 @@ def test_recall_when_blocks_are_smaller_than_the_table(spark, monkeypatch):
     assert len(got) == len(want) and len(want & {tuple(r) for r in got}) >= 0.9 * len(want)
 
 
+def test_start_blocks_do_not_depend_on_the_longest_vector(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 100)
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(30, 16))
+    vectors = centres[np.arange(1500) % 30] + rng.normal(size=(1500, 16)) * 0.3
+    vectors[0] *= 1000
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, embedding array<double>")
+    met = module.neighbour_graph(nodes, degree=10, rounds=0).where("node > 0 and neighbour > 0").collect()
+    assert sum(r.node % 30 == r.neighbour % 30 for r in met) >= 0.9 * len(met)
+
+
 @pytest.mark.parametrize("rows", [[], [(20, [1.0, 2.0], "")]])
 def test_without_candidates(spark, rows):
     assert nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0).count() == 0
