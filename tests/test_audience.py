@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compared_tables import data_dir
 from linkforge import jobs
 from linkforge.operators import audience as aud
 from linkforge.operators import calendar as cal

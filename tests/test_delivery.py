@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 from pyspark import cloudpickle
 
-from conftest import data_dir, duck
+from compared_tables import data_dir, duck
 from linkforge import jobs
 from linkforge.operators import delivery as dlv
 from linkforge.sources import results_store

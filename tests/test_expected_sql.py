@@ -13,7 +13,7 @@ import pytest
 
 import linkforge
 from linkforge import jobs
-from conftest import data_dir, duck, rows_of, sql_rows
+from compared_tables import data_dir, duck, rows_of, sql_rows
 
 SQL_FILES = {p.stem: p for p in Path(linkforge.__file__).parent.rglob("*.sql")}
 FOLDERS = ["sf0.01", "odd"]

@@ -12,7 +12,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from compared_tables import data_dir
 from linkforge import jobs
 from linkforge.functions.stamps import instant_for_run_id
 from linkforge.operators.delivery import RecordedRunner

@@ -3,7 +3,7 @@ Python runs outside delivery."""
 
 from __future__ import annotations
 
-from conftest import data_dir
+from compared_tables import data_dir
 from linkforge import jobs
 
 

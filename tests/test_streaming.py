@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, duck, rows_of, sql_rows
+from compared_tables import data_dir, duck, rows_of, sql_rows
 from linkforge.sources import tables as tb
 from linkforge.streaming import queries as sq
 
