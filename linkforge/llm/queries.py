@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.llm import bpe, decontamination, languages, lines, personal_data, quality, simhash, token_files, vectors, web_archive
+from linkforge.llm import bpe, decontamination, languages, lexical_search, lines, personal_data, quality, simhash, token_files, vectors, web_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = table(spark, data_dir, "labels").where(~held_out)
     return quality.document_quality(table(spark, data_dir, "documents"), labels).withColumn("held_out", held_out)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that score highest for each item of ``benchmark``."""
+    return lexical_search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), most=10)
