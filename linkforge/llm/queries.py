@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.llm import bpe, decontamination, languages, lexical_search, lines, personal_data, quality, simhash, token_files, vectors, web_archive
+from linkforge.llm import bpe, decontamination, infilling, languages, lexical_search, lines, personal_data, quality, simhash, token_files, vectors, web_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +104,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that score highest for each item of ``benchmark``."""
     return lexical_search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), most=10)
+
+
+def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and put back together."""
+    examples = infilling.fill_in_middle(table(spark, data_dir, "documents"))
+    hashed = examples.withColumn("output_sha256", F.sha2("output", 256))
+    return infilling.with_text(hashed).withColumn("restored_sha256", F.sha2("text", 256)).drop("text")
