@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkforge.llm import bpe, decontamination, infilling, languages, lexical_search, lines, personal_data, quality, simhash, token_files, vectors, web_archive
+from linkforge.llm import bpe, decontamination, infilling, languages, lexical_search, lines, personal_data, quality, simhash, token_files, vector_duplicates, vectors, web_archive
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,3 +111,8 @@ def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = infilling.fill_in_middle(table(spark, data_dir, "documents"))
     hashed = examples.withColumn("output_sha256", F.sha2("output", 256))
     return infilling.with_text(hashed).withColumn("restored_sha256", F.sha2("text", 256)).drop("text")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return vector_duplicates.near_duplicate_vectors(table(spark, data_dir, "embeddings"), cosine=0.9)
