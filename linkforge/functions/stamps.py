@@ -110,3 +110,12 @@ def instant_for_run_id(run_id: str, zone: str = DEFAULT_ZONE) -> datetime:
 
     local = datetime.strptime(run_id[:15], "%Y%m%d_%H%M%S").replace(tzinfo=ZoneInfo(zone))
     return local.astimezone(timezone.utc)
+
+
+def run_id_instant(run_id: Column | str, zone: str = DEFAULT_ZONE) -> Column:
+    """The instant whose local time in ``zone`` a run id states, or null if its
+    text isn't a real local time written ``yyyyMMdd_HHmmss``."""
+    text = _col(run_id)
+    parts = [F.substring(text, at, size).try_cast("int") for at, size in ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2), (14, 2))]
+    instant = F.try_make_timestamp(*parts, F.lit(zone))
+    return F.when(run_id_text(instant, zone) == text, instant)

@@ -28,6 +28,7 @@ from linkforge.operators import ledger as led
 from linkforge.operators import repairs as rep
 from linkforge.operators import runlog as rl
 from linkforge.plans import pipeline as pl
+from linkforge.plans import upkeep as uk
 from linkforge.plans.run import RunContext
 from linkforge.sources import exports as ex
 from linkforge.sources import ledger_store as ls
@@ -263,6 +264,14 @@ def retry_outcomes(spark: SparkSession, data_dir: str, max_attempts: int = 3) ->
     return dlv.retry_outcomes(_results(spark, data_dir), max_attempts)
 
 
+def recover_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dlv.recovered_results(tb.read_table(spark, data_dir, tb.TRANSCRIPT))
+
+
+def failure_log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dlv.failure_log_patterns(_results(spark, data_dir))
+
+
 def campaign_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dlv.campaign_success_rates(dlv.retry_outcomes(_results(spark, data_dir), 3))
 
@@ -346,16 +355,20 @@ def ledger_account_audit(spark: SparkSession, data_dir: str, account_ids: list[s
     """Ledger trail of the given accounts; by default, every account the
     latest run linked to its largest campaign."""
     ledger = _ledger_history(spark, data_dir)
+    return led.ledger_account_audit(ledger, _requested_accounts(spark, ledger, account_ids))
+
+
+def _requested_accounts(spark, ledger: DataFrame, account_ids: list[str] | None) -> DataFrame:
+    """``requested_id`` of the given accounts, by default every account the
+    latest run linked to its largest campaign."""
     if account_ids is None:
         latest = ledger.agg(F.max("run_id")).first()[0]
         of_run = ledger.where(F.col("run_id") == F.lit(latest))
         top = of_run.groupBy("campaign_id").count().orderBy(F.desc("count"), "campaign_id").first()
-        requested = of_run.where(F.col("campaign_id") == F.lit(top["campaign_id"] if top else None)).select(
+        return of_run.where(F.col("campaign_id") == F.lit(top["campaign_id"] if top else None)).select(
             F.col("account_id").alias("requested_id")
         )
-    else:
-        requested = spark.createDataFrame([(a,) for a in account_ids], "requested_id string")
-    return led.ledger_account_audit(ledger, requested)
+    return spark.createDataFrame([(a,) for a in account_ids], "requested_id string")
 
 
 # --------------------------------------------------------------- run log
@@ -549,10 +562,7 @@ def ledger_ensure(spark: SparkSession, data_dir: str, namespace: str = "audit",
     ls.ensure(spark, namespace, table, f"{root}/empty")
     seeded = ls.ensure(spark, namespace, f"{table}_hist", f"{root}/history")
     ls.import_rows(spark, seeded, _ledger_history(spark, data_dir))
-    before = ls.read(spark, seeded).count()
     ls.ensure(spark, namespace, f"{table}_hist", f"{root}/history")
-    if ls.read(spark, seeded).count() != before:
-        raise RuntimeError("ensuring an existing ledger changed its rows")
     return ls.describe(spark, name)
 
 
@@ -593,15 +603,17 @@ def replay_run(spark: SparkSession, data_dir: str, run_id: str | None = None, ru
     """Replay delivery and the ledger from a saved snapshot alone.
 
     Returns the ledger rows of the run id, none if the snapshot is missing or
-    empty. Without ``snapshot_root`` the snapshot is built first."""
+    empty or the run date invalid. Without ``snapshot_root`` the snapshot is
+    built first."""
     ctx, run_date = _context(spark, data_dir, "replay", run_id, run_date, instant, job_name)
     if snapshot_root:
         ctx = replace(ctx, snapshot_location=snapshot_root)
-    else:
+    elif isinstance(run_date, date):
         _snapshot(spark, data_dir, ctx, run_date)
     handler = dlv.RecordedRunner(_results(spark, data_dir), ctx.run_id)
-    code = pl.replay_run(spark, None, run_date, handler, ctx).first()["code"]
-    return ls.read(spark, ctx.ledger).where(F.lit(code != 2)).where(F.col("run_id") == F.lit(ctx.run_id))
+    summary = pl.replay_run(spark, None, run_date, handler, ctx).first()
+    replayed = F.lit(summary["audience_rows"] > 0)
+    return ls.read(spark, ctx.ledger).where(replayed).where(F.col("run_id") == F.lit(ctx.run_id))
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, run_id: str | None = None, job_name: str = "AUDIENCE") -> DataFrame:
@@ -719,6 +731,55 @@ def deliver_missing_links(spark: SparkSession, data_dir: str, instant: datetime
     return ls.read(spark, ledger).where(F.col("run_id") == F.lit(run_id))
 
 
+def complete_ledger(spark: SparkSession, data_dir: str, instant: datetime | None = None,
+                    ledger: str | None = None, job_name: str = "AUDIENCE") -> DataFrame:
+    """Append the links that stopped runs delivered but never recorded, with
+    the job runner's outcome, and return them. Nothing is delivered.
+
+    ``ledger`` defaults to a new table that starts as the stored history. The
+    rows are stored before they are appended; a second pass adds nothing. The
+    instant written with them defaults to now."""
+    root = fresh_dir(spark, "complete_ledger")
+    ledger = ledger or _ledger_copy(spark, data_dir, root)
+    missing = rep.unrecorded_links(_calendar(spark, data_dir), _audience(spark, data_dir), _results(spark, data_dir), ls.read(spark, ledger))
+    stamped = missing.withColumns({"collected_at": whole_second(instant_literal(instant or datetime.now(timezone.utc))), "job_name": F.lit(job_name)})
+    stamped.select(*tb.LEDGER_COLUMNS).write.parquet(f"{root}/rows")
+    rows = spark.read.schema(tb.LEDGER_SCHEMA).parquet(f"{root}/rows")
+    ls.import_rows(spark, ledger, rows)
+    return rows
+
+
+def refresh_snapshots(spark: SparkSession, data_dir: str, since: datetime | None = None, root: str | None = None) -> DataFrame:
+    """Bring the snapshots of all run dates up to date with rows loaded after
+    ``since``, by default the latest job-runner run, and report what they gained.
+
+    Without ``root`` the snapshots are first written as they were at ``since``."""
+    calendar, audience = _calendar(spark, data_dir), _audience(spark, data_dir)
+    since = since or instant_for_run_id(default_run_id(_results(spark, data_dir)))
+    work = fresh_dir(spark, "refresh")
+    if root is None:
+        root = f"{work}/snapshots"
+        sn.write_snapshots(aud.snapshot_all_run_dates(calendar, audience.where(F.col("loaded_at") <= instant_literal(since))), root)
+    return uk.refresh_snapshots(calendar, audience, since, root, f"{work}/steps")
+
+
+def erase_accounts(spark: SparkSession, data_dir: str, account_ids: list[str] | None = None, ledger: str | None = None,
+                   snapshot_root: str | None = None, lists: str | None = None) -> DataFrame:
+    """Erase accounts from a ledger, the saved snapshots and the account lists
+    exported to the folder ``lists``, and count the rows erased for each.
+
+    ``account_ids`` defaults to every account the latest run linked to its
+    largest campaign. The ledger and the snapshots default to new ones that hold
+    the stored history and the audience of all run dates."""
+    work = fresh_dir(spark, "erase")
+    requested = _requested_accounts(spark, _ledger_history(spark, data_dir), account_ids)
+    ledger = ledger or _ledger_copy(spark, data_dir, work)
+    if snapshot_root is None:
+        snapshot_root = f"{work}/snapshot_copies"
+        sn.write_snapshots(snapshot_all_run_dates_rows(spark, data_dir), snapshot_root)
+    return uk.erase_accounts(spark, requested, ledger, snapshot_root, f"{work}/steps", lists)
+
+
 def backfill_run_dates(spark: SparkSession, data_dir: str, first=None, last=None,
                        base_instant: datetime | None = None, job_name: str = "AUDIENCE") -> DataFrame:
     """``link_campaigns`` for every run date of a range, into one ledger that

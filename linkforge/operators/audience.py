@@ -137,19 +137,22 @@ def campaign_ordinal(cleaned: DataFrame) -> DataFrame:
 
 
 def audience_counts(calendar: DataFrame, audience: DataFrame, run_date: date) -> DataFrame:
-    """Calendar rows, raw rows, cleaned rows and distinct campaigns of a run date."""
+    """Calendar rows, raw rows, cleaned rows and distinct campaigns of a run date.
+
+    Rows are counted per distinct pair, then per campaign, so the audience is
+    scanned once and only the last step brings all counts together.
+    """
     due, candidates = resolve_due_date(calendar, run_date)
-    raw = audience_filter(audience, due)
-    cleaned = cleaned_audience(calendar, audience, run_date, due_date=due, resolved=True)
-    raw_n = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    clean_n = cleaned.agg(
-        F.count(F.lit(1)).alias("clean_rows"), F.count_distinct("campaign_id").alias("campaigns")
+    pairs = audience_filter(audience, due).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"))
+    per_campaign = pairs.groupBy(campaign_id_value("campaign_id_raw").alias("campaign_id")).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("pairs")
     )
-    return raw_n.crossJoin(clean_n).select(
+    valid = F.col("campaign_id").isNotNull()
+    return per_campaign.agg(
         F.lit(candidates).cast("bigint").alias("calendar_rows"),
-        F.col("raw_rows").cast("bigint"),
-        F.col("clean_rows").cast("bigint"),
-        F.col("campaigns").cast("bigint"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("raw_rows"),
+        F.coalesce(F.sum(F.when(valid, F.col("pairs"))), F.lit(0)).cast("bigint").alias("clean_rows"),
+        F.count("campaign_id").cast("bigint").alias("campaigns"),
     )
 
 

@@ -17,10 +17,10 @@ from typing import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkforge.functions.text import SUCCEEDED, is_success, normalize_status
+from linkforge.functions.text import SUCCEEDED, is_success, normalize_status, strip_ws
 
 RESULT_SCHEMA = "campaign_id bigint, status string, log string"
 FAILED = "FAILED"
@@ -300,3 +300,53 @@ def results_coverage(cleaned: DataFrame, job_results: DataFrame, run_id: str) ->
         F.coalesce("in_results", F.lit(False)).alias("in_results"),
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
     )
+
+
+def recovered_results(transcript: DataFrame, wait_seconds: int = 600) -> DataFrame:
+    """Delivery results rebuilt from the job runner's events, one per run and campaign.
+
+    An upload is confirmed when a success was recorded within ``wait_seconds``
+    of its start; a later one came after the client had given up, so the list
+    may have been uploaded, and its accounts linked, again. ``times_linked``
+    counts every upload that succeeded at any time. All steps use one shuffle
+    by run and campaign.
+    """
+    upload = ["run_id", "campaign_id", "upload_no"]
+    placed = transcript.repartition("run_id", "campaign_id")
+    start = F.min(F.when(F.col("event") == "UPLOAD", F.col("recorded_at"))).over(Window.partitionBy(*upload))
+    success = (F.col("event") == "STATUS") & is_success("status")
+    in_time = success & F.col("recorded_at").between(F.col("start"), F.col("start") + F.make_dt_interval(secs=F.lit(wait_seconds)))
+    answer = F.struct(F.coalesce("log", F.lit("")).alias("log"))
+    uploads = placed.withColumn("start", start).groupBy(*upload).agg(
+        F.min_by(F.when(in_time, answer), F.when(in_time, F.struct("recorded_at", "event_id"))).alias("answer"),
+        F.max(success).alias("linked"),
+    )
+    confirmed = F.col("answer").isNotNull()
+    return uploads.groupBy("run_id", "campaign_id").agg(
+        F.count(F.lit(1)).alias("uploads"),
+        F.when(F.max(confirmed), SUCCEEDED).otherwise(FAILED).alias("status"),
+        F.coalesce(F.min_by("answer.log", F.when(confirmed, F.col("upload_no"))), F.lit("")).alias("log"),
+        F.count_if("linked").alias("times_linked"),
+    )
+
+
+def failure_log_patterns(job_results: DataFrame) -> DataFrame:
+    """Kinds of log line found in failed attempts, and how often successful ones have them.
+
+    Numbers in a line are replaced by ``#``. Only attempts whose reports agree
+    count, each once per kind of line. Rows are first reduced to one per
+    pattern, run and campaign, so a line that every log has is spread over
+    many tasks.
+    """
+    answers = _answers(job_results).where(F.col("variants") == 1)
+    patterns = F.transform(F.split("log", "\n"), lambda line: F.regexp_replace(strip_ws(line), "[0-9]+", "#"))
+    failed = ~F.coalesce(F.col("s") == SUCCEEDED, F.lit(False))
+    lines = answers.select("run_id", "campaign_id", failed.alias("failed"), F.explode(F.array_distinct(patterns)).alias("pattern"))
+    per_list = lines.where("pattern <> ''").groupBy("pattern", "run_id", "campaign_id").agg(
+        F.count_if("failed").alias("failed"), F.count_if(~F.col("failed")).alias("succeeded")
+    )
+    hit = F.col("failed") > 0
+    return per_list.groupBy("pattern").agg(
+        F.sum("failed").alias("failed"), F.sum("succeeded").alias("succeeded"),
+        F.count_distinct(F.when(hit, F.col("run_id"))).alias("runs"), F.count_distinct(F.when(hit, F.col("campaign_id"))).alias("campaigns"),
+    ).where(hit).withColumn("failed_share", F.col("failed") / (F.col("failed") + F.col("succeeded")))

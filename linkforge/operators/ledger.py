@@ -136,7 +136,7 @@ def ledger_latest_status(ledger: DataFrame) -> DataFrame:
     )
     return (
         ledger.groupBy("due_date", "campaign_id", "account_id")
-        .agg(F.max(order).alias("m"), F.count_distinct("run_id").cast("bigint").alias("runs"))
+        .agg(F.max(order).alias("m"), F.size(F.collect_set("run_id")).cast("bigint").alias("runs"))
         .select(
             "due_date", "campaign_id", "account_id",
             F.col("m.run_id").alias("run_id"),
@@ -190,9 +190,9 @@ def account_link_history(ledger: DataFrame) -> DataFrame:
     """Per exact account text: runs, campaigns, due dates and failed rows."""
     s = _norm_status()
     return ledger.groupBy("account_id").agg(
-        F.count_distinct("run_id").cast("bigint").alias("runs"),
-        F.count_distinct("campaign_id").cast("bigint").alias("campaigns"),
-        F.count_distinct("due_date").cast("bigint").alias("due_dates"),
+        F.size(F.collect_set("run_id")).cast("bigint").alias("runs"),
+        F.size(F.collect_set("campaign_id")).cast("bigint").alias("campaigns"),
+        F.size(F.collect_set("due_date")).cast("bigint").alias("due_dates"),
         F.min("due_date").alias("first_due_date"),
         F.max("due_date").alias("last_due_date"),
         F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -225,7 +225,8 @@ def run_id_conflicts(ledger: DataFrame, job_results: DataFrame) -> DataFrame:
     date stamp matches none of its run dates; plus presence in the runner
     history."""
     stamp_date = F.try_to_date(F.substring("run_id", 1, 8), "yyyyMMdd")
-    per_run = ledger.groupBy("run_id").agg(
+    stamps = ledger.select("run_id", "run_date", "due_date", "collected_at", "job_name").distinct()
+    per_run = stamps.groupBy("run_id").agg(
         F.count_distinct("run_date").cast("bigint").alias("run_dates"),
         F.count_distinct("due_date").cast("bigint").alias("due_dates"),
         F.count_distinct("collected_at").cast("bigint").alias("collected"),

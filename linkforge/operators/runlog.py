@@ -152,7 +152,3 @@ def failure_streaks(run_log: DataFrame, zone: str = DEFAULT_ZONE, block_days: in
             F.coalesce(F.col("open_len"), F.lit(0)).cast("bigint").alias("current"),
         )
     )
-
-
-def run_metrics_append(run_log: DataFrame, record: DataFrame) -> DataFrame:
-    return run_log.unionByName(record)

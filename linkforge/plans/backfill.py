@@ -151,6 +151,9 @@ def _backfill_chunk(
         if path_exists(spark, ctx.results_root) else
         spark.createDataFrame([], "campaign_id bigint, status string, log string, run_id string")
     )
+    # A rerun may find stored results of campaigns that have left the audience.
+    results = results.join(snap.select("run_id", "campaign_id").distinct(), ["run_id", "campaign_id"], "left_semi") \
+        .select("campaign_id", "status", "log", "run_id")
     (
         results.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .options(header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").partitionBy("run_id").csv(f"{ctx.root}/reports")

@@ -199,6 +199,13 @@ def deliver_and_record(
     return summary
 
 
+def _invalid_run_date(spark: SparkSession, run_date, ctx: RunContext) -> DataFrame:
+    """The FAILURE summary; nothing is written but the metrics record."""
+    log.error("invalid run date %r", run_date)
+    _record_metrics(spark, ctx, FAILURE)
+    return run_summary(spark, None, None, None, None, None, ctx.run_id, ctx.ledger)
+
+
 def link_campaigns(
     spark: SparkSession, calendar: DataFrame, audience: DataFrame, run_date, handler, ctx: RunContext
 ) -> DataFrame:
@@ -211,10 +218,7 @@ def link_campaigns(
     try:
         parsed = cal.parse_run_date_param(run_date, ctx.instant.date())
     except ValueError:
-        log.error("invalid run date %r", run_date)
-        summary = run_summary(spark, calendar, None, None, None, None, ctx.run_id, ctx.ledger)
-        _record_metrics(spark, ctx, FAILURE)
-        return summary
+        return _invalid_run_date(spark, run_date, ctx)
     built = build_audience(spark, calendar, audience, parsed, ctx)
     if built.empty:
         empty = spark.createDataFrame([], results_store.RESULT_SCHEMA)
@@ -239,15 +243,13 @@ def replay_run(spark: SparkSession, calendar: DataFrame | None, run_date, handle
     """Delivery and ledger writing from a saved snapshot only.
 
     The snapshot's declared schema carries both dates; the sources are not
-    read. A missing snapshot means NO_DATA: nothing is written but the
-    metrics record.
+    read. A missing or empty snapshot means NO_DATA and an invalid run date
+    FAILURE: nothing is written but the metrics record.
     """
-    run_date = cal.parse_run_date_param(run_date, ctx.instant.date())
-    if not snapshot.snapshot_exists(spark, ctx.snapshot_root, run_date):
-        _record_metrics(spark, ctx, NO_DATA)
-        return spark.createDataFrame(
-            [(run_date, None, 0, 0, 0, 0, 0, 0, ctx.ledger, NO_DATA, 2)], SUMMARY_SCHEMA
-        )
+    try:
+        run_date = cal.parse_run_date_param(run_date, ctx.instant.date())
+    except ValueError:
+        return _invalid_run_date(spark, run_date, ctx)
     snap = snapshot.read_snapshot(spark, ctx.snapshot_root, run_date)
     if snap.isEmpty():
         _record_metrics(spark, ctx, NO_DATA)

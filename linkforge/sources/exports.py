@@ -37,9 +37,11 @@ _REPORT_SCHEMA = T.StructType(
 )
 
 
-def export_campaigns(cleaned: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> str:
+def export_campaigns(cleaned: DataFrame, path: str, max_records_per_file: int = 5_000_000, keep_others: bool = False) -> str:
     """Write one account list per campaign under ``path``.
 
+    Lists of other campaigns are replaced as well unless ``keep_others``.
+
     Rows are range-partitioned by campaign and account: a small campaign's
     list is one file, the large campaign is written by several tasks, and
     files also roll over at ``max_records_per_file``.
@@ -51,12 +53,18 @@ def export_campaigns(cleaned: DataFrame, path: str, max_records_per_file: int =
         .write.mode("overwrite")
         .options(**LIST_OPTIONS)
         .option("maxRecordsPerFile", max_records_per_file)
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy("campaign_id")
         .csv(path)
     )
     return path
 
 
+def clear_list(spark: SparkSession, path: str, campaign_id: int) -> None:
+    """Leave a campaign's exported list without records."""
+    spark.createDataFrame([], "account_id string").write.mode("overwrite").csv(f"{path.rstrip('/')}/campaign_id={campaign_id}")
+
+
 def read_campaign_lists(spark: SparkSession, path: str, with_run_id: bool = False) -> DataFrame:
     """Every exported record read back: ``campaign_id`` (from the folder) and
     ``account_id`` as written; null and empty accounts both come back empty.

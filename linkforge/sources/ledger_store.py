@@ -126,6 +126,22 @@ def overwrite_partitions(spark: SparkSession, name: str, rows: DataFrame) -> Non
     spark.catalog.refreshTable(name)
 
 
+def clear_partition(spark: SparkSession, name: str, run_id: str, job_name: str) -> None:
+    """Leave a (run id, job name) partition of the ledger without rows."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, "static")
+    spark.conf.set(key, "static")
+    try:
+        empty = ", ".join(f"CAST(NULL AS {LEDGER_SCHEMA[c].dataType.simpleString()})" for c in _DATA_COLUMNS)
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {name} PARTITION (run_id = :run_id, job_name = :job_name) SELECT {empty} WHERE false",
+            args={"run_id": run_id, "job_name": job_name},
+        )
+    finally:
+        spark.conf.set(key, before)
+    spark.catalog.refreshTable(name)
+
+
 def read(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).select(*LEDGER_COLUMNS)
 

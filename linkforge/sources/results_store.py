@@ -32,13 +32,15 @@ def deliver_once(spark: SparkSession, root: str, run_id: str, cleaned: DataFrame
                  deliver: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Stored results of ``run_id`` for all campaigns of ``cleaned``.
 
-    Only campaigns without a stored result are delivered; theirs are added."""
+    Only campaigns without a stored result are delivered; theirs are added.
+    Results of campaigns that have left the audience stay stored, since their
+    lists were delivered, but are not returned."""
     path = results_path(root, run_id)
     todo = cleaned
     if path_exists(spark, path):
         stored = spark.read.schema(RESULT_SCHEMA).parquet(path)
         todo = cleaned.join(stored.select("campaign_id"), "campaign_id", "left_anti")
-        if todo.where("campaign_id is not null").isEmpty():
-            return stored
-    deliver(todo).write.mode("append").parquet(path)
-    return spark.read.schema(RESULT_SCHEMA).parquet(path)
+    if not todo.where("campaign_id is not null").isEmpty() or not path_exists(spark, path):
+        deliver(todo).write.mode("append").parquet(path)
+    stored = spark.read.schema(RESULT_SCHEMA).parquet(path)
+    return stored.join(cleaned.select("campaign_id").distinct(), "campaign_id", "left_semi")

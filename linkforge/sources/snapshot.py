@@ -93,9 +93,3 @@ def read_snapshot(spark: SparkSession, root: str, run_date: date) -> DataFrame:
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
     data = spark.read.schema(_DATA_SCHEMA).parquet(path)
     return data.select(F.lit(run_date).cast("date").alias("run_date"), "due_date", "account_id", "campaign_id")
-
-
-def snapshot_exists(spark: SparkSession, root: str, run_date: date) -> bool:
-    from linkforge.workspace import path_exists
-
-    return path_exists(spark, snapshot_path(root, run_date))

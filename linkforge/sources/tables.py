@@ -16,6 +16,7 @@ JOB_RESULTS = "job_results"
 SOURCE_PAGES = "source_pages"
 LEDGER_HISTORY = "ledger_history"
 RUN_LOG = "run_log"
+TRANSCRIPT = "runner_transcript"
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -68,6 +69,18 @@ SCHEMAS: dict[str, T.StructType] = {
         ]
     ),
     LEDGER_HISTORY: LEDGER_SCHEMA,
+    TRANSCRIPT: T.StructType(
+        [
+            T.StructField("event_id", T.LongType()),
+            T.StructField("run_id", T.StringType()),
+            T.StructField("campaign_id", T.LongType()),
+            T.StructField("upload_no", T.IntegerType()),
+            T.StructField("event", T.StringType()),
+            T.StructField("status", T.StringType()),
+            T.StructField("log", T.StringType()),
+            T.StructField("recorded_at", T.TimestampType()),
+        ]
+    ),
     RUN_LOG: T.StructType([T.StructField(c, T.StringType()) for c in RUN_METRICS_COLUMNS]),
 }
 

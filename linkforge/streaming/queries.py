@@ -147,13 +147,11 @@ def run_outcome_stream_upsert(stream: DataFrame, root: str, max_attempts: int =
             batch.write.mode("overwrite").partitionBy("run_id")
             .parquet(f"{reports_path}/epoch={epoch}")
         )
-        touched = [r.run_id for r in batch.select("run_id").distinct().collect()]
-        if not touched:
-            return
+        touched = batch.select("run_id").distinct()
         with_parts = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
         reports = (
             spark.read.schema(with_parts).parquet(reports_path)
-            .where(F.col("run_id").isin(touched) & (F.col("epoch") <= epoch))
+            .where(F.col("epoch") <= epoch).join(touched, "run_id", "left_semi")
             .select(*[f.name for f in schema.fields])
         )
         (
@@ -188,6 +186,9 @@ CAPTURE_SCHEMA = T.StructType(
 )
 
 
+CHANGE_SCHEMA = T.StructType([T.StructField("query_id", T.StringType())])
+
+
 def run_pages_stream_decode(stream: DataFrame, root: str) -> DataFrame:
     """Decode two-field audience responses as they arrive.
 
@@ -195,19 +196,32 @@ def run_pages_stream_decode(stream: DataFrame, root: str) -> DataFrame:
     row per schema-bearing response, so a per-query catalog of field lists)
     and the responses still held because their query's schema has not
     arrived. Each batch decodes its own responses plus the held ones whose
-    schema is now known, and keeps the rest held; no earlier decoded response
-    is read again.
+    schema is now known, and keeps the rest held.
+
+    The schema that counts is that of a query's first page. If it arrives after
+    a later page's and differs, all responses of that query are decoded again,
+    and rows decoded before that batch no longer count. Only such a batch reads
+    earlier responses.
     """
     spark = stream.sparkSession
     captures_path, held_path, out_path = f"{root}/captures", f"{root}/held", f"{root}/decoded"
+    pages_path, changes_path = f"{root}/pages", f"{root}/changes"
     page_schema = SCHEMAS[SOURCE_PAGES]
     held = VersionedTable(held_path, ["page_id"], page_schema)
 
     def step(batch: DataFrame, epoch: int) -> None:
+        append_epoch(batch, pages_path, epoch)
         append_epoch(pg.schema_captures(pg.parse_pages(batch)), captures_path, epoch)
         known = pg.first_fields(read_epochs(spark, captures_path, CAPTURE_SCHEMA, before=epoch + 1))
+        before = pg.first_fields(read_epochs(spark, captures_path, CAPTURE_SCHEMA, before=epoch))
+        differs = ~F.col("fields").eqNullSafe(F.col("earlier"))
+        append_epoch(known.join(before.withColumnRenamed("fields", "earlier"), "query_id").where(differs).select("query_id"), changes_path, epoch)
+        changed = spark.read.schema(CHANGE_SCHEMA).parquet(f"{changes_path}/epoch={epoch}")
         earlier = held.latest(spark, before=epoch)
         pending = batch if earlier is None else batch.unionByName(earlier)
+        if not changed.isEmpty():
+            again = read_epochs(spark, pages_path, page_schema, before=epoch + 1).join(changed, "query_id", "left_semi")
+            pending = pending.join(changed, "query_id", "left_anti").unionByName(again)
         parsed = pg.parse_pages(pending)
         append_epoch(pg.decode_with_fields(parsed, known), out_path, epoch)
         held.replace(pending.join(known.select("query_id"), "query_id", "left_anti"), epoch)
@@ -217,7 +231,9 @@ def run_pages_stream_decode(stream: DataFrame, root: str) -> DataFrame:
         .foreachBatch(step).trigger(availableNow=True).start()
     )
     _await(q)
-    return read_epochs(spark, out_path, DECODED_SCHEMA)
+    last_change = read_epochs(spark, changes_path, CHANGE_SCHEMA, with_number=True).groupBy("query_id").agg(F.max("epoch").alias("since"))
+    decoded = read_epochs(spark, out_path, DECODED_SCHEMA, with_number=True).join(last_change, "query_id", "left")
+    return decoded.where(F.col("since").isNull() | (F.col("epoch") >= F.col("since"))).select(*[f.name for f in DECODED_SCHEMA.fields])
 
 
 # ---------------------------------------------------------------- ledger dedup

@@ -55,15 +55,16 @@ def append_epoch(df: DataFrame, path: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch}")
 
 
-def read_epochs(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+def read_epochs(spark: SparkSession, path: str, schema, before: int | None = None, with_number: bool = False) -> DataFrame:
     """Rows of all epochs written under ``path`` (only epochs below ``before``
-    when given, so a replayed epoch sees what its first attempt saw)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+    when given, so a replayed epoch sees what its first attempt saw), with
+    their ``epoch`` if ``with_number``."""
     with_epoch = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], with_epoch if with_number else schema)
     df = spark.read.schema(with_epoch).parquet(path)
     if before is not None:
         df = df.where(F.col("epoch") < before)
-    return df.select(*[f.name for f in schema.fields])
+    return df if with_number else df.select(*[f.name for f in schema.fields])
 
 

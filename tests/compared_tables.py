@@ -11,7 +11,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["due_calendar", "installment_audience", "job_results", "source_pages", "ledger_history", "run_log"]
+TABLES = ["due_calendar", "installment_audience", "job_results", "source_pages", "ledger_history", "run_log", "runner_transcript"]
 
 
 def data_root() -> Path:

@@ -141,3 +141,24 @@ def test_invalid_run_date_and_missing_snapshot(spark, tmp_path):
     failed = jobs.link_campaigns(spark, folder, run_date="2024-02-30").first()
     assert (failed.status, failed.code) == ("FAILURE", 1)
     assert jobs.replay_run(spark, folder, snapshot_root=str(tmp_path / "none")).count() == 0
+    assert jobs.replay_run(spark, folder, run_date="2024-02-30").count() == 0
+
+
+def test_replay_of_an_invalid_run_date_fails(spark, tables, tmp_path):
+    ctx = context(tmp_path, None, tables["t"])
+    s = pl.replay_run(spark, None, "2024-02-30", always_ok, ctx).first()
+    assert (s.status, s.code) == ("FAILURE", 1)
+    assert metrics_store.read(spark, ctx.metrics_path).first().status == "FAILURE"
+
+
+def test_rerun_ignores_results_of_campaigns_that_left(spark, tmp_path):
+    r, due, at = date(2024, 5, 7), date(2024, 5, 17), datetime(2024, 5, 7, 8, tzinfo=timezone.utc)
+    # made up for the test: campaign 2 is gone when the run is repeated
+    calendar = spark.createDataFrame([(r, "2024-05-17")], SCHEMAS["due_calendar"])
+    audience = spark.createDataFrame([("a", c, due, at) for c in "123"], SCHEMAS["installment_audience"])
+    ctx = context(tmp_path, r, at)
+    for rows, n in ((audience, 3), (audience.where("campaign_id_raw <> 2"), 2)):
+        s = pl.link_campaigns(spark, calendar, rows, r, always_ok, ctx).first()
+        assert (s.campaigns_total, s.campaigns_ok, s.campaigns_failed, s.rows_persisted) == (n, n, 0, n)
+    s = backfill(spark, calendar, audience.where("campaign_id_raw = 3"), None, r, r, at, ctx, handler=always_ok).first()
+    assert (s.campaigns_total, s.campaigns_ok, s.campaigns_failed) == (1, 1, 0)

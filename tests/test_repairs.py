@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkforge import jobs
+from linkforge.operators import audience as aud
+from linkforge.plans import upkeep
 from linkforge.sources import tables as tb
+from linkforge.sources.exports import export_campaigns, read_campaign_lists
+from linkforge.sources.snapshot import write_snapshots
 
 AT = datetime(2024, 5, 7, 12, tzinfo=timezone.utc)
 RUN, DUE = date(2024, 5, 7), date(2024, 5, 17)
@@ -75,3 +80,50 @@ def test_audience_comes_from_complete_responses(spark, folder):
     assert sorted(tuple(r) for r in got.collect()) == [("full", "a", 101), ("full", "a", 101), ("full", "b", 7)]
     assert sorted((r.query_id, r.declared_rows, r.received_rows) for r in spark.read.parquet(f"{folder}/out/incomplete").collect()) == [("short", 2, 1), ("untold", None, 1)]
     assert [r.page_id for r in spark.read.parquet(f"{folder}/out/quarantine").collect()] == [7]
+
+
+def test_unrecorded_links_are_added_once(spark, folder):
+    ledger = jobs._ledger_copy(spark, folder, f"{folder}/complete")
+    history = sorted(map(repr, spark.table(ledger).collect()))
+    got = jobs.complete_ledger(spark, folder, AT, ledger)
+    # the first run started at 12:00 UTC, when all audience rows were there
+    assert sorted((r.run_date, r.due_date, r.campaign_id, r.account_id, r.job_status, r.run_id) for r in got.collect()) == [(RUN, DUE, 2, "b", "SUCCEEDED", "20240507_090000")]
+    after = spark.table(ledger)
+    assert after.count() == len(history) + 1 and set(history) <= set(map(repr, after.collect()))
+    assert jobs.complete_ledger(spark, folder, AT, ledger).count() == 0
+
+
+def test_refresh_adds_late_pairs_in_any_number_of_steps(spark, folder):
+    later = [AT + timedelta(hours=h) for h in (1, 2)]
+    rows = [("a", "2", DUE, later[0]), ("e", "2", DUE, later[0]), (None, "8", DUE, later[1]), ("e", " 2", DUE, later[1]), ("x", "2", date(2024, 6, 1), later[1])]
+    spark.createDataFrame(rows, tb.SCHEMAS[tb.AUDIENCE]).write.mode("append").parquet(f"{folder}/{tb.AUDIENCE}.parquet")
+    once, steps = f"{folder}/once", f"{folder}/steps"
+    calendar, audience = (tb.read_table(spark, folder, t) for t in (tb.CALENDAR, tb.AUDIENCE))
+    for root in (once, steps):
+        write_snapshots(aud.snapshot_all_run_dates(calendar, audience.where(F.col("loaded_at") <= AT)), root)
+    got = jobs.refresh_snapshots(spark, folder, AT, once).collect()
+    assert sorted(map(tuple, got)) == [(RUN, DUE, 6, 9, [8]), (date(2024, 5, 8), DUE, 6, 9, [8])]
+    seen = audience.where(F.col("loaded_at") <= later[0])
+    assert upkeep.refresh_snapshots(calendar, seen, AT, steps, f"{folder}/w1").count() == 2
+    assert jobs.refresh_snapshots(spark, folder, later[0], steps).count() == 2
+    want = sorted(map(repr, aud.snapshot_all_run_dates(calendar, audience).collect()))
+    for root in (once, steps):
+        assert sorted(map(repr, upkeep.stored_snapshots(spark, root).select(*aud.SNAPSHOT_COLUMNS).collect())) == want
+    assert jobs.refresh_snapshots(spark, folder, later[1], once).count() == 0
+
+
+def test_accounts_are_erased_everywhere(spark, folder):
+    rows = [(RUN, DUE, 1, a, AT, "SUCCEEDED", x, j) for a, x, j in [("007", "r1", "J"), (" 7", "r1", "K"), ("70", "r1", "J"), ("7", "r2", "J"), ("b", "r3", "J")]]
+    spark.createDataFrame(rows, tb.LEDGER_SCHEMA).write.mode("overwrite").parquet(f"{folder}/{tb.LEDGER_HISTORY}.parquet")
+    ledger = jobs._ledger_copy(spark, folder, f"{folder}/erase")
+    snapshots, lists = f"{folder}/kept", f"{folder}/lists"
+    audience = jobs.snapshot_all_run_dates(spark, folder, snapshots)
+    before = sorted(map(repr, audience.where("account_id is null or account_id not in ('a', 'c')").collect()))
+    export_campaigns(audience.where(F.col("run_date") == F.lit(RUN)), lists)
+    asked = ["7", "07", "a", "c", "c", " b", " ", None, ""]
+    got = {tuple(r) for r in jobs.erase_accounts(spark, folder, asked, ledger, snapshots, lists).collect()}
+    assert got == {("7", 3, 0), ("07", 3, 0), ("a", 0, 6), ("c", 0, 2), (" b", 0, 0)}
+    assert sorted((r.account_id, r.run_id) for r in spark.table(ledger).collect()) == [("70", "r1"), ("b", "r3")]
+    assert sorted(map(repr, upkeep.stored_snapshots(spark, snapshots).select(*audience.columns).collect())) == before
+    assert sorted(tuple(r) for r in read_campaign_lists(spark, lists).collect()) == [(2, ""), (2, "b")]
+    assert {tuple(r)[1:] for r in jobs.erase_accounts(spark, folder, asked, ledger, snapshots, lists).collect()} == {(0, 0)}

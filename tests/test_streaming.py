@@ -3,13 +3,16 @@ restarts."""
 
 from __future__ import annotations
 
+import json
 import random
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from compared_tables import data_dir, duck, rows_of, sql_rows
 from linkforge.sources import tables as tb
+from linkforge.sources.pages import decode_result_pages
 from linkforge.streaming import queries as sq
 
 SQL_DIR = __import__("linkforge").__file__.rsplit("/", 1)[0] + "/streaming"
@@ -87,3 +90,21 @@ def test_ontime_stream_and_late_output(spark, small, tmp_path):
     assert got == sql_rows(duck(small), expected_sql("ontime_audience_stream"))
     late = spark.read.parquet(f"{root}/late")
     assert late.count() == sum(r[2] for r in got) + audience.where(F.col("due_date").isNull()).count()
+
+
+def test_first_schema_arrives_last(spark, tmp_path):
+    src, at = str(tmp_path / "src"), datetime(2024, 5, 7, tzinfo=timezone.utc)
+
+    def body(names):
+        schema = {"schema": {"fields": [{"name": n, "type": "STRING"} for n in names]}} if names else {}
+        return json.dumps({"jobComplete": True, "rows": [{"f": [{"v": "a"}, {"v": "1"}]}]} | schema)
+
+    audience, other = ("account_id", "campaign_id"), ("x", "y")
+    # made up for the test: two queries whose pages disagree about the schema
+    arriving = [(1, "p", 2, None), (2, "p", 1, other), (3, "q", 1, audience), (4, "q", 3, None), (5, "p", 0, audience), (6, "q", 0, other), (7, "p", 4, None)]
+    for page_id, query, number, names in arriving:
+        page = spark.createDataFrame([(page_id, query, number, at, body(names))], tb.SCHEMAS[tb.SOURCE_PAGES])
+        page.coalesce(1).write.mode("append").parquet(src)
+        got = sq.run_pages_stream_decode(stream_of(spark, src, tb.SOURCE_PAGES), str(tmp_path / "s"))
+    assert rows_of(got) == rows_of(decode_result_pages(spark.read.schema(tb.SCHEMAS[tb.SOURCE_PAGES]).parquet(src)))
+    assert sorted(r.page_id for r in got.collect()) == [1, 2, 5, 7]
