@@ -175,7 +175,7 @@ _codecs: dict[int, BytePairCodec] = {}
 
 def _built(lines) -> BytePairCodec:
     """One codec for each vocabulary and worker process."""
-    key = hash(tuple(lines.value[:64])) ^ len(lines.value)
+    key = hash(tuple(lines.value))
     if key not in _codecs:
         _codecs.clear()
         _codecs[key] = BytePairCodec.from_lines(lines.value)

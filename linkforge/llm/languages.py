@@ -13,25 +13,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Runs of letters and number signs; a longer run is taken in pieces.
+WORD = re.compile(r"[^\W\d_]{1,32}")
+LETTERS = regex.compile(r"\p{L}+")
 BUCKETS = 1 << 16
-LETTERS_SCORED = 32
 UNKNOWN = "und"
 #: First code points of the ranges in which neighbouring scripts lie.
 SCRIPT_STARTS = np.array([0x0000, 0x0370, 0x0400, 0x0530, 0x0590, 0x0600, 0x0700, 0x0900, 0x0E00, 0x0F00, 0x10A0, 0x1100, 0x1E00, 0x1F00, 0x3040, 0x3100, 0xAC00, 0xD7B0])
 
 
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters, in pieces of at most 32; scripts without spaces have long ones."""
+    found = WORD.findall(text or "")
+    return found if all(map(str.isalpha, found)) else [part for word in found for part in LETTERS.findall(word)]
+
+
 def letter_sequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed sequences of one to three letters, and each one's word number.
 
-    Words are taken in lower case with a border mark on both sides; beyond
-    ``LETTERS_SCORED`` letters a word is scored by its end.
+    Words are taken in lower case with a border mark on both sides.
     """
-    marked = [f" {w[-LETTERS_SCORED:].lower()} " for w in words]
+    marked = [f" {w.lower()} " for w in words]
     points = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
     owner = np.repeat(np.arange(len(words)), [len(m) for m in marked])
     codes, owners = [], []
@@ -105,9 +112,9 @@ class Labeller:
         self.number: dict[str, int] = {}
         self.scores = np.zeros((0, len(model.languages)))
 
-    def spans(self, texts: list[str | None]) -> list[list[tuple[int, int, int]]]:
-        """``(first word, words, language number)`` spans with letters per text."""
-        split = [WORD.findall(t or "") for t in texts]
+    def spans(self, texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
+        """``(first word, words, letters, language number)`` of each text's spans."""
+        split = list(map(words_of, texts))
         if len(self.number) > self.REMEMBERED:
             self.number, self.scores = {}, self.scores[:0]
         new = list({w for words in split for w in words if w not in self.number})
@@ -118,14 +125,16 @@ class Labeller:
         sizes = np.array([len(split[i]) for i in order], np.int64)
         ids = np.fromiter((self.number[w] for i in order for w in split[i]), np.int64, int(sizes.sum()))
         path = self.model.best_paths(self.scores[ids], sizes)
-        out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+        letters = np.append(0, np.cumsum(np.fromiter((len(w) for i in order for w in split[i]), np.int64, len(ids))))
+        out: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
         end = 0
         for i, size in zip(order, sizes.tolist()):
             part = path[end : end + size]
             end += size
             if size:
                 borders = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), size]
-                out[i] = [(a, b - a, int(part[a])) for a, b in zip(borders, borders[1:])]
+                passed = letters[end - size + np.array(borders)].tolist()
+                out[i] = [(a, b - a, passed[k + 1] - passed[k], int(part[a])) for k, (a, b) in enumerate(zip(borders, borders[1:]))]
         return out
 
 
@@ -149,7 +158,7 @@ def train(docs: DataFrame, docs_per_language: int = 3000, used_in: float = 0.001
         total = np.zeros((len(languages), BUCKETS + len(SCRIPT_STARTS)), np.int64)
         for b in batches:
             for text, lang in zip(*(c.to_pylist() for c in b.columns)):
-                words = WORD.findall(text)
+                words = words_of(text)
                 for at in range(0, len(words), 50_000):
                     part, row = words[at : at + 50_000], total[languages.index(lang)]
                     row += np.bincount(letter_sequences(part)[0], minlength=len(row))
@@ -168,8 +177,9 @@ def with_languages(docs: DataFrame, model: LanguageModel, column: str = "languag
     """``docs`` with a struct ``column`` of ``lang_pred, score, spans``.
 
     ``spans`` lists first word, number of words and language along the text;
-    words are runs of letters. ``lang_pred`` is the language of most words, ties
-    going to the first in the alphabet, and ``score`` its share of the words. A
+    words are runs of letters, in pieces of at most 32. ``lang_pred`` is the
+    language of most letters, ties going to the first in the alphabet, and
+    ``score`` its share of the letters. A
     text that is null or has no letters gets ``und``, score 0 and no spans.
     ``column`` must be a new name; all rows and other columns are kept.
     """
@@ -182,14 +192,14 @@ def with_languages(docs: DataFrame, model: LanguageModel, column: str = "languag
                 part = b.slice(at, 2000)
                 rows = []
                 for spans in labeller.spans(part.column("text").to_pylist()):
-                    words = np.zeros(len(languages), np.int64)
-                    for _, n, lang in spans:
-                        words[lang] += n
-                    top = int(words.argmax())
+                    letters = np.zeros(len(languages), np.int64)
+                    for _, _, n, lang in spans:
+                        letters[lang] += n
+                    top = int(letters.argmax())
                     rows.append({
                         "lang_pred": languages[top] if spans else UNKNOWN,
-                        "score": float(words[top] / words.sum()) if spans else 0.0,
-                        "spans": [{"start": s, "words": n, "lang": languages[lang]} for s, n, lang in spans],
+                        "score": float(letters[top] / letters.sum()) if spans else 0.0,
+                        "spans": [{"start": s, "words": n, "lang": languages[lang]} for s, n, _, lang in spans],
                     })
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(rows, LABELLED)], [*part.schema.names, column])
 

@@ -220,12 +220,13 @@ def without_duplicate_lines(docs: DataFrame, **options) -> DataFrame:
     """
     repeated = duplicate_lines(docs, **options).where("doc_id <> class_doc_id or line_no <> class_line_no")
     columns = docs.columns
-    dropped = repeated.groupBy("doc_id").agg(F.collect_list("line_no").alias("_dropped"))
+    gone_column = "dropped_" + "_".join(columns)  # longer than any name in use
+    dropped = repeated.groupBy("doc_id").agg(F.collect_list("line_no").alias(gone_column))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             texts = []
-            for text, numbers in zip(b.column("text"), b.column("_dropped")):
+            for text, numbers in zip(b.column("text"), b.column(gone_column)):
                 gone = set(numbers.as_py() or ())
                 texts.append("\n".join(x for i, x in enumerate(text.as_py().split("\n")) if i not in gone) if gone else text.as_py())
             at = b.schema.get_field_index("text")

@@ -39,5 +39,13 @@ def test_small_vocabulary_needs_backtracking():
         assert codec.encode_piece(text.encode()) == library.encode_ordinary(text), text
 
 
+def test_vocabularies_that_begin_alike_are_told_apart(documents, tmp_path):
+    for name, last in (("one", b"bc"), ("two", b"ab")):
+        tokens = [*(bytes([b]) for b in range(256)), last]
+        (tmp_path / name).write_text("".join(f"{base64.b64encode(t).decode()} {i}\n" for i, t in enumerate(tokens)))
+    found = [encoded(documents(["abc"]).coalesce(1), str(tmp_path / name)).first().ids for name in ("one", "two")]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [[97, 256], [256, 99]]
+
+
 def test_empty_table(documents):
     assert encoded(documents(["a"]).where("doc_id < 0"), os.fspath(rank_file())).count() == 0

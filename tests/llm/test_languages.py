@@ -17,6 +17,10 @@ def text(lang: str, words: int, rng: random.Random) -> str:
     return " ".join("".join(rng.choices(SYLLABLES[lang], k=3)) for _ in range(words))
 
 
+def letters(text: str, first: int, words: int) -> int:
+    return sum(map(len, [w for w in text.replace("!", "").split() if w.isalpha()][first : first + words]))
+
+
 def test_held_out_texts_and_spans(spark):
     rng = random.Random(5)
     rows = [(i, text(lang, rng.randint(3, 60), rng), lang) for i, lang in enumerate(["xa", "xb", "xc"] * 80)]
@@ -28,13 +32,24 @@ def test_held_out_texts_and_spans(spark):
     assert len(got) == len(tests)
     assert sum(got[i].lang_pred == lang for i, (_, _, lang) in enumerate(rows[150:])) >= 0.99 * 90
     assert [(s.start, s.words, s.lang) for s in got[90].spans] == [(0, 30, "xa"), (30, 20, "xb"), (50, 5, "xc")]
-    assert got[90].lang_pred == "xa" and abs(got[90].score - 30 / 55) < 1e-9
+    assert got[90].lang_pred == "xa" and abs(got[90].score - letters(mixed, 0, 30) / letters(mixed, 0, 55)) < 1e-9
     for i, t in enumerate(tests):
         if not any(c.isalpha() for c in t or ""):
             assert (got[i].lang_pred, got[i].score, got[i].spans) == ("und", 0.0, [])
         assert 0 <= got[i].score <= 1
 
 
+def test_all_letters_of_long_runs_count(spark):
+    rng = random.Random(6)
+    rows = [(i, text(lang, 40, rng), lang) for i, lang in enumerate(["xa", "xb"] * 30)]
+    model = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    run = text("xa", 90, rng).replace(" ", "") + text("xb", 20, rng).replace(" ", "")
+    got = language_spans(spark.createDataFrame([(1, f"{run} kelmun"), (2, "½ ² ① 12"), (3, "²kelmun½")], "doc_id long, text string"), model)
+    long, signs, both = (r for r in got.orderBy("doc_id").collect())
+    assert long.lang_pred == "xa" and [s.lang for s in long.spans] == ["xa", "xb"] and 0.7 < long.score < 0.9
+    assert (signs.lang_pred, signs.spans, both.lang_pred) == ("und", [], "xb")
+
+
 def test_path_is_the_best_of_all_paths():
     rng = np.random.default_rng(3)
     model = LanguageModel(["a", "b", "c"], np.zeros((1, 3)), np.ones((1, 3), bool), switch_penalty=1.0)
