@@ -21,8 +21,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Without any labelled document there is nothing to learn from, and ``lang``
     becomes ``und``.
     """
-    found = languages.with_languages(docs, languages.train(docs), "_language").where(F.size("_language.spans") > 0)
-    return found.withColumn("lang", F.coalesce("lang", "_language.lang_pred")).select(docs.columns)
+    column = "language_" + "_".join(docs.columns)  # longer than any name in use
+    found = languages.with_languages(docs, languages.train(docs), column).where(F.size(f"`{column}`.spans") > 0)
+    return found.withColumn("lang", F.coalesce("lang", f"`{column}`.lang_pred")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
