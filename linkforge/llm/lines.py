@@ -157,7 +157,8 @@ def near_lines(docs: DataFrame, edits: int, long_chars: int) -> DataFrame:
         & (F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2 * edits)
     )
     pairs = stored(a.join(b, alike).select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), "line_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    # Stored, its size is known before the join: while it is small, no line has to be shuffled.
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "near_line_ids")
     lines = docs.select(F.explode(F.split("text", "\n")).alias("text")).where(F.length("text") >= min(LEAST_NEAR_CHARS, long_chars))
     texts = stored(lines.select(F.xxhash64("text").alias("line"), "text").join(wanted, "line", "left_semi").dropDuplicates(["line"]), "line_texts")
 

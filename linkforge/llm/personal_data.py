@@ -39,6 +39,7 @@ FORMS = {
     "card": r"\A([^0-9]*[0-9]){12,19}[^0-9]*\z",
     "phone": r"\A[+(]?[0-9]([^0-9A-Za-z]*[0-9]){6,14}\z",
 }
+BLOCK = 512
 MENTION = "struct<start: int, end: int, value: string, before: string, after: string>"
 
 
@@ -60,7 +61,8 @@ def mentions(text: Column, pattern: str) -> Column:
     """All matches of a pattern with their place and the text around them.
 
     Places are counted in code points, from the lengths of the matches and of
-    the gaps between them. The text around a match may hold other matches.
+    the gaps between them. The text around a match may hold other matches. They
+    are gathered in blocks, as adding to an array copies it.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
@@ -76,8 +78,16 @@ def mentions(text: Column, pattern: str) -> Column:
         last = F.right(F.concat(before, F.right(x["value"], F.lit(60))), F.lit(60))
         return F.struct(end.alias("at"), last.alias("last"), F.concat(done["out"], F.array(mention)).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.array().cast(f"array<{MENTION}>").alias("out"))
-    return F.aggregate(parts, start, add, lambda done: done["out"])
+    def add_block(done: Column, part: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), done["last"].alias("last"), F.array().cast(f"array<{MENTION}>").alias("out"))
+        block = F.aggregate(part, start, add)
+        return F.aggregate(F.array(block), done, lambda done, b: F.struct(b["at"].alias("at"), b["last"].alias("last"), F.concat(done["out"], F.array(b["out"])).alias("out")))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.array().cast(f"array<array<{MENTION}>>").alias("out"))
+    numbers = F.sequence(F.lit(0), F.floor(F.size(found) / BLOCK).cast("int"))
+    # A lambda's argument is computed once, an expression within a lambda for each element.
+    blocks = F.flatten(F.transform(F.array(parts), lambda all: F.transform(numbers, lambda i: F.slice(all, i * BLOCK + 1, F.lit(BLOCK)))))
+    return F.aggregate(blocks, start, add_block, lambda done: F.flatten(done["out"]))
 
 
 def scanned(docs: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ All numbers are little-endian. Any block can be decoded from its checkpoint.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +40,10 @@ BLOCK_TOKENS = 1 << 19
 SLOT_BITS = 20
 LOWEST = np.uint64(1 << 31)
 WORD_BITS = np.uint64(32)
-REMEMBERED_WORDS = 250_000
-#: A space before a visible character always starts a new word of a byte-level tokenizer.
-WORD_START = re.compile(r"(?= \S)")
+REMEMBERED_WORDS = 500_000
+BLOCKS_PER_TASK = 4
+#: Bytes that can only begin a visible character; white space beyond ASCII begins with C2, E1, E2 or E3.
+VISIBLE = np.array([b > 32 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 
 
 class FrequencyTable:
@@ -160,24 +161,35 @@ class TokenFile:
             raise ValueError(f"block {number} is damaged")
         return ids
 
-    def documents(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Documents in file order, decoding one block at a time."""
-        held, number = np.zeros(0, np.uint32), 0
-        for doc_id, count in zip(self.doc_ids.tolist(), self.counts.tolist()):
+    def documents(self, first_block: int = 0, blocks: int | None = None) -> Iterator[tuple[int, int, np.ndarray]]:
+        """``doc_id, start, ids`` of the documents that begin in a range of blocks, by default all.
+
+        They come in file order; one block is decoded at a time, and those after
+        the range only as far as the last document reaches.
+        """
+        starts = np.cumsum(self.counts) - self.counts
+        borders = [n < len(self.checkpoints) and self.checkpoints[n, 2] for n in (first_block, first_block + (blocks or len(self.checkpoints)))]
+        first = int(np.searchsorted(starts, borders[0])) if first_block else 0
+        last = int(np.searchsorted(starts, borders[1])) if borders[1] else len(starts)
+        held, number = np.zeros(0, np.uint32), first_block
+        if first < last and first_block:
+            held, number = self.block(first_block)[int(starts[first] - borders[0]) :], first_block + 1
+        for doc_id, start, count in zip(*(x[first:last].tolist() for x in (self.doc_ids, starts, self.counts))):
             parts = [held]
             while sum(map(len, parts)) < count:
                 parts.append(self.block(number))
                 number += 1
             ids = np.concatenate(parts) if len(parts) > 1 else held
             held = ids[count:]
-            yield doc_id, ids[:count]
+            yield doc_id, start, ids[:count]
 
 
 class WordEncoder:
-    """Ids of a text from a tokenizer that sees each word once.
+    """Ids of texts from a byte-level tokenizer that sees each word once.
 
-    A byte-level tokenizer splits texts into words first; words met before are
-    looked up and the new ones of a batch go to the tokenizer together.
+    Such a tokenizer splits texts into words first. Words met before are looked
+    up and the new ones of a batch go to the tokenizer together. A text that
+    holds one of the tokenizer's special tokens goes there as a whole.
     """
 
     def __init__(self, definition: str):
@@ -185,24 +197,78 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.known_before: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[bytes, int] = {}
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Add new words to the known ones: their ids follow each other in ``ids``."""
+        parts, ends = [self.ids], [self.ends]
+        for at in range(0, len(words), 2000):
+            part = [w.decode() for w in words[at : at + 2000]]
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
+            ends.append(ends[-1][-1] + np.cumsum(sizes))
+            parts.append(np.array(found.ids, np.uint32))
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.ids, self.ends = np.concatenate(parts), np.concatenate(ends)
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each whole text."""
-        split = [WORD_START.split(t) if t else [] for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.known_before = {}, self.known
-        unseen = {w for words in split for w in words if w not in self.known}
-        again = unseen & self.known_before.keys()
-        self.known.update((w, self.known_before[w]) for w in again)
-        new = list(unseen - again)
-        for at in range(0, len(new), 2000):
-            part = new[at : at + 2000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        texts = pc.fill_null(texts, "")
+        apart = np.zeros(len(texts), bool)
+        for token in self.special:
+            apart |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        whole = {i: self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids for i in np.flatnonzero(apart).tolist()}
+        if whole:
+            texts = pc.if_else(pa.array(apart), "", texts)
+        if len(self.number) > REMEMBERED_WORDS:
+            self.forget()
+        owner, words = split_words(texts)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self.learn([w for w in distinct if w not in self.number])
+        number = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        start, size = self.ends[number], self.ends[number + 1] - self.ends[number]
+        ends = np.cumsum(size)
+        ids = self.ids[np.arange(int(size.sum())) + np.repeat(start - ends + size, size)].astype("<u4").tobytes()
+        borders = (4 * np.append(0, ends)[np.searchsorted(owner, np.arange(len(texts) + 1))]).tolist()
+        return [np.array(whole[i], "<u4").tobytes() if i in whole else ids[a:z] for i, (a, z) in enumerate(zip(borders, borders[1:]))]
+
+
+_encoders: dict[int, WordEncoder] = {}
+
+
+def encoder_of(definition: str) -> WordEncoder:
+    """One encoder for each tokenizer and worker process, so words stay known from task to task."""
+    key = hash(definition)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = WordEncoder(definition)
+    return _encoders[key]
+
+
+def split_words(texts: pa.StringArray) -> tuple[np.ndarray, pa.BinaryArray]:
+    """All texts cut before each space that a visible character follows, and the text number of each piece.
+
+    A byte-level tokenizer always starts a new word there. Spaces before
+    characters that may be white space beyond ASCII are left alone.
+    """
+    texts = pa.concat_arrays([texts])
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset) if len(texts) else np.zeros(1, np.int32)
+    if offsets[0] == offsets[-1]:
+        return np.zeros(0, np.int64), pa.array([], pa.binary())
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    first = np.zeros(len(data), bool)
+    first[:-1] = (data[:-1] == 32) & VISIBLE[data[1:]]
+    first[offsets[:-1][np.diff(offsets) > 0]] = True
+    at = np.flatnonzero(first)
+    borders = np.append(at, len(data)).astype(np.int32)
+    return np.searchsorted(offsets, at, "right") - 1, pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(borders), pa.py_buffer(data)])
 
 
 @dataclass
@@ -226,11 +292,11 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None) -> DataF
     end = np.array([] if end_id is None else [end_id], "<u4").tobytes()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pack = WordEncoder(definition.value), zstandard.ZstdCompressor(level=1).compress
+        encoder, pack = encoder_of(definition.value), zstandard.ZstdCompressor(level=1).compress
         for b in batches:
-            for at in range(0, b.num_rows, 200):
-                rows = b.slice(at, 200)
-                ids = [pack(_planes(i + end)) for i in encoder.encode(rows.column(1).to_pylist())]
+            for at in range(0, b.num_rows, 500):
+                rows = b.slice(at, 500)
+                ids = [pack(_planes(i + end)) for i in encoder.encode(rows.column(1))]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, ids binary")
@@ -294,31 +360,35 @@ def read_token_files(spark: SparkSession, written: TokenFiles) -> DataFrame:
     """``doc_id, start, ids`` of every document, decoded from the files.
 
     ``start`` counts the ids of all documents before it; ``ids`` is binary,
-    four little-endian bytes for each id. Each file is one task and one row of
-    the list of files, which is small enough to number on the driver.
+    four little-endian bytes for each id. A task decodes the documents that
+    begin in a few blocks, from their checkpoint on. The list of files has one
+    row for each and is small enough to number on the driver.
     """
     table = _table(written.frequencies)
-    files, start = [], 0
+    files, start, tasks = [], 0, 0
     for row in written.files.orderBy("first_doc", "file").toLocalIterator():
-        files.append((row.file, start))
+        last = max(0, row.n_tokens - 1) // BLOCK_TOKENS // BLOCKS_PER_TASK
+        files.append((row.file, start, last))
         start += row.n_tokens
+        tasks += last + 1
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for uri, at in zip(*(c.to_pylist() for c in b.columns)):
+            for uri, before, part in zip(*(c.to_pylist() for c in b.columns)):
                 store, path = filesystem(uri)
                 with store.open_input_file(path) as f:
                     rows, size = [], 0
-                    for doc_id, ids in TokenFile(f, table.value).documents():
-                        rows.append({"doc_id": doc_id, "start": at, "ids": ids.astype("<u4").tobytes()})
-                        at, size = at + len(ids), size + len(ids)
+                    for doc_id, start, ids in TokenFile(f, table.value).documents(part * BLOCKS_PER_TASK, BLOCKS_PER_TASK):
+                        rows.append({"doc_id": doc_id, "start": before + start, "ids": ids.astype("<u4").tobytes()})
+                        size += len(ids)
                         if size >= BLOCK_TOKENS:
                             yield pa.RecordBatch.from_pylist(rows, DOCUMENT)
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, DOCUMENT)
 
-    listed = spark.createDataFrame(files, "file string, start long").repartition(max(1, len(files)))
-    return listed.mapInArrow(read, "doc_id long, start long, ids binary")
+    listed = spark.createDataFrame(files, "file string, start long, last int").coalesce(1)
+    parts = listed.select("file", "start", F.explode(F.sequence(F.lit(0), "last")).alias("part")).repartition(max(1, tasks))
+    return parts.mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 DOCUMENT = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])

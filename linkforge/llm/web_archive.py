@@ -40,8 +40,8 @@ def payload_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES, least_rev
     ``records`` has ``record_id, url`` and a binary ``payload``. Of equal
     payloads of at least ``least_revisit_bytes`` bytes, the record with the
     smallest id keeps its payload; the others name it in ``refers_to`` and give
-    one empty chunk. Only ids and digests are shuffled to find them. The chunks
-    of a record stay in order and in one task.
+    one empty chunk. Ids and digests are shuffled to find them, and at most chunks
+    to mark them. The chunks of a record stay in order and in one task.
     """
     records = records.select("record_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
     records = records.withColumn("size", F.octet_length("payload").cast("long"))
@@ -49,15 +49,18 @@ def payload_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES, least_rev
     firsts = digests.where(F.col("size") >= least_revisit_bytes).groupBy("sha1", "size").agg(F.min("record_id").alias("first"), F.count("*").alias("n"))
     repeated = firsts.where("n > 1").select("sha1", "first")
     revisits = digests.where(F.col("size") >= least_revisit_bytes).join(repeated, "sha1").where("record_id <> first").select("record_id", F.col("first").alias("refers_to"))
-    kept = F.when(F.col("refers_to").isNull(), F.col("payload")).otherwise(F.lit(b""))
+    chunk = F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, F.lit(chunk_bytes))
     last_chunk = F.greatest(F.floor((F.octet_length("payload") - 1) / chunk_bytes), F.lit(0)).cast("int")
-    return (
-        records.join(revisits, "record_id", "left")
-        .select("record_id", "url", "refers_to", "size", F.unhex(F.sha1("payload")).alias("sha1"), kept.alias("payload"))
+    chunks = (
+        records.withColumn("sha1", F.unhex(F.sha1("payload")))
         .select("*", F.explode(F.sequence(F.lit(0), last_chunk)).alias("chunk_no"))
-        .withColumn("chunk", F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, F.lit(chunk_bytes)))
-        .drop("payload")
+        .select("record_id", "url", "size", "sha1", "chunk_no", chunk.alias("chunk"))
     )
+    first = F.col("refers_to").isNull()
+    marked = chunks.join(revisits, "record_id", "left").where(first | (F.col("chunk_no") == 0))
+    return marked.select(
+        "record_id", "url", "refers_to", "size", "sha1", "chunk_no", F.when(first, F.col("chunk")).otherwise(F.lit(b"")).alias("chunk")
+    ).sortWithinPartitions("record_id", "chunk_no")
 
 
 def record_header(row: dict, date: str) -> bytes:
@@ -225,5 +228,5 @@ def read_archives(spark: SparkSession, archives: DataFrame, with_payload: bool =
         "record_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, "
         "chunk_no int, chunk binary, digest_so_far string, is_last boolean"
     )
-    files = archives.select("file").distinct()
-    return files.repartition(max(1, archives.count()), "file").mapInArrow(read, schema)
+    files = archives.select("file").distinct().coalesce(1)
+    return files.repartition(max(1, archives.count())).mapInArrow(read, schema)

@@ -17,11 +17,10 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def test_round_trip_through_files(spark, documents):
-    texts = [*ODD_TEXTS, *(prose(s, 200) for s in range(20)), "<|endoftext|> a \n \n  b"]
+    texts = [*ODD_TEXTS, *(prose(s, 200) for s in range(20)), "<|endoftext|> a \n \n  b", "c  <|endoftext|>d", "é\u2003é \u2003x\x1c \x1cy \x85 z"]
     written = write_token_files(documents(texts), TOKENIZER, end_id=2)
     got = {r.doc_id: r for r in read_token_files(spark, written).collect()}
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     start = 0
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
@@ -38,7 +37,11 @@ def test_blocks_decode_alone_and_damage_is_noticed():
     target = io.BytesIO()
     assert write_file(target, iter(enumerate(docs)), table) == (len(docs), len(ids))
     file = TokenFile(target, table)
-    assert all((a == b).all() for (_, a), b in zip(file.documents(), docs, strict=True))
+    whole = list(file.documents())
+    assert all((a == b).all() for (_, _, a), b in zip(whole, docs, strict=True))
+    for step in (1, 2):
+        parts = [d for at in range(0, 3, step) for d in file.documents(at, step)]
+        assert [(i, s, a.tolist()) for i, s, a in parts] == [(i, s, a.tolist()) for i, s, a in whole]
     assert (file.block(2) == ids[2 * BLOCK_TOKENS :]).all()
     assert len(target.getvalue()) < len(ids) * 1.2
     data = bytearray(target.getvalue())
