@@ -23,8 +23,38 @@ from linkforge.llm.storage import stored
 
 BUCKETS = 1 << 22
 ECHO = BUCKETS  # a word that repeats the one before it
-#: Common English insults.
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+#: How often hand labels are right.
+READER_TRUST = 0.9999
+#: What people are called to insult them, in English, German, French and Spanish.
+NAMES = (
+    "arsehole", "asshole", "bastard", "bitch", "clown", "cretin", "dimwit", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "scum", "trash", "vermin",
+    "abschaum", "arschloch", "depp", "dummkopf", "idiot", "miststück", "schwachkopf", "trottel", "versager",
+    "abruti", "bouffon", "connard", "crétin", "idiot", "imbécile", "minable", "ordure", "raté", "salaud",
+    "basura", "cabrón", "escoria", "gilipollas", "idiota", "imbécil", "payaso", "perdedor", "tonto",
+)
+#: Words of contempt.
+CONTEMPT = (
+    "contemptible", "disgusting", "dumb", "pathetic", "repulsive", "stupid", "useless", "vile", "worthless",
+    "dumm", "ekelhaft", "erbärmlich", "lächerlich", "nutzlos", "wertlos", "widerlich",
+    "débile", "dégoûtant", "inutile", "lamentable", "pathétique", "répugnant", "stupide",
+    "asqueroso", "despreciable", "estúpido", "inútil", "patético", "repugnante",
+)
+#: Swear words.
+PROFANITY = (
+    "bullshit", "crap", "damn", "fuck", "fucking", "shit",
+    "scheiße", "scheiss", "verdammt", "verfickt",
+    "merde", "putain", "foutre",
+    "joder", "mierda", "puta",
+)
+#: Phrases that attack or silence a reader.
+ATTACKS = (
+    "drop dead", "get lost", "go to hell", "i hate you", "kill yourself", "nobody likes you", "shut up",
+    "fahr zur hölle", "halt den mund", "halt die klappe", "ich hasse dich", "niemand mag dich", "verpiss dich",
+    "ferme-la", "je te déteste", "personne ne t'aime", "ta gueule", "tais-toi", "va en enfer",
+    "cállate", "muérete", "nadie te quiere", "te odio", "vete al infierno",
+)
+#: Words for the reader.
+READER = ("you", "your", "du", "dich", "dein", "ihr", "tu", "toi", "vous", "ton", "tú", "eres", "usted", "ustedes")
 
 
 def share(text: Column, pattern: str) -> Column:
@@ -51,14 +81,34 @@ def quality_votes(text: Column) -> dict[str, Column]:
     }
 
 
+def phrases(*wanted: str, endings: str = "") -> str:
+    """A pattern for any of some words or phrases, as whole words in small letters."""
+    return rf"(?<!\p{{L}})(?:{'|'.join(dict.fromkeys(wanted))}){endings}(?!\p{{L}})"
+
+
 def toxicity_votes(text: Column) -> dict[str, Column]:
-    """Votes for a text being insulting."""
-    return {"insults": F.when(text.rlike(rf"(?i)\b(?:{'|'.join(INSULTS)})\b"), 1).otherwise(0)}
+    """Votes for (1) a text being insulting; no vote without a sign of it.
+
+    The labellers overlap: a reader who is called names gives two votes.
+    """
+    text = F.lower(text)
+    insult = phrases(*NAMES, *CONTEMPT, endings="(?:e[nrs]?|s|es)?")
+    signs = {
+        "names": phrases(*NAMES, endings="(?:en|s|es)?"),
+        "contempt": phrases(*CONTEMPT, endings="(?:e[nrs]?|s|es)?"),
+        "profanity": phrases(*PROFANITY),
+        "attacks": phrases(*ATTACKS),
+        "address": rf"{phrases(*READER)}(?:[^\p{{L}}.!?]+\p{{L}}+){{0,3}}[^\p{{L}}.!?]+{insult}",
+    }
+    return {name: F.when(text.rlike(sign), 1).otherwise(-1) for name, sign in signs.items()}
 
 
 @dataclass
 class LabelModel:
-    """Class share and, for each labeller, the chance of each vote by true class."""
+    """Class share and, for each labeller, the chance of a 0, a 1 and no vote by true class.
+
+    The chance of no vote is 1 in both classes where silence tells nothing.
+    """
 
     share: float
     chances: np.ndarray  # labellers x class x vote
@@ -67,28 +117,34 @@ class LabelModel:
         """Probability of class 1 for rows of votes (-1: none)."""
         logs = np.tile(np.log([1 - self.share, self.share]), (len(votes), 1))
         for labeller, column in enumerate(votes.T):
-            voted = column >= 0
-            logs[voted] += np.log(self.chances[labeller][:, column[voted]]).T
+            logs += np.log(self.chances[labeller][:, column]).T
         return 1 / (1 + np.exp(logs[:, 0] - logs[:, 1]))
 
 
-def estimate(votes: np.ndarray, counts: np.ndarray, trust: list[float], rounds: int = 100) -> LabelModel:
+def estimate(votes: np.ndarray, counts: np.ndarray, trust: list[float | None], readers: list[bool], rounds: int = 100) -> LabelModel:
     """Expectation maximisation over vote patterns and how often each occurs.
 
-    It starts from labellers that are right with probability ``trust``; as much
-    as one imagined vote keeps chances away from 0 and 1.
+    It starts from labellers that are right with probability ``trust``. None
+    stands for a labeller that only ever votes 1, mostly on class 1, so that its
+    silence tells something too. As much as one imagined vote keeps chances away
+    from 0 and 1. The trust in ``readers`` is kept, so that heuristics which miss
+    the same documents together don't outvote them.
     """
-    right = np.array([[[t, 1 - t], [1 - t, t]] for t in trust])
+    right = np.array([[[0.01, 0.02, 0.97], [0.01, 0.49, 0.5]] if t is None else [[t, 1 - t, 1], [1 - t, t, 1]] for t in trust])
+    silence = np.array([t is None for t in trust])
     model = LabelModel(0.5, right)
-    counts = counts * (votes >= 0).any(1)
+    counts = counts * ((votes >= 0) | silence).any(1)
     for _ in range(rounds):
         p = model.posterior(votes)
         weights = np.stack([1 - p, p]) * counts
         chances = np.stack([
-            np.stack([weights[:, column == v].sum(1) + start[:, v] for v in (0, 1)], axis=1) for column, start in zip(votes.T, right)
+            np.stack([weights[:, column == v].sum(1) + start[:, v] for v in (0, 1, -1)], axis=1) for column, start in zip(votes.T, right)
         ])
-        total = weights.sum()
-        model = LabelModel(float((weights[1].sum() + 1) / (total + 2)), chances / chances.sum(2, keepdims=True))
+        chances[~silence, :, 2] = 0
+        chances /= chances.sum(2, keepdims=True)
+        chances[~silence, :, 2] = 1
+        chances[readers] = right[readers]
+        model = LabelModel(float((weights[1].sum() + 1) / (weights.sum() + 2)), chances)
     return model
 
 
@@ -207,18 +263,27 @@ def train(texts: DataFrame, voted: DataFrame, labellers: list[str], sample_docs:
 
     ``voted`` has ``doc_id`` and a vote column for each labeller. All votes are
     counted, by pattern; the scorer learns from about ``sample_docs`` whole
-    documents with two votes or more (one, if there is one labeller), half of
-    each class, chosen by a hash of ``doc_id``. Their ids are few enough to be
-    sent to every task, and their features to be fitted on the driver.
+    documents, half of each class, chosen by a hash of ``doc_id``. They need two
+    votes or more, or one where silence tells something (see :func:`estimate`);
+    there, documents without votes stand in for class 0 if hand labels name fewer
+    than a tenth of ``sample_docs`` of it. The ids are few enough to be sent to
+    every task, and the features to be fitted on the driver. Posteriors between
+    0.1 and 0.9 teach nothing.
     """
     patterns = voted.groupBy(*labellers).agg(F.count("*").alias("n")).toPandas()
     votes = patterns[labellers].to_numpy(np.int64).reshape(-1, len(labellers))
-    usable = (votes >= 0).sum(1) >= min(2, len(labellers))
+    readers = [c.endswith("_reader") for c in labellers]
+    trust = [READER_TRUST if reader else None if c.startswith("toxicity") else 0.8 for c, reader in zip(labellers, readers)]
+    counts = patterns["n"].to_numpy(np.float64)
+    usable = (votes >= 0).sum(1) >= (1 if None in trust else 2)
+    if None in trust and counts[(votes[:, readers] == 0).any(1)].sum() < sample_docs / 10:
+        usable[:] = True
     if not usable.any():
         return LinearScorer(0.0, np.zeros(BUCKETS + 1), by_share)
-    counts = patterns["n"].to_numpy(np.float64)
-    model = estimate(votes, counts, [0.95 if c.endswith("_reader") else 0.8 for c in labellers])
-    beliefs = {tuple(v): p for v, p in zip(votes[usable].tolist(), model.posterior(votes[usable]).tolist())}
+    model = estimate(votes, counts, trust, readers)
+    posterior = model.posterior(votes)
+    usable &= np.abs(posterior - 0.5) > 0.4
+    beliefs = {tuple(v): p for v, p in zip(votes[usable].tolist(), posterior[usable].tolist())}
     constant = LinearScorer(float(np.log(model.share / (1 - model.share))), np.zeros(BUCKETS + 1), by_share)
     if len({p >= 0.5 for p in beliefs.values()}) < 2:
         return constant
@@ -233,7 +298,14 @@ def train(texts: DataFrame, voted: DataFrame, labellers: list[str], sample_docs:
     if len(set(label)) < 2:
         return constant
     column, value = (np.frombuffer(b"".join(r[i] for r in rows), kind) for i, kind in ((2, np.int32), (3, np.float32)))
-    return fit(label, weight, np.repeat(np.arange(len(rows)), [len(r[2]) // 4 for r in rows]), column, value, by_share)
+    row = np.repeat(np.arange(len(rows)), [len(r[2]) // 4 for r in rows])
+    scorer = fit(label, weight, row, column, value, by_share)
+    for _ in range(2 if None in trust else 0):
+        # Silent labellers may have missed a sign: leave out such documents if they read like class 1.
+        odds = scorer.offset + np.bincount(row, scorer.weights[column] * value, len(label))
+        missed = (label == 0) & (weight < 2 * READER_TRUST - 1) & (odds > 0)
+        scorer = fit(label, np.where(missed, 0, weight), row, column, value, by_share)
+    return scorer
 
 
 def document_quality(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int = 8_000) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from made_up_texts import ODD_TEXTS, prose
-from linkforge.llm.quality import document_quality, estimate
+from linkforge.llm.quality import document_quality, estimate, toxicity_votes
 
 
 def test_accuracies_are_recovered():
@@ -15,7 +16,7 @@ def test_accuracies_are_recovered():
     votes = np.where(rng.random((40_000, 4)) < right, truth[:, None], ~truth[:, None]).astype(int)
     votes[rng.random(votes.shape) < 0.3] = -1
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = estimate(patterns, counts.astype(float), [0.8] * 4)
+    model = estimate(patterns, counts.astype(float), [0.8] * 4, [False] * 4)
     assert abs(model.share - 0.3) < 0.02
     assert np.allclose(model.chances[:, 1, 1], right, atol=0.03) and np.allclose(model.chances[:, 0, 0], right, atol=0.03)
 
@@ -35,6 +36,23 @@ def test_held_out_documents(spark, documents):
     assert (got[300].quality, got[300].toxicity, got[300].keep) == (0, 0, False) == (got[301].quality, got[301].toxicity, got[301].keep)
 
 
+def test_insults_that_no_labeller_knows(spark, documents):
+    """Unknown insults are learned from the documents where they stand beside known ones."""
+    known = [f"{a} {b}" for a in ("dumb", "pathetic", "stupid", "vile", "worthless") for b in ("fool", "idiot", "jerk", "loser", "moron")]
+    texts = [f"{prose(i, 40)} {f'you zurg, you {known[i // 8 % 25]}' if i % 8 == 0 else 'you zurg' if i % 32 == 1 else 'you are welcome'}" for i in range(800)]
+    clean = spark.createDataFrame([(i, None, 0) for i in range(400) if i % 8 > 1], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.toxicity >= 0.5 for r in document_quality(documents(texts), clean, sample_docs=1000).collect()}
+    assert [i for i, toxic in got.items() if toxic != (i % 8 == 0 or i % 32 == 1)] == []
+
+
+def test_toxicity_labellers_overlap_and_abstain(spark):
+    texts = ["You absolute moron!", "Halt die Klappe, du Trottel.", "Quel imbécile, c'est pathétique.", "Eres estúpido.", "A clear day in the foolproof archive."]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    votes = toxicity_votes(F.col("text"))
+    got = [{n for n in votes if r[n] == 1} for r in rows.select("id", *[v.alias(n) for n, v in votes.items()]).orderBy("id").collect()]
+    assert got == [{"names", "address"}, {"names", "attacks", "address"}, {"names", "contempt"}, {"contempt", "address"}, set()]
+
+
 def test_without_labels_or_documents(documents):
     assert document_quality(documents(["a"]).where("doc_id < 0")).count() == 0
     assert document_quality(documents([prose(1, 5)])).count() == 1
