@@ -103,11 +103,25 @@ def compare_groups(groups: DataFrame, most: int) -> DataFrame:
     return groups.select("place", "node", "point", "floor").mapInArrow(work, "node long, neighbour long, score float")
 
 
+def nearest(edges: DataFrame, most: int) -> DataFrame:
+    """The ``most`` nearest neighbours of each node; no neighbour may repeat."""
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "neighbour"))
+    return edges.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+
+
 def nearest_met(edges: DataFrame, most: int) -> DataFrame:
     """The ``most`` nearest different neighbours of each node."""
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "neighbour"))
-    met = edges.repartition("node").groupBy("node", "neighbour").agg(F.max("score").alias("score"))
-    return met.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+    return nearest(edges.repartition("node").groupBy("node", "neighbour").agg(F.max("score").alias("score")), most)
+
+
+def both_ways(edges: DataFrame, most: int) -> DataFrame:
+    """``node, neighbour`` along edges and back along the ``most`` nearest that lead to a node.
+
+    A node that is near to all others would otherwise lead to all of them. Each
+    task leaves out what is beyond its own ``most`` before rows are shuffled.
+    """
+    back = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), "score")
+    return edges.union(nearest(back, most)).select("node", "neighbour").distinct()
 
 
 def neighbour_graph(nodes: DataFrame, degree: int = 32, orderings: int = 8, rounds: int = 2) -> DataFrame:
@@ -128,20 +142,19 @@ def neighbour_graph(nodes: DataFrame, degree: int = 32, orderings: int = 8, roun
     edges = stored(nearest_met(edges, degree), "neighbour_graph")
     for _ in range(rounds):
         floors = edges.groupBy("node").agg(F.when(F.count("*") >= degree, F.min("score")).otherwise(F.lit(-2.0)).cast("float").alias("floor"))
-        back = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"), "score")
-        around = edges.union(nearest_met(back, degree)).select(F.col("node").alias("place"), F.col("neighbour").alias("node")).distinct()
+        around = both_ways(edges, degree).toDF("place", "node")
         groups = around.join(points.join(floors, "node"), "node").repartition("place").sortWithinPartitions("place")
         edges = stored(nearest_met(edges.union(compare_groups(groups, degree)), degree), "neighbour_graph")
     return edges
 
 
-def graph_search(nodes: DataFrame, graph: DataFrame, starts: DataFrame, pool: int = 48) -> DataFrame:
+def graph_search(nodes: DataFrame, graph: DataFrame, starts: DataFrame, pool: int = 48, most_back: int = 64) -> DataFrame:
     """``start, node, score``: the best ``pool`` nodes met from each of ``starts(node)``.
 
-    Edges are followed in both directions. The search of a start ends when all
+    Edges are followed in both directions, as :func:`both_ways` has them. The search of a start ends when all
     of its best nodes have been expanded.
     """
-    ways = stored(graph.select("node", "neighbour").union(graph.select("neighbour", "node")).distinct(), "graph_ways")
+    ways = stored(both_ways(graph, most_back), "graph_ways")
     wanted = nodes.join(starts, "node", "left_semi").select(F.col("node").alias("start"), F.col("embedding").alias("sought"))
     best = stored(wanted.select("start", F.col("start").alias("node"), inner_product("sought", "sought").alias("score"), F.lit(True).alias("new")), "search_pool")
     rank = F.row_number().over(Window.partitionBy("start").orderBy(F.desc("score"), "node"))

@@ -57,6 +57,12 @@ def test_start_blocks_do_not_depend_on_the_longest_vector(spark, monkeypatch):
     assert sum(r.node % 30 == r.neighbour % 30 for r in met) >= 0.9 * len(met)
 
 
+def test_edges_back_from_a_hub_are_limited(spark):
+    edges = spark.createDataFrame([(i, 0, i / 500) for i in range(1, 500)], "node long, neighbour long, score double")
+    ways = module.both_ways(edges, 10).where("node = 0").collect()
+    assert sorted(r.neighbour for r in ways) == list(range(490, 500))
+
+
 @pytest.mark.parametrize("rows", [[], [(20, [1.0, 2.0], "")]])
 def test_without_candidates(spark, rows):
     assert nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0).count() == 0
