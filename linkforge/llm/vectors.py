@@ -148,7 +148,7 @@ def neighbour_graph(nodes: DataFrame, degree: int = 32, orderings: int = 8, roun
     return edges
 
 
-def graph_search(nodes: DataFrame, graph: DataFrame, starts: DataFrame, pool: int = 48, most_back: int = 64) -> DataFrame:
+def graph_search(nodes: DataFrame, graph: DataFrame, starts: DataFrame, pool: int = 48, most_back: int = 128) -> DataFrame:
     """``start, node, score``: the best ``pool`` nodes met from each of ``starts(node)``.
 
     Edges are followed in both directions, as :func:`both_ways` has them. The search of a start ends when all
@@ -182,7 +182,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, most: int = 20, **optio
     ids = stored(rows.select("node", "vec_id", queries.alias("sought")), "vector_ids")
     asked = ids.where("sought").select("node", F.col("vec_id").alias("query_id"))
     graph = neighbour_graph(nodes, **options)
-    found = graph_search(nodes, graph, asked.select("node").distinct(), pool=most + 12)
+    found = graph_search(nodes, graph, asked.select("node").distinct(), pool=most + 28)
     place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     members = ids.select("node", "vec_id").withColumn("place", place).where(F.col("place") <= most + 1).drop("place")
     order = (F.desc("score"), "vec_id")
