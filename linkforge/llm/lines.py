@@ -149,7 +149,8 @@ def near_lines(docs: DataFrame, edits: int, long_chars: int) -> DataFrame:
     Lines are near within ``edits`` edits, or one if the shorter has fewer than
     ``long_chars`` characters.
     """
-    keys = line_keys(docs, edits, long_chars)
+    # Many tasks may have met a common line: one copy of its keys is enough.
+    keys = line_keys(docs, edits, long_chars).repartition("key").distinct()
     a, b = keys.alias("a"), keys.alias("b")
     alike = (
         (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line"))
