@@ -100,7 +100,9 @@ def toxicity_votes(text: Column) -> dict[str, Column]:
         "attacks": phrases(*ATTACKS),
         "address": rf"{phrases(*READER)}(?:[^\p{{L}}.!?]+\p{{L}}+){{0,3}}[^\p{{L}}.!?]+{insult}",
     }
-    return {name: F.when(text.rlike(sign), 1).otherwise(-1) for name, sign in signs.items()}
+    # Most texts have no sign at all, which one search tells.
+    some = text.rlike(phrases(*NAMES, *CONTEMPT, *PROFANITY, *ATTACKS, endings="(?:e[nrs]?|s|es)?"))
+    return {name: F.when(some & text.rlike(sign), 1).otherwise(-1) for name, sign in signs.items()}
 
 
 @dataclass
