@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkforge import jobs
 from linkforge.operators import audience as aud
+from linkforge.operators import repairs
 from linkforge.plans import upkeep
 from linkforge.sources import tables as tb
 from linkforge.sources.exports import export_campaigns, read_campaign_lists
@@ -93,6 +94,21 @@ def test_unrecorded_links_are_added_once(spark, folder):
     assert jobs.complete_ledger(spark, folder, AT, ledger).count() == 0
 
 
+def test_unrecorded_links_are_made_after_the_last_shuffle(spark, folder, monkeypatch):
+    # made up for the test: a second run of the day, and accounts loaded before, between and after both starts
+    hours = {"p": 0, "q": 1, "r": 3}
+    spark.createDataFrame([(a, "2", DUE, AT + timedelta(hours=h)) for a, h in hours.items()], tb.SCHEMAS[tb.AUDIENCE]).write.mode("append").parquet(f"{folder}/{tb.AUDIENCE}.parquet")
+    spark.createDataFrame([("20240507_110000", 2, 1, "FAILED", None, AT)], tb.SCHEMAS[tb.JOB_RESULTS]).write.mode("append").parquet(f"{folder}/{tb.JOB_RESULTS}.parquet")
+    tables = [tb.read_table(spark, folder, t) for t in (tb.CALENDAR, tb.AUDIENCE, tb.JOB_RESULTS, tb.LEDGER_HISTORY)]
+    want = [("20240507_090000", "b"), ("20240507_090000", "p"), *(("20240507_110000", a) for a in "abpq")]
+    for rows_per_task in (1, 1000):
+        monkeypatch.setattr(repairs, "ROWS_PER_TASK", rows_per_task)
+        got = repairs.unrecorded_links(*tables)
+        assert sorted((r.run_id, r.account_id) for r in got.collect()) == want
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[: plan.index("Generate inline")]
+
+
 def test_refresh_adds_late_pairs_in_any_number_of_steps(spark, folder):
     later = [AT + timedelta(hours=h) for h in (1, 2)]
     rows = [("a", "2", DUE, later[0]), ("e", "2", DUE, later[0]), (None, "8", DUE, later[1]), ("e", " 2", DUE, later[1]), ("x", "2", date(2024, 6, 1), later[1])]
