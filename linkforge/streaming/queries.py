@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from linkforge.functions.stamps import DEFAULT_ZONE
 from linkforge.functions.text import campaign_id_value
 from linkforge.operators import delivery as dlv
+from linkforge.operators.sizing import spread
 from linkforge.sources import pages as pg
 from linkforge.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA, SCHEMAS, SOURCE_PAGES, JOB_RESULTS
 from linkforge.streaming.sinks import VersionedTable, append_epoch, read_epochs
@@ -131,34 +132,30 @@ def run_outcome_stream_upsert(stream: DataFrame, root: str, max_attempts: int =
     """Keep the final outcome per (run, campaign) up to date as reports
     stream in.
 
-    Each micro-batch's reports are stored partitioned by run id. The outcome
-    table is partitioned by run id too: for the run ids a batch touches, the
-    outcomes are recomputed from those runs' stored reports only (partition
-    pruning) and their partitions are replaced in place (dynamic partition
-    overwrite); other runs' partitions are not read or rewritten. Replaying
-    an epoch rewrites the same files with the same content.
+    Reports and outcomes are stored by the month their run id begins with, so
+    the number of files follows the months, not the runs. For the months a batch
+    touches, the outcomes are recomputed from their stored reports only
+    (partition pruning) and their partitions are replaced in place (dynamic
+    partition overwrite); other months are not read or rewritten. Replaying an
+    epoch rewrites the same files with the same content.
     """
     spark = stream.sparkSession
     reports_path, table_path = f"{root}/reports", f"{root}/outcomes"
     schema = SCHEMAS[JOB_RESULTS]
+    month = F.concat(F.lit("m"), F.substring("run_id", 1, 6)).alias("run_month")  # never empty, nor read as a number
+    keys = ["run_id", "campaign_id"]
 
     def merge(batch: DataFrame, epoch: int) -> None:
+        spread(batch.select("*", month), ["run_month"], keys).write.mode("overwrite").partitionBy("run_month").parquet(f"{reports_path}/epoch={epoch}")
+        with_parts = T.StructType([*schema.fields, T.StructField("epoch", T.LongType()), T.StructField("run_month", T.StringType())])
+        stored = spark.read.schema(with_parts).parquet(reports_path)
+        touched = [r.run_month for r in stored.where(F.col("epoch") == epoch).select("run_month").distinct().collect()]
+        reports = stored.where((F.col("epoch") <= epoch) & F.col("run_month").isin(touched)).select(*schema.fieldNames())
+        outcomes = dlv.retry_outcomes(reports, max_attempts).select(*OUTCOME_SCHEMA.fieldNames(), month)
         (
-            batch.write.mode("overwrite").partitionBy("run_id")
-            .parquet(f"{reports_path}/epoch={epoch}")
-        )
-        touched = batch.select("run_id").distinct()
-        with_parts = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-        reports = (
-            spark.read.schema(with_parts).parquet(reports_path)
-            .where(F.col("epoch") <= epoch).join(touched, "run_id", "left_semi")
-            .select(*[f.name for f in schema.fields])
-        )
-        (
-            dlv.retry_outcomes(reports, max_attempts)
-            .select("campaign_id", "status", "log", "attempts_used", "run_id")
+            spread(outcomes, ["run_month"], keys)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id").parquet(table_path)
+            .partitionBy("run_month").parquet(table_path)
         )
 
     q = (

@@ -71,6 +71,17 @@ def test_outcome_upsert_any_order(spark, tmp_path):
     assert got == sql_rows(duck(folder), expected_sql("outcome_stream_upsert"))
 
 
+def test_outcome_files_follow_months_not_runs(spark, tmp_path):
+    src, root, at = str(tmp_path / "src"), tmp_path / "s", datetime(2024, 5, 7, tzinfo=timezone.utc)
+    runs = [f"2024{month:02d}{day:02d}_050000" for month in (5, 6) for day in range(1, 21)]
+    for attempt, status in ((2, "SUCCEEDED"), (1, "FAILED")):
+        reports = spark.createDataFrame([(r, 1, attempt, status, None, at) for r in runs], tb.SCHEMAS[tb.JOB_RESULTS])
+        reports.coalesce(1).write.mode("append").parquet(src)
+    got = sq.run_outcome_stream_upsert(stream_of(spark, src, tb.JOB_RESULTS), str(root))
+    assert sorted(map(tuple, got.collect())) == [(r, 1, "SUCCEEDED", "", 2) for r in runs]
+    assert len([p for p in (root / "outcomes").iterdir() if p.is_dir()]) == 2
+
+
 def test_pages_before_their_schema(spark, tmp_path):
     folder = data_dir("sf0.01")
     pages = tb.read_table(spark, folder, tb.SOURCE_PAGES)
