@@ -21,6 +21,7 @@ from linkforge.operators.calendar import resolve_due_date, resolved_due_dates
 
 SNAPSHOT_COLUMNS = ["run_date", "due_date", "account_id", "campaign_id"]
 PAIR = ["account_id", "campaign_id_raw"]
+PAIRS_PER_TASK = 1_000_000
 
 
 def empty_snapshot(spark) -> DataFrame:
@@ -268,7 +269,11 @@ def campaign_overlap_pairs(snapshot_all: DataFrame, runs: DataFrame | None = Non
 def late_rows_audit(calendar: DataFrame, audience: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per resolved run date: audience rows of its due date that landed at or
     after local midnight ending the run date, and the pairs only late rows
-    carry."""
+    carry.
+
+    Rows are counted without their pairs. Only the pairs of late rows are
+    gathered, and looked up among the on-time rows by a sorted join whose number
+    of tasks follows the audience, so a task's memory doesn't grow with it."""
     runs = resolved_due_dates(calendar).withColumn(
         "cutoff",
         F.make_timestamp(
@@ -279,17 +284,18 @@ def late_rows_audit(calendar: DataFrame, audience: DataFrame, zone: str = DEFAUL
         ),
     )
     rows = audience.select("due_date", *PAIR, "loaded_at").join(runs, "due_date")
-    per_pair = rows.groupBy("run_date", "due_date", "cutoff", *PAIR).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("loaded_at") >= F.col("cutoff")).alias("late"),
-        (F.min("loaded_at") >= F.col("cutoff")).alias("late_only"),
-        F.max("loaded_at").alias("last"),
-    )
-    return per_pair.groupBy("run_date", "due_date").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.sum("late").cast("bigint").alias("late_rows"),
-        F.count_if("late_only").cast("bigint").alias("late_pairs"),
-        F.max("last").alias("last_loaded_at"),
+    late = F.col("loaded_at") >= F.col("cutoff")
+    counts = rows.groupBy("run_date", "due_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"), F.max("loaded_at").alias("last_loaded_at")
+    )
+    filled = [c for k in PAIR for c in (F.coalesce(k, F.lit("")).alias(k), F.isnull(k).alias(f"no_{k}"))]  # nulls are equal
+    key = ["run_date", *PAIR, *(f"no_{k}" for k in PAIR)]
+    tasks = max(int(audience.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + audience.count() // PAIRS_PER_TASK)
+    late_pairs, on_time = (rows.where(which).select("run_date", *filled).repartition(tasks, *key) for which in (late, ~late))
+    late_only = late_pairs.join(on_time, key, "left_anti")
+    pairs = late_only.distinct().groupBy("run_date").agg(F.count(F.lit(1)).alias("late_pairs"))
+    return counts.join(pairs, "run_date", "left").select(
+        "run_date", "due_date", "rows", "late_rows", F.coalesce("late_pairs", F.lit(0)).cast("bigint").alias("late_pairs"), "last_loaded_at"
     )
 
 

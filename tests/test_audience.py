@@ -120,3 +120,13 @@ def test_as_of_laws(spark, folder):
     early = jobs.audience_as_of(spark, d, r, datetime(2000, 1, 1, tzinfo=timezone.utc)).count()
     assert late == full
     assert early <= len(full)
+
+
+def test_late_pairs_are_found_without_a_table_of_all_pairs(spark):
+    run, due = date(2024, 5, 7), date(2024, 5, 17)
+    early, late = (datetime(2024, 5, day, 12, tzinfo=timezone.utc) for day in (7, 9))
+    rows = [("a", "1", due, early), ("a", "1", due, late), (None, "1", due, early), (None, "1", due, late), ("b", None, due, late), ("b", None, due, late), ("c", "1", due, late)]
+    loaded = spark.createDataFrame(rows, SCHEMAS["installment_audience"])
+    got = aud.late_rows_audit(calendar(spark, [(run, "2024-05-17"), (date(2024, 5, 10), "2024-05-17")]), loaded)
+    assert sorted(tuple(r)[:5] for r in got.collect()) == [(run, due, 7, 5, 2), (date(2024, 5, 10), due, 7, 0, 0)]
+    assert "LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()
