@@ -8,11 +8,13 @@ spans. Scripts and letter sequences are learned from labelled documents.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,31 +104,51 @@ class LanguageModel:
         return path
 
 
+class Numbers(dict):
+    """Numbers words from 0 in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Labeller:
-    """Labels batches of texts, remembering the scores of words met before."""
+    """Labels batches of texts, remembering the scores of words met before.
+
+    Texts are held as word numbers, not as words, and new words are scored
+    ``SCORED_AT_ONCE`` at a time, as their letter sequences take much memory.
+    """
 
-    REMEMBERED = 300_000
+    REMEMBERED = 200_000
+    SCORED_AT_ONCE = 10_000
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        self.number: dict[str, int] = {}
-        self.scores = np.zeros((0, len(model.languages)))
+        self.forget()
 
-    def spans(self, texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
+    def forget(self) -> None:
+        self.number = Numbers()
+        self.scores, self.letters = np.zeros((0, len(self.model.languages))), np.zeros(0, np.int64)
+
+    def numbered(self, text: str | None) -> np.ndarray:
+        words = words_of(text)
+        return np.fromiter(map(self.number.__getitem__, words), np.int32, len(words))
+
+    def spans(self, texts: Iterable[str | None]) -> list[list[tuple[int, int, int, int]]]:
         """``(first word, words, letters, language number)`` of each text's spans."""
-        split = list(map(words_of, texts))
         if len(self.number) > self.REMEMBERED:
-            self.number, self.scores = {}, self.scores[:0]
-        new = list({w for words in split for w in words if w not in self.number})
-        if new:
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-            self.scores = np.concatenate([self.scores, self.model.word_scores(new)])
-        order = sorted(range(len(texts)), key=lambda i: -len(split[i]))
+            self.forget()
+        split = list(map(self.numbered, texts))
+        new = list(islice(self.number, len(self.scores), None))
+        parts = (new[at : at + self.SCORED_AT_ONCE] for at in range(0, len(new), self.SCORED_AT_ONCE))
+        self.scores = np.concatenate([self.scores, *map(self.model.word_scores, parts)])
+        self.letters = np.append(self.letters, np.fromiter(map(len, new), np.int64, len(new)))
+        order = sorted(range(len(split)), key=lambda i: -len(split[i]))
         sizes = np.array([len(split[i]) for i in order], np.int64)
-        ids = np.fromiter((self.number[w] for i in order for w in split[i]), np.int64, int(sizes.sum()))
+        ids = np.concatenate([np.zeros(0, np.int32), *(split[i] for i in order)])
         path = self.model.best_paths(self.scores[ids], sizes)
-        letters = np.append(0, np.cumsum(np.fromiter((len(w) for i in order for w in split[i]), np.int64, len(ids))))
-        out: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+        letters = np.append(0, np.cumsum(self.letters[ids]))
+        out: list[list[tuple[int, int, int, int]]] = [[] for _ in split]
         end = 0
         for i, size in zip(order, sizes.tolist()):
             part = path[end : end + size]
@@ -138,6 +160,13 @@ class Labeller:
         return out
 
 
+def pieces(batch: pa.RecordBatch, text_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices of about ``text_bytes`` of ``text``, or of one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    borders = [0, *(np.flatnonzero(np.diff(ends // text_bytes)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(borders, borders[1:]) if b > a)
+
+
 def train(docs: DataFrame, docs_per_language: int = 3000, used_in: float = 0.001) -> LanguageModel:
     """Learn a model from ``docs(doc_id, text, lang)``; rows without ``lang`` are left out.
 
@@ -188,10 +217,9 @@ def with_languages(docs: DataFrame, model: LanguageModel, column: str = "languag
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller, languages = Labeller(shared.value), shared.value.languages
         for b in batches:
-            for at in range(0, b.num_rows, 2000):
-                part = b.slice(at, 2000)
+            for part in pieces(b):
                 rows = []
-                for spans in labeller.spans(part.column("text").to_pylist()):
+                for spans in labeller.spans(map(pa.StringScalar.as_py, part.column("text"))):
                     letters = np.zeros(len(languages), np.int64)
                     for _, _, n, lang in spans:
                         letters[lang] += n

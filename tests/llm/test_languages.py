@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
 
 from made_up_texts import ODD_TEXTS
-from linkforge.llm.languages import LanguageModel, language_spans, train
+from linkforge.llm.languages import BUCKETS, SCRIPT_STARTS, Labeller, LanguageModel, language_spans, train
 
 SYLLABLES = {"xa": ["ba", "do", "ri", "sho"], "xb": ["kel", "mun", "tir", "sho"], "xc": ["λο", "γα", "ψι"]}
 
@@ -69,3 +70,14 @@ def test_path_is_the_best_of_all_paths():
 def test_without_labelled_documents(spark):
     docs = spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, lang string")
     assert language_spans(docs, train(docs)).first().lang_pred == "und"
+
+
+def test_many_new_words_take_little_memory():
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=12)) for _ in range(500)) for _ in range(200)]
+    labeller = Labeller(LanguageModel(["a", "b"], np.random.default_rng(8).random((BUCKETS, 2)), np.ones((len(SCRIPT_STARTS), 2), bool)))
+    tracemalloc.start()
+    labeller.spans(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6
