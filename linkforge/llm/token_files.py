@@ -18,11 +18,14 @@ All numbers are little-endian. Any block can be decoded from its checkpoint.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +47,11 @@ REMEMBERED_WORDS = 500_000
 BLOCKS_PER_TASK = 4
 #: Bytes that can only begin a visible character; white space beyond ASCII begins with C2, E1, E2 or E3.
 VISIBLE = np.array([b > 32 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+#: Words that no byte-level tokenizer splits: Latin letters, perhaps after a space.
+UNSPLIT = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+#: The character that stands for each byte in a byte-level vocabulary; bytes without a visible one follow from 256 on.
+BYTE_LETTERS = dict(zip((b for b in range(256) if not (33 <= b <= 126 or b >= 161 and b != 173)), range(256, 512)))
 
 
 class FrequencyTable:
@@ -184,6 +192,11 @@ class TokenFile:
             yield doc_id, start, ids[:count]
 
 
+def byte_letters(word: bytes) -> str:
+    """A word of letters as a byte-level vocabulary writes it."""
+    return word.decode().replace(" ", "\u0120") if word.isascii() else word.decode("latin-1").translate(BYTE_LETTERS)
+
+
 class WordEncoder:
     """Ids of texts from a byte-level tokenizer that sees each word once.
 
@@ -198,6 +211,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        parts = json.loads(definition)
+        self.direct = not parts["normalizer"] and parts["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
         self.forget()
 
     def forget(self) -> None:
@@ -205,15 +220,27 @@ class WordEncoder:
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        """Add new words to the known ones: their ids follow each other in ``ids``."""
+        """Add new words to the known ones: their ids follow each other in ``ids``.
+
+        Words of letters go straight to the tokenizer's model, which spares
+        splitting them; all others take the whole way.
+        """
         parts, ends = [self.ids], [self.ends]
-        for at in range(0, len(words), 2000):
-            part = [w.decode() for w in words[at : at + 2000]]
+        direct, other = [], []
+        for word in words:
+            (direct if self.direct and UNSPLIT.fullmatch(word.decode()) else other).append(word)
+        merge = self.tokenizer.model.tokenize
+        for at in range(0, len(direct), 2000):
+            found = [[t.id for t in merge(byte_letters(w))] for w in direct[at : at + 2000]]
+            ends.append(ends[-1][-1] + np.cumsum(list(map(len, found))))
+            parts.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        for at in range(0, len(other), 2000):
+            part = [w.decode() for w in other[at : at + 2000]]
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
             ends.append(ends[-1][-1] + np.cumsum(sizes))
             parts.append(np.array(found.ids, np.uint32))
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.number.update(zip(chain(direct, other), range(len(self.number), len(self.number) + len(words))))
         self.ids, self.ends = np.concatenate(parts), np.concatenate(ends)
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
@@ -252,9 +279,10 @@ def encoder_of(definition: str) -> WordEncoder:
 
 
 def split_words(texts: pa.StringArray) -> tuple[np.ndarray, pa.BinaryArray]:
-    """All texts cut before each space that a visible character follows, and the text number of each piece.
+    """All texts cut where a byte-level tokenizer always starts a new word, and the text number of each piece.
 
-    A byte-level tokenizer always starts a new word there. Spaces before
+    That is before each space that a visible character follows, and where an
+    ASCII letter meets an ASCII character that is none. Spaces before
     characters that may be white space beyond ASCII are left alone.
     """
     texts = pa.concat_arrays([texts])
@@ -265,6 +293,7 @@ def split_words(texts: pa.StringArray) -> tuple[np.ndarray, pa.BinaryArray]:
     offsets = offsets - offsets[0]
     first = np.zeros(len(data), bool)
     first[:-1] = (data[:-1] == 32) & VISIBLE[data[1:]]
+    first[1:] |= LETTER[data[:-1]] & ~LETTER[data[1:]] & (data[1:] < 128)
     first[offsets[:-1][np.diff(offsets) > 0]] = True
     at = np.flatnonzero(first)
     borders = np.append(at, len(data)).astype(np.int32)

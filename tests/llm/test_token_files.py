@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from made_up_texts import ODD_TEXTS, prose
-from linkforge.llm.token_files import BLOCK_TOKENS, FrequencyTable, TokenFile, read_token_files, write_file, write_token_files
+from linkforge.llm.token_files import BLOCK_TOKENS, FrequencyTable, TokenFile, WordEncoder, read_token_files, split_words, write_file, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -54,3 +56,18 @@ def test_blocks_decode_alone_and_damage_is_noticed():
 def test_empty_table(spark, documents):
     written = write_token_files(documents(["a"]).where("doc_id < 0"), TOKENIZER)
     assert read_token_files(spark, written).count() == 0
+
+
+def test_a_word_is_learned_once_whatever_sign_follows():
+    owner, words = split_words(pa.array(["so so, so.", None, "so\nso"]))
+    assert words.to_pylist() == [b"so", b" so", b",", b" so", b".", b"so", b"\nso"] and owner.tolist() == [0] * 5 + [2] * 2
+
+
+def test_words_give_the_ids_of_whole_texts():
+    rng = random.Random(4)
+    signs = [*"aabst\'\'  \n\t.,19é\u0142ß\u03bb\u01c0-_²ªµ\u0301日\x1c\x85\u2003", "'re", "'ll", "The"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(5000)]
+    with open(TOKENIZER, encoding="utf-8") as f:
+        got = WordEncoder(f.read()).encode(pa.array(texts))
+    whole = Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [w.ids for w in whole]
