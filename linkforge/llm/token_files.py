@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -45,13 +44,23 @@ LOWEST = np.uint64(1 << 31)
 WORD_BITS = np.uint64(32)
 REMEMBERED_WORDS = 500_000
 BLOCKS_PER_TASK = 4
+#: Bytes of text that are encoded at once; new words are looked for once for all of it.
+TEXT_BYTES = 8 << 20
 #: Bytes that can only begin a visible character; white space beyond ASCII begins with C2, E1, E2 or E3.
 VISIBLE = np.array([b > 32 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
-LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
-#: Words that no byte-level tokenizer splits: Latin letters, perhaps after a space.
-UNSPLIT = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
+#: Kinds of bytes, and the pairs of them between which a new word always starts.
+BLANK, SIGN, CONTROL, LETTER, OTHER = range(5)
+KIND = np.array(
+    [BLANK if chr(b) in " \t\n\r" else OTHER if b > 127 else LETTER if chr(b).isalpha() else SIGN if 32 < b < 127 else CONTROL for b in range(256)],
+    np.uint8,
+)
+BETWEEN = np.zeros((5, 8), bool)
+BETWEEN[[LETTER, LETTER, LETTER, SIGN], [BLANK, SIGN, CONTROL, BLANK]] = True
+#: Words that no byte-level tokenizer splits: Latin letters, digits or signs, perhaps after a space.
+UNSPLIT = "^ ?([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+|[0-9]+|[!-&(-/:-@\\[-`{-~]+)$"
 #: The character that stands for each byte in a byte-level vocabulary; bytes without a visible one follow from 256 on.
-BYTE_LETTERS = dict(zip((b for b in range(256) if not (33 <= b <= 126 or b >= 161 and b != 173)), range(256, 512)))
+BYTE_LETTERS = np.arange(256, dtype="<u4")
+BYTE_LETTERS[[b for b in range(256) if not (33 <= b <= 126 or b >= 161 and b != 173)]] = np.arange(256, 324)
 
 
 class FrequencyTable:
@@ -192,9 +201,21 @@ class TokenFile:
             yield doc_id, start, ids[:count]
 
 
-def byte_letters(word: bytes) -> str:
-    """A word of letters as a byte-level vocabulary writes it."""
-    return word.decode().replace(" ", "\u0120") if word.isascii() else word.decode("latin-1").translate(BYTE_LETTERS)
+def byte_letters(words: pa.BinaryArray) -> list[str]:
+    """Words as a byte-level vocabulary writes them."""
+    ends, data = contents(words)
+    letters, ends = BYTE_LETTERS[data].tobytes().decode("utf-32-le"), ends.tolist()
+    return [letters[a:z] for a, z in zip(ends, ends[1:])]
+
+
+def contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Borders of the values of a string or binary array, and their bytes."""
+    if not len(values):
+        return np.zeros(1, np.int64), np.zeros(0, np.uint8)
+    wide = pa.types.is_large_binary(values.type)
+    ends = np.frombuffer(values.buffers()[1], np.int64 if wide else np.int32)[values.offset : values.offset + len(values) + 1]
+    data = np.frombuffer(values.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    return ends.astype(np.int64) - ends[0], data
 
 
 class WordEncoder:
@@ -213,35 +234,33 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         parts = json.loads(definition)
         self.direct = not parts["normalizer"] and parts["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
-        self.forget()
+        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
+        self.again = np.zeros(0, bool)
 
     def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        """Keep only the words that came again after the batch that brought them, if they are not too many."""
+        kept = np.flatnonzero(self.again)
+        kept = pa.array(kept if len(kept) <= REMEMBERED_WORDS // 2 else kept[:0])
+        self.words, self.ids, self.again = self.words.take(kept), self.ids.take(kept), np.zeros(len(kept), bool)
 
-    def learn(self, words: list[bytes]) -> None:
-        """Add new words to the known ones: their ids follow each other in ``ids``.
+    def learn(self, words: pa.BinaryArray) -> None:
+        """Add the ids of new words to the known ones.
 
-        Words of letters go straight to the tokenizer's model, which spares
-        splitting them; all others take the whole way.
+        Words that are never split go straight to the tokenizer's model, which
+        spares looking for places to split; all others take the whole way.
         """
-        parts, ends = [self.ids], [self.ends]
-        direct, other = [], []
-        for word in words:
-            (direct if self.direct and UNSPLIT.fullmatch(word.decode()) else other).append(word)
-        merge = self.tokenizer.model.tokenize
-        for at in range(0, len(direct), 2000):
-            found = [[t.id for t in merge(byte_letters(w))] for w in direct[at : at + 2000]]
-            ends.append(ends[-1][-1] + np.cumsum(list(map(len, found))))
-            parts.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        for at in range(0, len(other), 2000):
-            part = [w.decode() for w in other[at : at + 2000]]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
-            ends.append(ends[-1][-1] + np.cumsum(sizes))
-            parts.append(np.array(found.ids, np.uint32))
-        self.number.update(zip(chain(direct, other), range(len(self.number), len(self.number) + len(words))))
-        self.ids, self.ends = np.concatenate(parts), np.concatenate(ends)
+        merge, ids = self.tokenizer.model.tokenize, [self.ids]
+        for at in range(0, len(words), 10_000):
+            part = words.slice(at, 10_000)
+            direct = pc.and_(pc.match_substring_regex(part.cast(pa.string()), UNSPLIT), self.direct)
+            found = iter([[t.id for t in merge(w)] for w in byte_letters(part.filter(direct))])
+            other = part.filter(pc.invert(direct)).cast(pa.string()).to_pylist()
+            others = (e.ids for e in self.tokenizer.encode_batch(other, add_special_tokens=False))
+            found = [next(found if d else others) for d in direct.to_pylist()]
+            ends = 4 * np.cumsum([0, *map(len, found)])
+            data = np.fromiter(chain.from_iterable(found), "<u4", ends[-1] // 4)
+            ids.append(pa.Array.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(data)]))
+        self.ids = pa.concat_arrays(ids)
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each whole text."""
@@ -252,17 +271,18 @@ class WordEncoder:
         whole = {i: self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids for i in np.flatnonzero(apart).tolist()}
         if whole:
             texts = pc.if_else(pa.array(apart), "", texts)
-        if len(self.number) > REMEMBERED_WORDS:
+        if len(self.words) > REMEMBERED_WORDS:
             self.forget()
         owner, words = split_words(texts)
-        words = words.dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        self.learn([w for w in distinct if w not in self.number])
-        number = np.fromiter(map(self.number.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        start, size = self.ends[number], self.ends[number + 1] - self.ends[number]
-        ends = np.cumsum(size)
-        ids = self.ids[np.arange(int(size.sum())) + np.repeat(start - ends + size, size)].astype("<u4").tobytes()
-        borders = (4 * np.append(0, ends)[np.searchsorted(owner, np.arange(len(texts) + 1))]).tolist()
+        known = len(self.words)
+        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
+        self.words, number = numbered.dictionary, numbered.indices[known:]
+        self.learn(self.words[known:])
+        met = np.zeros(len(self.words), bool)
+        met[number.to_numpy()] = True
+        self.again = np.append(self.again | met[:known], np.zeros(len(met) - known, bool))
+        ends, ids = contents(self.ids.take(number))
+        ids, borders = ids.tobytes(), ends[np.searchsorted(owner, np.arange(len(texts) + 1))].tolist()
         return [np.array(whole[i], "<u4").tobytes() if i in whole else ids[a:z] for i, (a, z) in enumerate(zip(borders, borders[1:]))]
 
 
@@ -281,23 +301,26 @@ def encoder_of(definition: str) -> WordEncoder:
 def split_words(texts: pa.StringArray) -> tuple[np.ndarray, pa.BinaryArray]:
     """All texts cut where a byte-level tokenizer always starts a new word, and the text number of each piece.
 
-    That is before each space that a visible character follows, and where an
-    ASCII letter meets an ASCII character that is none. Spaces before
-    characters that may be white space beyond ASCII are left alone.
+    That is before each space that a visible character follows, where a Latin
+    letter meets an ASCII character that is none, and where an ASCII sign or
+    digit meets white space. Spaces before characters that may be white space
+    beyond ASCII are left alone.
     """
-    texts = pa.concat_arrays([texts])
-    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset) if len(texts) else np.zeros(1, np.int32)
-    if offsets[0] == offsets[-1]:
+    offsets, data = contents(texts)
+    if not len(data):
         return np.zeros(0, np.int64), pa.array([], pa.binary())
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    kind = KIND[data]
     first = np.zeros(len(data), bool)
     first[:-1] = (data[:-1] == 32) & VISIBLE[data[1:]]
-    first[1:] |= LETTER[data[:-1]] & ~LETTER[data[1:]] & (data[1:] < 128)
+    first[1:] |= BETWEEN.ravel()[8 * kind[:-1] + kind[1:]]
+    # U+00C0 to U+027F are two bytes, C3 to C9 and another; all are letters but the signs that end with 97 and B7.
+    latin = np.flatnonzero((data[:-2] >= 0xC3) & (data[:-2] <= 0xC9) & (kind[2:] < LETTER))
+    first[latin[(data[latin + 1] & 0xDF) != 0x97] + 2] = True
     first[offsets[:-1][np.diff(offsets) > 0]] = True
     at = np.flatnonzero(first)
     borders = np.append(at, len(data)).astype(np.int32)
-    return np.searchsorted(offsets, at, "right") - 1, pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(borders), pa.py_buffer(data)])
+    owner = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(at, offsets)))
+    return owner, pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(borders), pa.py_buffer(data)])
 
 
 @dataclass
@@ -315,7 +338,11 @@ def _table(frequencies: DataFrame):
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None) -> DataFrame:
-    """``doc_id, ids`` with each document's ids, packed by zstd for storage."""
+    """``doc_id, ids`` with each document's ids, packed by zstd for storage.
+
+    The first row of each portion of texts also has ``counts``: how often each
+    id occurs in the portion, packed too. It is null in all other rows.
+    """
     with open(tokenizer_path, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([] if end_id is None else [end_id], "<u4").tobytes()
@@ -323,12 +350,22 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None) -> DataF
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pack = encoder_of(definition.value), zstandard.ZstdCompressor(level=1).compress
         for b in batches:
-            for at in range(0, b.num_rows, 500):
-                rows = b.slice(at, 500)
-                ids = [pack(_planes(i + end)) for i in encoder.encode(rows.column(1))]
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for rows in portions(b, 1, TEXT_BYTES):
+                ids = [i + end for i in encoder.encode(rows.column(1))]
+                counts = [pack(np.bincount(np.frombuffer(b"".join(ids), "<u4")).astype("<i8").tobytes())] + [None] * (len(ids) - 1)
+                ids = [pack(_planes(i)) for i in ids]
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())], ["doc_id", "ids", "counts"])
+
+    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, ids binary, counts binary")
+
 
-    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, ids binary")
+def portions(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with at most ``size`` bytes in a string column, or a single longer row."""
+    ends, at = contents(batch.column(column))[0], 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
 
 
 def _planes(ids: bytes) -> bytes:
@@ -344,10 +381,11 @@ def _unpacked(packed: bytes) -> np.ndarray:
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int | None = None) -> TokenFiles:
     """Encode ``docs(doc_id, text)`` and write the ids in ascending ``doc_id`` order.
 
-    The texts are tokenized once; the frequencies of all ids are summed in the
-    tasks before they meet; each task then writes one file of a ``doc_id``
-    range. Files get new names and count only once Spark has committed the row
-    that names them, so a lost or repeated task leaves no half-written data.
+    The texts are tokenized once; the ids of each portion are counted along the
+    way and the counts summed in the tasks before they meet; each task then
+    writes one file of a ``doc_id`` range. Files get new names and count only
+    once Spark has committed the row that names them, so a lost or repeated task
+    leaves no half-written data.
     A null text is empty. Rows with a null ``doc_id`` are refused.
     """
     spark = docs.sparkSession
@@ -356,15 +394,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int | None =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for b in batches:
-            for at in range(0, b.num_rows, 500):
-                if parts := [_unpacked(p) for p in b.column(0).slice(at, 500).to_pylist()]:
-                    part = np.bincount(np.concatenate(parts))
-                    total, part = (total, part) if len(total) >= len(part) else (part, total)
-                    total[: len(part)] += part
+            for packed_counts in map(pa.BinaryScalar.as_py, b.column(0)):
+                part = np.frombuffer(zstandard.decompress(packed_counts), "<i8")
+                total = np.pad(total, (0, max(0, len(part) - len(total))))
+                total[: len(part)] += part
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
-    frequencies = stored(packed.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")), "token_frequencies")
+    frequencies = stored(packed.where("counts is not null").select("counts").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")), "token_frequencies")
     table, folder = _table(frequencies), fresh_dir(spark, "token_files")
     store, path = filesystem(folder)
     store.create_dir(path)
@@ -380,7 +417,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int | None =
             n_docs, n_tokens = write_file(f, (r for part in ([first], rows) for r in part), table.value)
         yield pa.RecordBatch.from_pylist([{"file": f"{folder}/{name}", "first_doc": first[0], "n_docs": n_docs, "n_tokens": n_tokens}])
 
-    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = packed.select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     files = stored(ordered.mapInArrow(write, "file string, first_doc long, n_docs long, n_tokens long"), "token_file_list")
     return TokenFiles(files, frequencies)
 

@@ -10,9 +10,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from made_up_texts import ODD_TEXTS, prose
+from linkforge.llm import token_files
 from linkforge.llm.token_files import BLOCK_TOKENS, FrequencyTable, TokenFile, WordEncoder, read_token_files, split_words, write_file, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -63,6 +65,37 @@ def test_a_word_is_learned_once_whatever_sign_follows():
     assert words.to_pylist() == [b"so", b" so", b",", b" so", b".", b"so", b"\nso"] and owner.tolist() == [0] * 5 + [2] * 2
 
 
+def test_signs_and_lines_make_no_new_words():
+    owner, words = split_words(pa.array(["d\u00e9, d\u00e9.\nSo 4\u00d7, 3\n"]))
+    assert words.cast(pa.string()).to_pylist() == ["d\u00e9", ",", " d\u00e9", ".", "\nSo", " 4\u00d7,", " 3", "\n"]
+
+
+def test_words_that_come_again_stay_known(monkeypatch):
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    for text in ("so many rare words here", "so many"):
+        encoder.encode(pa.array([text]))
+    learned, learn = [], encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda words: (learned.extend(words.to_pylist()), learn(words)))
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 4)
+    encoder.encode(pa.array(["so many rare"]))
+    assert learned == [b" rare"]
+
+
+def test_ids_are_counted_while_encoding(spark, documents):
+    texts = ["so so", None, "", "so"]
+    rows = token_files.tokenized(documents(texts).coalesce(1), TOKENIZER, 2).collect()
+    counts = [np.frombuffer(zstandard.decompress(r.counts), "<i8") for r in rows if r.counts is not None]
+    whole = Tokenizer.from_file(TOKENIZER)
+    ids = [i for t in texts for i in whole.encode(t or "", add_special_tokens=False).ids + [2]]
+    assert sum(c.sum() for c in counts) == len(ids) and sum(c[2] for c in counts) == 4
+
+
+def test_empty_texts_without_an_end(spark, documents):
+    written = write_token_files(documents(["", None]), TOKENIZER)
+    assert [(r.start, bytes(r.ids)) for r in read_token_files(spark, written).collect()] == [(0, b"")] * 2
+
+
 def test_words_give_the_ids_of_whole_texts():
     rng = random.Random(4)
     signs = [*"aabst\'\'  \n\t.,19é\u0142ß\u03bb\u01c0-_²ªµ\u0301日\x1c\x85\u2003", "'re", "'ll", "The"]
