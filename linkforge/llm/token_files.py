@@ -45,7 +45,7 @@ WORD_BITS = np.uint64(32)
 REMEMBERED_WORDS = 500_000
 BLOCKS_PER_TASK = 4
 #: Bytes of text that are encoded at once; new words are looked for once for all of it.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 #: Bytes that can only begin a visible character; white space beyond ASCII begins with C2, E1, E2 or E3.
 VISIBLE = np.array([b > 32 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
 #: Kinds of bytes, and the pairs of them between which a new word always starts.
@@ -352,6 +352,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None) -> DataF
         for b in batches:
             for rows in portions(b, 1, TEXT_BYTES):
                 ids = [i + end for i in encoder.encode(rows.column(1))]
+                pa.default_memory_pool().release_unused()  # worker processes live on and would keep it
                 counts = [pack(np.bincount(np.frombuffer(b"".join(ids), "<u4")).astype("<i8").tobytes())] + [None] * (len(ids) - 1)
                 ids = [pack(_planes(i)) for i in ids]
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary()), pa.array(counts, pa.binary())], ["doc_id", "ids", "counts"])
